@@ -237,6 +237,9 @@ def judge_category_edits(categories: DataFrame, edits: DataFrame) -> DataFrame:
         "amount", lenient_amount("category_amount")
     )
     e = _flag_in(e, F.col("_cid"), categories, "id", "_known")
+    if "_alive" in e.columns:
+        # The caller knows which targets exist at each post's seq.
+        e = e.withColumn("_known", F.col("_known") & F.col("_alive"))
     holders = categories.where(F.col("name").isNotNull()).groupBy("name").agg(
         F.min("id").alias("_holder_min"), F.max("id").alias("_holder_max")
     )

@@ -11,13 +11,16 @@ passes instead:
 2. A vectorised pass (``mapInPandas``, Arrow batches) numbers rows inside each
    partition, restarting at every new group.
 3. A group that started in an earlier partition needs the count of its rows
-   there; the numbered rows give each partition's count per group.  Per partition only the first and last group can span a boundary,
-   so a summary of at most one row per partition gives every carry-over.  That
-   summary is broadcast: its size is bounded by the partition count, not by
-   the data.
-
-The final number is the local number plus the carry-over.  The result is
-exact for any skew and does one shuffle of the data.
+   there; the numbered rows give each partition's count per group.  Per
+   partition only the first and last group can span a boundary, so a summary
+   of at most one row per partition gives every carry-over.  That summary is
+   broadcast: its size is bounded by the partition count, not by the data.
+
+The numbered rows are checkpointed (written once to the shared checkpoint
+folder) so the summary and the final join read identical partitions, and a
+lost executor recomputes nothing upstream.  The final number is the local
+number plus the carry-over; the result is exact for any skew and does one
+shuffle of the data.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillbook.session import checkpoint_root
+
 _PID = "_position_pid"
 _LOCAL = "_position_local"
 _CARRY = "_position_carry"
@@ -82,12 +87,13 @@ def number_within(
         list(df.schema.fields)
         + [T.StructField(_PID, T.IntegerType(), False), T.StructField(_LOCAL, T.LongType(), False)]
     )
-    local = ranged.mapInPandas(_local_numbers(group), out_schema)
+    # The numbered rows are written once to the shared checkpoint folder.  The
+    # summary and the final join must see the same partitions; two separately
+    # planned range exchanges may sample different bounds, and exchange reuse
+    # is not guaranteed once adaptive execution re-plans a join below it.
+    checkpoint_root(spark)
+    local = ranged.mapInPandas(_local_numbers(group), out_schema).checkpoint(eager=True)
 
-    # The summary is read from the numbered rows themselves: both consumers
-    # then sit on one identical exchange, which Spark materialises once and
-    # reuses, so partition ids agree between them.  (A separately pruned
-    # projection of ``ranged`` would re-sample the range bounds.)
     per_part = local.groupBy(_PID, group).agg(F.max(_LOCAL).alias("_n"))
     bounds = per_part.groupBy(_PID).agg(
         F.max(group).alias("_last"),
