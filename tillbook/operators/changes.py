@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import lenient_amount, lenient_id, stored_length, strict_id
 from tillbook.operators.posts import distinct_posts
 from tillbook.schema import MONEY, MONEY_LIMIT, REJECT_SCHEMA, TEXT_LIMITS, Ledger
+from tillbook.session import materialize
 from tillbook.sources.parquet import high_water_mark
 
 
@@ -63,17 +64,24 @@ def _flag_in(df: DataFrame, key: Column, values: DataFrame, value_col: str, flag
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop(f"_{flag}_key")
 
 
-def _flag_earlier(df: DataFrame, key: str, eligible: Column, flag: str) -> DataFrame:
-    """Add boolean ``flag``: does a lower-seq eligible row carry the same ``key``?"""
-    first = (
-        df.where(eligible & F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min("seq").alias(f"_{flag}_first"))
-    )
-    joined = df.join(first, key, "left")
-    return joined.withColumn(
-        flag, F.coalesce(F.col(f"_{flag}_first") < F.col("seq"), F.lit(False))
-    ).drop(f"_{flag}_first")
+def _flag_earlier(df: DataFrame, keys: dict[str, str], eligible: Column) -> DataFrame:
+    """Add, per ``key -> flag``: does a lower-seq eligible row carry the same key?
+
+    Each key's first eligible seq is a grouped minimum (partially aggregated,
+    so a value posted by many rows costs one row per task), joined back.  All
+    minima are taken from the same input, so the plan grows linearly with the
+    number of keys.
+    """
+    firsts = {
+        key: df.where(eligible & F.col(key).isNotNull()).groupBy(key).agg(F.min("seq").alias(f"_{flag}_first"))
+        for key, flag in keys.items()
+    }
+    out = df
+    for key, flag in keys.items():
+        out = out.join(firsts[key], key, "left").withColumn(
+            flag, F.coalesce(F.col(f"_{flag}_first") < F.col("seq"), F.lit(False))
+        ).drop(f"_{flag}_first")
+    return out
 
 
 def _rejects(outcome: DataFrame, table: str) -> DataFrame:
@@ -106,8 +114,10 @@ def add_users(ledger: Ledger, signups: DataFrame) -> Change:
     s = _flag_in(s, F.col("username"), ledger.users, "username", "_name_taken")
     s = _flag_in(s, F.col("password"), ledger.users, "password", "_password_taken")
     s = _flag_in(s, F.col("budget_title"), ledger.budgets, "title", "_title_taken")
-    for col in ("username", "password", "budget_title"):
-        s = _flag_earlier(s, col, F.col("_basic_ok"), f"_{col}_earlier")
+    s = materialize(s)
+    s = _flag_earlier(
+        s, {c: f"_{c}_earlier" for c in ("username", "password", "budget_title")}, F.col("_basic_ok")
+    )
     unique = [
         ("unique", "username", F.col("_name_taken") | F.col("_username_earlier")),
         ("unique", "password", F.col("_password_taken") | F.col("_password_earlier")),
@@ -155,8 +165,7 @@ def add_budgets(ledger: Ledger, budget_posts: DataFrame) -> Change:
     b = _flag_in(b, F.col("user_id"), ledger.budgets, "user_id", "_user_has_budget")
     b = _flag_in(b, F.col("title"), ledger.budgets, "title", "_title_taken")
     basic_ok = F.col("title").isNotNull() & F.col("_user_known")
-    b = _flag_earlier(b, "user_id", basic_ok, "_user_earlier")
-    b = _flag_earlier(b, "title", basic_ok, "_title_earlier")
+    b = _flag_earlier(materialize(b), {"user_id": "_user_earlier", "title": "_title_earlier"}, basic_ok)
     rule, column = _first_failure([
         ("required", "title", F.col("title").isNull()),
         ("reference", "user_id", ~F.col("_user_known")),
@@ -191,7 +200,7 @@ def judge_category_adds(ledger: Ledger, adds: DataFrame, first_seq: int | None =
         F.col("category_name").isNotNull() & F.col("budget_id").isNotNull()
         & F.col("amount").isNotNull() & F.col("_budget_known")
     )
-    a = _flag_earlier(a, "category_name", basic_ok, "_name_earlier")
+    a = _flag_earlier(materialize(a), {"category_name": "_name_earlier"}, basic_ok)
     rule, column = _first_failure([
         ("required", "category_name", F.col("category_name").isNull()),
         ("required", "budget_id", F.col("budget_id").isNull()),

@@ -26,6 +26,7 @@ from tillbook.operators.quality import (
     table_counts,
 )
 from tillbook.schema import LEDGER_TABLES, PARENTS, UNIQUE, Ledger
+from tillbook.session import materialize
 
 
 @dataclass(frozen=True)
@@ -60,26 +61,36 @@ def _own_violations(rows: DataFrame, table: str) -> DataFrame:
 
 
 def ingest(ledger: Ledger) -> Ingested:
-    """Split a snapshot into kept rows and quarantined reasons, with per-table counts."""
+    """Split a snapshot into kept rows and quarantined reasons, with per-table counts.
+
+    Only the quarantined ids travel down the ownership tree: a child is an
+    orphan when its parent id is missing from the parent table or among the
+    parent's quarantined ids.  Those reason lists are small, so each is
+    written once (checkpointed) and every later step reads it instead of
+    repeating the parent's plan.
+    """
     distinct = {t: ledger.table(t).dropDuplicates() for t in LEDGER_TABLES}
     reasons: list[DataFrame] = []
+    bad_ids: dict[str, DataFrame] = {}
     kept: dict[str, DataFrame] = {}
     for table in LEDGER_TABLES:  # parents come before children
         rows = distinct[table]
-        own = _own_violations(rows, table)
-        reasons.append(own)
+        found = [_own_violations(rows, table)]
         if table in PARENTS:
             column, parent = PARENTS[table]
-            parent_keys = kept[parent].select(F.col("id").alias(column))
-            orphans = rows.join(parent_keys, column, "left_anti")
-            orphan_reasons = orphans.select(
-                F.lit(table).alias("table"), F.col("id").cast("bigint").alias("id"),
-                F.lit("reference").alias("rule"), F.lit(column).alias("column"),
+            missing = rows.join(distinct[parent].select(F.col("id").alias(column)), column, "left_anti")
+            dropped = rows.join(bad_ids[parent].select(F.col("id").alias(column)), column, "left_semi")
+            found.append(
+                missing.unionByName(dropped).select(
+                    F.lit(table).alias("table"), F.col("id").cast("bigint").alias("id"),
+                    F.lit("reference").alias("rule"), F.lit(column).alias("column"),
+                )
             )
-            reasons.append(orphan_reasons)
-            own = own.unionByName(orphan_reasons)
-        kept[table] = rows.join(own.select("id"), "id", "left_anti")
-    quarantine = _union(reasons).distinct()
+        table_reasons = materialize(_union(found).distinct())
+        reasons.append(table_reasons)
+        bad_ids[table] = table_reasons.select("id").distinct()
+        kept[table] = rows.join(bad_ids[table], "id", "left_anti")
+    quarantine = _union(reasons)
     spark = ledger.users.sparkSession
     counts = table_counts(
         spark,

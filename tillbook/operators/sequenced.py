@@ -18,6 +18,7 @@ from tillbook.operators import changes
 from tillbook.operators.posts import distinct_posts
 from tillbook.operators.quality import table_counts
 from tillbook.schema import MONEY, MONEY_LIMIT, LEDGER_TABLES, Ledger
+from tillbook.session import materialize
 from tillbook.sources.parquet import high_water_mark
 
 
@@ -29,8 +30,8 @@ def apply_deposit_posts(ledger: Ledger, deposit_posts: DataFrame) -> changes.Cha
     budget's final balance would reach 10^10 in magnitude, all its adds are
     rejected as ``bounds`` and count nowhere.
     """
-    posts = distinct_posts(deposit_posts)
-    judged = changes.judge_deposit_adds(ledger.budgets, posts.where(F.col("action") == "add"))
+    posts = materialize(distinct_posts(deposit_posts))
+    judged = materialize(changes.judge_deposit_adds(ledger.budgets, posts.where(F.col("action") == "add")))
     known = ledger.budgets.select(F.col("id").alias("budget_id"))
     last_clear = (
         posts.where(F.col("action") == "clear")
@@ -109,9 +110,9 @@ def apply_category_posts(ledger: Ledger, category_posts: DataFrame) -> changes.C
 
     Outcome columns: ``seq, action, outcome, rule, category_id``.
     """
-    posts = distinct_posts(category_posts)
+    posts = materialize(distinct_posts(category_posts))
     first_seq = changes._first_seq(posts)
-    adds = changes.judge_category_adds(ledger, posts.where(F.col("action") == "add"), first_seq)
+    adds = materialize(changes.judge_category_adds(ledger, posts.where(F.col("action") == "add"), first_seq))
     added = adds.where("accepted").select(
         F.col("category_id").alias("id"), "budget_id", F.col("category_name").alias("name"), "amount",
         F.col("seq").alias("_born"),
@@ -120,7 +121,7 @@ def apply_category_posts(ledger: Ledger, category_posts: DataFrame) -> changes.C
 
     destroys = posts.where(F.col("action") == "destroy").withColumn("_cid", strict_id("category_id"))
     alive_at = everyone.select(F.col("id").alias("_cid"), "_born")
-    first_kill = (
+    first_kill = materialize(
         destroys.where(F.col("_cid").isNotNull())
         .join(alive_at, "_cid", "inner")
         .where(F.col("_born").isNull() | (F.col("_born") < F.col("seq")))
@@ -136,7 +137,7 @@ def apply_category_posts(ledger: Ledger, category_posts: DataFrame) -> changes.C
         & (F.col("_born").isNull() | (F.col("_born") < F.col("seq")))
         & (F.col("_died").isNull() | (F.col("_died") > F.col("seq"))),
     ).drop("_cid", "_born", "_died", "_exists")
-    judged_edits = changes.judge_category_edits(everyone.drop("_born"), edits)
+    judged_edits = materialize(changes.judge_category_edits(everyone.drop("_born"), edits))
 
     destroy_outcome = destroys.join(first_kill.select("_cid", "_died"), "_cid", "left").select(
         "seq",

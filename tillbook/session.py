@@ -95,3 +95,15 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+
+    Used for small intermediate results that several branches of a plan read
+    (judged posts of one batch): the plan stays linear in size instead of
+    repeating the upstream joins in every branch, and a lost executor does not
+    recompute them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
