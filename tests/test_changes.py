@@ -114,3 +114,13 @@ def test_runner_restart_applies_no_seq_twice(spark):
     final = read_ledger(spark, os.path.join(base, "out2"))
     assert {r.id: r.balance for r in final.budgets.collect()}[1] == D("530.00")
     assert final.deposits.where(F.col("budget_id") == 1).count() == 4
+
+
+def test_fill_defaults_only_fills_omitted_columns(spark):
+    from tillbook.operators.posts import fill_defaults
+
+    rows = spark.createDataFrame([(1, 3, None), (2, 3, "lunch")], "seq bigint, category_id bigint, description string")
+    out = fill_defaults(rows, "expenses", P)
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == [(1, 3, None, D("0.00"), P), (2, 3, "lunch", D("0.00"), P)]
+    assert out.columns == ["seq", "category_id", "description", "amount", "date"]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import lenient_amount, lenient_id, stored_length, strict_id
-from tillbook.schema import TEXT_LIMITS
+from tillbook.schema import DEFAULTS, LEDGER_SCHEMAS, TEXT_LIMITS
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
@@ -135,3 +135,27 @@ def new_ids(posts: DataFrame, high_water: int, first_seq: int) -> DataFrame:
     return distinct_posts(posts).select(
         "seq", (F.lit(high_water) + F.col("seq") - F.lit(first_seq) + F.lit(1)).alias("id")
     )
+
+
+def fill_defaults(rows: DataFrame, table: str, as_of) -> DataFrame:
+    """Complete incoming rows of a ledger table with the schema's defaults.
+
+    Columns missing from ``rows`` take their default (zero, empty text, or
+    ``as_of`` for insert times, fixed once so every action of a lazy plan sees
+    the same time); columns present keep their values, NULL included.  The
+    result has the table's columns, types and order; ``id`` is left to
+    :func:`new_ids`.
+    """
+    out = rows
+    for field in LEDGER_SCHEMAS[table].fields:
+        if field.name in rows.columns or field.name == "id":
+            continue
+        default = DEFAULTS[table].get(field.name, "missing")
+        if default == "missing":
+            raise ValueError(f"{table}.{field.name} has no default and must be given")
+        value = F.lit(as_of) if default is None else F.lit(default)
+        out = out.withColumn(field.name, value.cast(field.dataType))
+    extra = [c for c in rows.columns if c not in LEDGER_SCHEMAS[table].fieldNames()]
+    return out.select(*extra, *[
+        F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMAS[table].fields if f.name != "id"
+    ])

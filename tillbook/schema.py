@@ -131,6 +131,16 @@ PARENTS: dict[str, tuple[str, str]] = {
     "deposits": ("budget_id", "budgets"),
 }
 
+# Column defaults of inserts.  ``None`` stands for the time of the insert.
+# Only an omitted column takes its default; an explicit NULL stays NULL.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "users": {"date_time": None},
+    "budgets": {"balance": "0.00"},
+    "categories": {},
+    "expenses": {"description": "", "amount": "0.00", "date": None},
+    "deposits": {"amount": "0.00", "date_time": None},
+}
+
 REJECT_SCHEMA = _schema(
     ("seq", T.LongType()),
     ("table", T.StringType()),

@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # max(id) high-water marks are answered from Parquet footers.
+    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -50,6 +52,7 @@ def apply_sql_defaults(spark: SparkSession) -> None:
         "spark.sql.session.timeZone",
         "spark.sql.ansi.enabled",
         "spark.sql.parquet.inferTimestampNTZ.enabled",
+        "spark.sql.parquet.aggregatePushdown",
     ):
         spark.conf.set(key, DEFAULT_CONF[key])
 
