@@ -5,11 +5,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from tillbook.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from tillbook.session import build_session
+
     session = build_session(
         app_name="tillbook-tests",
         master="local[*]",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Labels of a deposit row.  The application's own spelling of the negative
+# Labels of a deposit row.  The pages' own spelling of the negative
 # label is kept by default; the corrected spelling is available on request.
 DEPOSIT_LABEL = "Deposit"
 WITHDRAWAL_LABEL = "Withrawl"

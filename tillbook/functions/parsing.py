@@ -1,6 +1,6 @@
 """Reading typed form text into amounts and ids.
 
-Form posts carry amounts and ids as raw text.  The application reads them
+Form posts carry amounts and ids as raw text.  The forms read them
 leniently: skip leading white space, take the longest numeric prefix, and
 treat anything without such a prefix as zero.  ``1,200.50`` therefore reads as
 1 and ``$5`` as 0.  Paths in URLs, on the other hand, must be whole integers.

@@ -1,6 +1,6 @@
 """Batch changes: a week of form posts applied to whole ledger tables at once.
 
-The application applies one form post at a time with INSERT, UPDATE and
+Form posts arrive one at a time and each used to become an INSERT, UPDATE or
 DELETE.  Here a batch of posts is a DataFrame, and a change returns a new
 :class:`~tillbook.schema.Ledger` plus, per post, whether it was accepted and
 which rule rejected it.  Nothing is updated in place; the caller writes the

@@ -2,7 +2,7 @@
 
 Names are matched as SQL ``LIKE`` patterns, case-sensitively and by code
 point, with no trimming or normalisation.  When several users match, the
-lowest id wins (the application took whichever row came first).
+lowest id wins (a bare LIKE lookup would take whichever row comes first).
 """
 
 from __future__ import annotations

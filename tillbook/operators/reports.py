@@ -1,8 +1,8 @@
 """Ledger reports over every budget at once.
 
-The application answers one budget per page view; here each report is one
+A budget page shows one budget per view; here each report is one
 DataFrame over all budgets (or categories), optionally narrowed to some ids.
-Reports reproduce the application's visible numbers by default, including
+Reports reproduce the numbers the budget pages show by default, including
 its quirks, and take ``corrected=True`` for the fixed value:
 
 * the home-page estimate sums each allocation once *per expense* of its

@@ -1,8 +1,8 @@
 """Spending per category: the aggregate every ledger report starts from.
 
 Expense rows may arrive twice, identical; a repeated row counts once.  The
-aggregate is computed before any join (the application joins first and sums
-after, which multiplies allocations by the number of expenses).  Two steps:
+aggregate is computed before any join (joining first and summing after
+would multiply allocations by the number of expenses).  Two steps:
 
 1. ``distinct`` on (category_id, id, amount): hashed on the id as well, so a
    category holding a third of all rows is still spread over every task.

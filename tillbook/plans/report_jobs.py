@@ -2,8 +2,8 @@
 
 Each job takes ``(spark, folder)`` where ``folder`` holds the ledger tables as
 ``<name>.parquet``.  The ``*_SQL`` constants state what each report returns as
-plain SQL over the same tables (written the way the application phrases it,
-e.g. the estimate as a flat join), so tests can compare the DataFrame plans
+plain SQL over the same tables (written independently of the DataFrame
+plans, e.g. the estimate as a flat join), so tests can compare the DataFrame plans
 with an independent engine.
 """
 
@@ -197,7 +197,7 @@ def budget_overview_corrected(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def budget_balances(spark: SparkSession, folder: str) -> DataFrame:
-    """Every budget's page header as the application shows it."""
+    """Every budget's page header as the budget page shows it."""
     return reports.budget_balances(read_ledger(spark, folder))
 
 
@@ -217,7 +217,7 @@ def fanout_overstatement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def budget_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every budget's spending list in the application's month-first text order."""
+    """Every budget's spending list in the pages' month-first text order."""
     return reports.budget_transactions(read_ledger(spark, folder))
 
 
@@ -227,7 +227,7 @@ def budget_transactions_corrected(spark: SparkSession, folder: str) -> DataFrame
 
 
 def category_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each category's expenses in the application's month-first text order."""
+    """Each category's expenses in the pages' month-first text order."""
     return reports.category_transactions(read_ledger(spark, folder))
 
 
@@ -237,7 +237,7 @@ def category_transactions_corrected(spark: SparkSession, folder: str) -> DataFra
 
 
 def deposit_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every budget's deposits with the application's type label."""
+    """Every budget's deposits with the pages' type label."""
     return reports.deposit_history(read_ledger(spark, folder))
 
 
