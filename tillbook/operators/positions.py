@@ -11,10 +11,11 @@ passes instead:
 2. A vectorised pass (``mapInPandas``, Arrow batches) numbers rows inside each
    partition, restarting at every new group.
 3. A group that started in an earlier partition needs the count of its rows
-   there; the numbered rows give each partition's count per group.  Per
-   partition only the first and last group can span a boundary, so a summary
-   of at most one row per partition gives every carry-over.  That summary is
-   broadcast: its size is bounded by the partition count, not by the data.
+   there; the numbered rows give each partition's count per group.  Only a
+   group crossing a partition boundary gets a carry-over, and each boundary
+   is crossed by at most one group, so the carry table has fewer rows than
+   there are partitions.  It is broadcast: its size is bounded by the
+   partition count, not by the data.
 
 The numbered rows are checkpointed (written once to the shared checkpoint
 folder) so the summary and the final join read identical partitions, and a
@@ -95,22 +96,17 @@ def number_within(
     local = ranged.mapInPandas(_local_numbers(group), out_schema).checkpoint(eager=True)
 
     per_part = local.groupBy(_PID, group).agg(F.max(_LOCAL).alias("_n"))
-    bounds = per_part.groupBy(_PID).agg(
-        F.max(group).alias("_last"),
-        F.max_by("_n", F.col(group)).alias("_last_n"),
-    )
-    # The summary has one row per non-empty partition, so these windows run
-    # over a table bounded by the partition count.
+    # Rows of the same group in earlier partitions, per (partition, group).
+    # Only a group that continues from an earlier partition has a non-zero
+    # carry, and each partition boundary is crossed by at most one group, so
+    # the kept rows number fewer than the partitions: a proven broadcast bound.
+    # The window runs over the per-(partition, group) counts, partitioned by
+    # group; a hot group has at most one row per partition there.
+    earlier = Window.partitionBy(group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
-        bounds.withColumn("_next_pid", F.lead(_PID).over(Window.orderBy(_PID)))
-        .withColumn(
-            _CARRY,
-            F.sum("_last_n").over(
-                Window.partitionBy("_last").orderBy(_PID).rowsBetween(Window.unboundedPreceding, 0)
-            ),
-        )
-        .where(F.col("_next_pid").isNotNull())
-        .select(F.col("_next_pid").alias(_PID), F.col("_last").alias(group), _CARRY)
+        per_part.withColumn(_CARRY, F.sum("_n").over(earlier))
+        .where(F.col(_CARRY) > 0)
+        .select(_PID, group, _CARRY)
     )
     numbered = local.join(F.broadcast(carry), [_PID, group], "left")
     return numbered.withColumn(
