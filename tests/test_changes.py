@@ -124,3 +124,20 @@ def test_fill_defaults_only_fills_omitted_columns(spark):
     got = sorted(tuple(r) for r in out.collect())
     assert got == [(1, 3, None, D("0.00"), P), (2, 3, "lunch", D("0.00"), P)]
     assert out.columns == ["seq", "category_id", "description", "amount", "date"]
+
+
+def test_bulk_load_fills_ids_and_defaults_parents_first(spark):
+    from tillbook.operators.loading import load_rows
+    from tillbook.sources import empty_ledger
+
+    # Made-up seed rows for the test.
+    users = spark.createDataFrame([(1, "JimmyJams", "pw-1")], "seq bigint, username string, password string")
+    budgets = spark.createDataFrame([(1, 1, "JJ's Budget")], "id bigint, user_id bigint, title string")
+    categories = spark.createDataFrame([(1, 1, "Rent", D("850"))], "id bigint, budget_id bigint, name string, amount decimal(12,2)")
+    expenses = spark.createDataFrame([(1, 1, D("850"))], "seq bigint, category_id bigint, amount decimal(12,2)")
+    ledger = load_rows(empty_ledger(spark), {"users": users, "budgets": budgets, "categories": categories,
+                                             "expenses": expenses}, P)
+    assert [tuple(r) for r in ledger.users.collect()] == [(1, "JimmyJams", "pw-1", P)]
+    assert [tuple(r) for r in ledger.budgets.collect()] == [(1, 1, "JJ's Budget", D("0.00"))]
+    assert [tuple(r) for r in ledger.expenses.collect()] == [(1, 1, "", D("850.00"), P)]
+    assert quality.ledger_audit(ledger).count() == 0

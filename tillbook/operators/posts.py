@@ -143,8 +143,8 @@ def fill_defaults(rows: DataFrame, table: str, as_of) -> DataFrame:
     Columns missing from ``rows`` take their default (zero, empty text, or
     ``as_of`` for insert times, fixed once so every action of a lazy plan sees
     the same time); columns present keep their values, NULL included.  The
-    result has the table's columns, types and order; ``id`` is left to
-    :func:`new_ids`.
+    result has the table's columns, types and order (``id`` only when given;
+    otherwise it is left to :func:`new_ids`).
     """
     out = rows
     for field in LEDGER_SCHEMAS[table].fields:
@@ -156,6 +156,5 @@ def fill_defaults(rows: DataFrame, table: str, as_of) -> DataFrame:
         value = F.lit(as_of) if default is None else F.lit(default)
         out = out.withColumn(field.name, value.cast(field.dataType))
     extra = [c for c in rows.columns if c not in LEDGER_SCHEMAS[table].fieldNames()]
-    return out.select(*extra, *[
-        F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMAS[table].fields if f.name != "id"
-    ])
+    kept = [f for f in LEDGER_SCHEMAS[table].fields if f.name != "id" or "id" in rows.columns]
+    return out.select(*extra, *[F.col(f.name).cast(f.dataType) for f in kept])
