@@ -141,3 +141,15 @@ def test_bulk_load_fills_ids_and_defaults_parents_first(spark):
     assert [tuple(r) for r in ledger.budgets.collect()] == [(1, 1, "JJ's Budget", D("0.00"))]
     assert [tuple(r) for r in ledger.expenses.collect()] == [(1, 1, "", D("850.00"), P)]
     assert quality.ledger_audit(ledger).count() == 0
+
+
+def test_runner_handles_seq_ordered_plans(spark):
+    base = tempfile.mkdtemp(prefix="tillbook-test-")
+    ledger_dir, req_dir = os.path.join(base, "ledger"), os.path.join(base, "requests")
+    write_ledger(edge_ledger(spark), ledger_dir)
+    posts(spark, "deposit_posts", [(1, P, "add", 1, "10"), (2, P, "clear", 1, None), (3, P, "add", 1, "7")]).write.parquet(
+        os.path.join(req_dir, "deposit_posts.parquet"))
+    out = run_change(spark, "apply_deposit_posts", ledger_dir, req_dir, os.path.join(base, "out"))
+    assert [tuple(r) for r in out.collect()] == [(1, D("7.00"), 1)]
+    final = read_ledger(spark, os.path.join(base, "out"))
+    assert quality.balance_reconciliation(final).count() == 0

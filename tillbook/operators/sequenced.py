@@ -17,7 +17,7 @@ from tillbook.functions import strict_id
 from tillbook.operators import changes
 from tillbook.operators.posts import distinct_posts
 from tillbook.operators.quality import table_counts
-from tillbook.schema import MONEY, MONEY_LIMIT, LEDGER_TABLES, Ledger
+from tillbook.schema import MONEY, MONEY_LIMIT, LEDGER_TABLES, REJECT_SCHEMA, Ledger
 from tillbook.session import materialize
 from tillbook.sources.parquet import high_water_mark
 
@@ -200,3 +200,10 @@ def apply_removals(ledger: Ledger, removals: DataFrame) -> tuple[Ledger, DataFra
     counts = table_counts(ledger.users.sparkSession, {"rows_removed": hits})
     new = ledger.with_tables(**{t: ledger.table(t).join(hits[t], "id", "left_anti") for t in LEDGER_TABLES})
     return new, counts
+
+
+def removal_change(ledger: Ledger, removals: DataFrame) -> changes.Change:
+    """:func:`apply_removals` as a change: new ledger, no rejects, rows removed per table."""
+    new, counts = apply_removals(ledger, removals)
+    empty = ledger.users.sparkSession.createDataFrame([], REJECT_SCHEMA)
+    return changes.Change(new, empty, counts)

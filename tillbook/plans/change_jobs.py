@@ -23,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import changes
+from tillbook.operators import changes, sequenced
 from tillbook.plans.post_jobs import LENIENT_AMOUNT_SQL, STRICT_ID_SQL
 from tillbook.plans.report_jobs import LENIENT_ID_SQL
 from tillbook.schema import REQUEST_SCHEMAS, Ledger
@@ -45,6 +45,9 @@ SOURCES: dict[str, str] = {
     "delete_categories": "category_posts",
     "delete_budgets": "removals",
     "delete_users": "removals",
+    "apply_deposit_posts": "deposit_posts",
+    "apply_category_posts": "category_posts",
+    "apply_removals": "removals",
 }
 
 CHANGES: dict[str, Callable[[Ledger, DataFrame], changes.Change]] = {
@@ -58,6 +61,9 @@ CHANGES: dict[str, Callable[[Ledger, DataFrame], changes.Change]] = {
     "delete_categories": changes.delete_categories,
     "delete_budgets": changes.delete_budgets,
     "delete_users": changes.delete_users,
+    "apply_deposit_posts": sequenced.apply_deposit_posts,
+    "apply_category_posts": sequenced.apply_category_posts,
+    "apply_removals": sequenced.removal_change,
 }
 
 

@@ -333,6 +333,10 @@ def start_signups(spark: SparkSession, ledger: Ledger, signups: DataFrame, work:
         result = changes.add_users(ledger, log)
         result.outcome.write.mode("overwrite").parquet(_batch_path(work, "decisions", batch_id))
         result.rejects.write.mode("overwrite").parquet(_batch_path(work, "rejects", batch_id))
+        # Users and budgets registered so far: the appended rows, as of this micro-batch.
+        for table in ("users", "budgets"):
+            added = result.ledger.table(table).join(ledger.table(table).select("id"), "id", "left_anti")
+            added.write.mode("overwrite").parquet(_batch_path(work, f"{table}_added", batch_id))
 
     return _start_logged(spark, signups, work, "signups", decide, once)
 
