@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillbook.functions.patterns import (
     canonical_pattern,
@@ -141,25 +142,37 @@ def _length_keys(described: DataFrame, max_len: int) -> DataFrame:
     )
 
 
+def _kinds(described: DataFrame) -> set[str]:
+    """Candidate-key kinds present among the patterns (a handful of values)."""
+    return {r[0] for r in described.select(_KIND).distinct().collect()}
+
+
+def _pairs(described: DataFrame, kinds: set[str], texts: DataFrame, text_col: str) -> DataFrame:
+    """Matching (pattern, text) rows for already described patterns."""
+    texts = texts.where(F.col(text_col).isNotNull())
+    keyed = described
+    if "len" in kinds:
+        max_len = texts.agg(F.max(F.char_length(text_col))).first()[0] or 0
+        keyed = described.where(F.col(_KIND) != "len").unionByName(
+            _length_keys(described.where(F.col(_KIND) == "len"), int(max_len))
+        )
+    index = _name_index(texts, text_col, kinds)
+    pairs = keyed.join(index, [_KIND, _KEY], "inner").where(like(text_col, _CANON))
+    return pairs.drop(_KIND, _KEY, _CANON, _MIN, _ANY)
+
+
 def like_matches(patterns: DataFrame, pattern_col: str, texts: DataFrame, text_col: str) -> DataFrame:
     """All (pattern row, text row) pairs where the text matches the pattern by ``LIKE``.
 
-    Column names of the two inputs must not overlap.  The set of index kinds
-    and, for wildcard-only patterns, the longest text length are read with two
-    small aggregate queries before the join is planned.
+    Column names of the two inputs must not overlap.  The key kinds present
+    are read with one small query before the join is planned, so the name
+    side only builds the index entries some pattern can use.
     """
     described = describe_patterns(patterns, pattern_col)
-    kinds = {r[0] for r in described.select(_KIND).distinct().collect()}
+    kinds = _kinds(described)
     if not kinds:
         return _empty_pairs(patterns, texts)
-    if "len" in kinds:
-        max_len = texts.agg(F.max(F.char_length(text_col))).first()[0] or 0
-        described = described.where(F.col(_KIND) != "len").unionByName(
-            _length_keys(described.where(F.col(_KIND) == "len"), int(max_len))
-        )
-    index = _name_index(texts.where(F.col(text_col).isNotNull()), text_col, kinds)
-    pairs = described.join(index, [_KIND, _KEY], "inner").where(like(text_col, _CANON))
-    return pairs.drop(_KIND, _KEY, _CANON, _MIN, _ANY)
+    return _pairs(described, kinds, texts, text_col)
 
 
 def first_match(
@@ -172,22 +185,29 @@ def first_match(
     """
     distinct = patterns.select(pattern_col).where(F.col(pattern_col).isNotNull()).distinct()
     described = describe_patterns(distinct, pattern_col)
-    keyed = described.where(F.col(_KIND) != "len").drop(_KIND, _KEY, _CANON, _MIN, _ANY)
-    matched = like_matches(keyed, pattern_col, texts.select(id_col, text_col), text_col)
-    by_key = matched.groupBy(pattern_col).agg(F.min(id_col).alias(id_col))
-
-    shapes = described.where(F.col(_KIND) == "len")
-    per_len = texts.where(F.col(text_col).isNotNull()).groupBy(
-        F.char_length(text_col).cast("string").alias(_KEY)
-    ).agg(F.min(id_col).alias(id_col))
-    max_len = per_len.agg(F.max(F.col(_KEY).cast("int"))).first()[0] or 0
-    by_len = (
-        _length_keys(shapes, int(max_len))
-        .join(per_len, _KEY, "inner")
-        .groupBy(pattern_col)
-        .agg(F.min(id_col).alias(id_col))
-    )
-    return by_key.unionByName(by_len)
+    kinds = _kinds(described)
+    spark = patterns.sparkSession
+    result = spark.createDataFrame([], T.StructType([
+        patterns.schema[pattern_col], T.StructField(id_col, texts.schema[id_col].dataType, True),
+    ]))
+    keyed_kinds = kinds - {"len"}
+    if keyed_kinds:
+        matched = _pairs(described.where(F.col(_KIND) != "len"), keyed_kinds,
+                         texts.select(id_col, text_col), text_col)
+        result = result.unionByName(matched.groupBy(pattern_col).agg(F.min(id_col).alias(id_col)))
+    if "len" in kinds:
+        per_len = texts.where(F.col(text_col).isNotNull()).groupBy(
+            F.char_length(text_col).cast("string").alias(_KEY)
+        ).agg(F.min(id_col).alias(id_col))
+        max_len = per_len.agg(F.max(F.col(_KEY).cast("int"))).first()[0] or 0
+        by_len = (
+            _length_keys(described.where(F.col(_KIND) == "len"), int(max_len))
+            .join(per_len, _KEY, "inner")
+            .groupBy(pattern_col)
+            .agg(F.min(id_col).alias(id_col))
+        )
+        result = result.unionByName(by_len)
+    return result
 
 
 def _empty_pairs(patterns: DataFrame, texts: DataFrame) -> DataFrame:
