@@ -17,7 +17,6 @@ rule ``high_water + (seq - first seq) + 1``.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +26,7 @@ from tillbook.operators import changes, sequenced
 from tillbook.plans.post_jobs import LENIENT_AMOUNT_SQL, STRICT_ID_SQL
 from tillbook.plans.report_jobs import LENIENT_ID_SQL
 from tillbook.schema import REQUEST_SCHEMAS, Ledger
-from tillbook.session import local_path
-from tillbook.sources import read_ledger, read_requests, table_path, write_ledger, write_table
+from tillbook.sources import read_ledger, read_requests, table_exists, table_path, write_ledger, write_table
 
 APPLIED_PREFIX = "_applied_"
 COMMIT_MARKER = "_COMMITTED"
@@ -122,18 +120,19 @@ def delete_users(spark: SparkSession, folder: str) -> DataFrame:
     return _apply(spark, folder, "delete_users")
 
 
-def _is_local(folder: str) -> bool:
-    return folder.startswith(("/", "file:"))
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds a complete result (its marker is written last)."""
+    return table_exists(spark, table_path(folder, COMMIT_MARKER))
 
 
-def _committed(folder: str) -> bool:
-    return _is_local(folder) and os.path.exists(os.path.join(local_path(folder), COMMIT_MARKER))
+def _mark_committed(spark: SparkSession, folder: str, job: str) -> None:
+    write_table(spark.createDataFrame([(job,)], "job string").coalesce(1), folder, COMMIT_MARKER)
 
 
 def applied_seqs(spark: SparkSession, ledger_folder: str, source: str) -> DataFrame:
     """Seqs of ``source`` already applied to the ledger in ``ledger_folder``."""
     path = table_path(ledger_folder, APPLIED_PREFIX + source)
-    if _is_local(ledger_folder) and not os.path.exists(local_path(path)):
+    if not table_exists(spark, path):
         return spark.createDataFrame([], "seq bigint")
     return spark.read.schema("seq bigint").parquet(path)
 
@@ -148,7 +147,7 @@ def run_change(
     """
     source = SOURCES[name]
     outcome_path = table_path(out_folder, f"outcome_{name}")
-    if not _committed(out_folder):
+    if not _committed(spark, out_folder):
         ledger = read_ledger(spark, ledger_folder)
         done = applied_seqs(spark, ledger_folder, source)
         requests = read_requests(spark, request_folder, source).join(done, "seq", "left_anti")
@@ -161,9 +160,7 @@ def run_change(
             if other != source:
                 prior = applied_seqs(spark, ledger_folder, other)
                 write_table(prior, out_folder, APPLIED_PREFIX + other)
-        if _is_local(out_folder):
-            with open(os.path.join(local_path(out_folder), COMMIT_MARKER), "w", encoding="utf-8") as handle:
-                handle.write(name)
+        _mark_committed(spark, out_folder, name)
     return spark.read.parquet(outcome_path)
 
 

@@ -7,6 +7,7 @@ from tillbook.sources.parquet import (
     read_ledger,
     read_requests,
     read_table,
+    table_exists,
     table_path,
     write_ledger,
     write_table,
@@ -19,6 +20,7 @@ __all__ = [
     "read_ledger",
     "read_requests",
     "read_table",
+    "table_exists",
     "table_path",
     "write_ledger",
     "write_table",

@@ -12,16 +12,14 @@ destroy its own input.  A change job therefore returns new DataFrames and
 
 from __future__ import annotations
 
-import json
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.schema import LEDGER_SCHEMAS, LEDGER_TABLES, REQUEST_SCHEMAS, Ledger
-from tillbook.session import local_path
 
-HIGH_WATER_FILE = "_high_water.json"
+# Per-table id high-water marks stored next to a written ledger.
+HIGH_WATER_TABLE = "_high_water"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -45,17 +43,25 @@ def read_requests(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, folder: str) -> Ledger:
-    """Scan the five ledger tables (S1) and any stored id high-water marks."""
+    """Scan the five ledger tables and any stored id high-water marks."""
     tables = {name: read_table(spark, folder, name) for name in LEDGER_TABLES}
-    return Ledger(**tables, high_water=_read_high_water(folder))
+    return Ledger(**tables, high_water=_read_high_water(spark, folder))
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table exists at ``path`` (works on any Hadoop filesystem)."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
-def _read_high_water(folder: str) -> dict[str, int]:
-    path = os.path.join(local_path(folder), HIGH_WATER_FILE)
-    if not folder.startswith(("file:", "/")) or not os.path.exists(path):
+def _read_high_water(spark: SparkSession, folder: str) -> dict[str, int]:
+    path = table_path(folder, HIGH_WATER_TABLE)
+    if not table_exists(spark, path):
         return {}
-    with open(path, encoding="utf-8") as handle:
-        return {k: int(v) for k, v in json.load(handle).items()}
+    return {r["table"]: int(r["high_water"]) for r in spark.read.parquet(path).collect()}
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> str:
@@ -66,7 +72,7 @@ def write_table(df: DataFrame, folder: str, name: str) -> str:
 
 
 def write_ledger(ledger: Ledger, folder: str, high_water: dict[str, int] | None = None) -> str:
-    """Persist all five tables (S3) into ``folder`` and record id high-water marks.
+    """Persist all five tables into ``folder`` and record id high-water marks.
 
     The folder must not be the one the ledger was read from.  Rows are
     clustered by their parent key inside each file so later scans filtered on
@@ -79,21 +85,23 @@ def write_ledger(ledger: Ledger, folder: str, high_water: dict[str, int] | None
         write_table(df.sortWithinPartitions(cluster[name], "id"), folder, name)
     marks = dict(ledger.high_water)
     marks.update(high_water or {})
-    if marks and folder.startswith(("file:", "/")):
-        with open(os.path.join(local_path(folder), HIGH_WATER_FILE), "w", encoding="utf-8") as handle:
-            json.dump(marks, handle)
+    if marks:
+        spark = ledger.users.sparkSession
+        rows = [(name, int(value)) for name, value in sorted(marks.items())]
+        write_table(spark.createDataFrame(rows, "table string, high_water bigint").coalesce(1),
+                    folder, HIGH_WATER_TABLE)
     return folder
 
 
 def empty_ledger(spark: SparkSession) -> Ledger:
-    """Typed empty tables, the starting point of a bulk load (S4)."""
+    """Typed empty tables, the starting point of a bulk load."""
     return Ledger(**{
         name: spark.createDataFrame([], LEDGER_SCHEMAS[name]) for name in LEDGER_TABLES
     })
 
 
 def ledger_from_rows(spark: SparkSession, **rows: list[tuple]) -> Ledger:
-    """Build a ledger from literal rows per table, parents first (S4).
+    """Build a ledger from literal rows per table, parents first.
 
     Intended for small fixtures and bulk loads of seed data; large loads read
     Parquet or JDBC instead.
