@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.operators import changes, sequenced
 from tillbook.plans.post_jobs import LENIENT_AMOUNT_SQL, STRICT_ID_SQL

@@ -148,13 +148,6 @@ REJECT_SCHEMA = _schema(
     ("column", T.StringType()),
 )
 
-VIOLATION_SCHEMA = _schema(
-    ("table", T.StringType()),
-    ("id", T.LongType()),
-    ("rule", T.StringType()),
-    ("column", T.StringType()),
-)
-
 
 @dataclass(frozen=True)
 class Ledger:
