@@ -68,11 +68,13 @@ def test_signup_stream_equals_batch(spark, base):
     ledger = read_ledger(spark, base)
     src = split_table(spark, base, "signups", parts=3)
     work = tempfile.mkdtemp(prefix="tillbook-work-")
-    jobs._finish(jobs.start_signups(spark, ledger, stream(spark, src, "signups"), work))
-    got = jobs._latest(spark, work, "decisions", "seq bigint, accepted boolean, rule string, column string, "
-                       "user_id bigint, budget_id bigint").select("seq", "accepted", "rule", "column")
-    batch = changes.add_users(ledger, read_requests(spark, base, "signups")).outcome
-    assert rows_of(got) == rows_of(batch.select("seq", "accepted", "rule", "column"))
+    for q in jobs.start_signups(spark, ledger, stream(spark, src, "signups"), work):
+        jobs._finish(q)
+    streamed = jobs.signups_result(spark, ledger, work)
+    batch = changes.add_users(ledger, read_requests(spark, base, "signups"))
+    columns = ["seq", "accepted", "rule", "column", "user_id", "budget_id"]
+    assert rows_of(streamed.outcome.select(*columns)) == rows_of(batch.outcome.select(*columns))
+    assert rows_of(streamed.ledger.users) == rows_of(batch.ledger.users)
 
 
 def test_restart_does_not_reapply(spark, base):

@@ -99,48 +99,82 @@ def _first_seq(posts: DataFrame) -> int:
     return int(value or 0)
 
 
-def add_users(ledger: Ledger, signups: DataFrame) -> Change:
-    """Register each signup as a user with one zero-balance budget (both or neither)."""
+SIGNUP_COLUMNS = ("username", "password", "budget_title")
+
+
+def signup_basic_checks(signups: DataFrame) -> DataFrame:
+    """Add ``_basic_ok``: the signup passes the required and bounds rules."""
+    limits = TEXT_LIMITS["users"]
+    ok = (
+        F.col("username").isNotNull() & F.col("password").isNotNull() & F.col("budget_title").isNotNull()
+        & (stored_length("username") <= limits["username"])
+        & (stored_length("password") <= limits["password"])
+    )
+    return signups.withColumn("_basic_ok", ok)
+
+
+def signup_claims(signups: DataFrame) -> DataFrame:
+    """``(column, value, seq)`` for each unique value a basic-valid signup claims."""
+    claims = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in SIGNUP_COLUMNS
+    ]))
+    return signup_basic_checks(signups).where("_basic_ok").select("seq", claims.alias("c")).select(
+        "c.column", "c.value", "seq"
+    )
+
+
+def first_claims(signups: DataFrame) -> DataFrame:
+    """``(column, value, first_seq)``: the lowest seq claiming each value."""
+    return signup_claims(signups).groupBy("column", "value").agg(F.min("seq").alias("first_seq"))
+
+
+def judge_signups(ledger: Ledger, signups: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Per signup: ``seq, accepted, rule, column, user_id, budget_id`` plus the row.
+
+    ``firsts`` holds the first claimant of every value (from
+    :func:`first_claims` over all signups, or from streaming state).
+    """
     limits = TEXT_LIMITS["users"]
-    s = distinct_posts(signups)
-    required = [
-        ("required", c, F.col(c).isNull()) for c in ("username", "password", "budget_title")
-    ]
-    bounds = [
-        ("bounds", "username", stored_length("username") > limits["username"]),
-        ("bounds", "password", stored_length("password") > limits["password"]),
-    ]
-    s = s.withColumn("_basic_ok", reduce(lambda a, b: a & b, [~c for _, _, c in required + bounds]))
+    s = signup_basic_checks(distinct_posts(signups))
     s = _flag_in(s, F.col("username"), ledger.users, "username", "_name_taken")
     s = _flag_in(s, F.col("password"), ledger.users, "password", "_password_taken")
     s = _flag_in(s, F.col("budget_title"), ledger.budgets, "title", "_title_taken")
-    s = materialize(s)
-    s = _flag_earlier(
-        s, {c: f"_{c}_earlier" for c in ("username", "password", "budget_title")}, F.col("_basic_ok")
-    )
-    unique = [
-        ("unique", "username", F.col("_name_taken") | F.col("_username_earlier")),
-        ("unique", "password", F.col("_password_taken") | F.col("_password_earlier")),
-        ("unique", "budget_title", F.col("_title_taken") | F.col("_budget_title_earlier")),
-    ]
-    rule, column = _first_failure(required + bounds + unique)
+    for col in SIGNUP_COLUMNS:
+        first = firsts.where(F.col("column") == col).select(
+            F.col("value").alias(col), F.col("first_seq").alias(f"_{col}_first")
+        )
+        s = s.join(first, col, "left").withColumn(
+            f"_{col}_earlier", F.coalesce(F.col(f"_{col}_first") < F.col("seq"), F.lit(False))
+        )
+    rule, column = _first_failure(
+        [("required", c, F.col(c).isNull()) for c in SIGNUP_COLUMNS]
+        + [
+            ("bounds", "username", stored_length("username") > limits["username"]),
+            ("bounds", "password", stored_length("password") > limits["password"]),
+            ("unique", "username", F.col("_name_taken") | F.col("_username_earlier")),
+            ("unique", "password", F.col("_password_taken") | F.col("_password_earlier")),
+            ("unique", "budget_title", F.col("_title_taken") | F.col("_budget_title_earlier")),
+        ]
+    )
+    s = materialize(s.withColumn("rule", rule).withColumn("column", column))
     first_seq = _first_seq(s)
     users_hw = high_water_mark(ledger, "users")
     budgets_hw = high_water_mark(ledger, "budgets")
-    judged = s.withColumn("rule", rule).withColumn("column", column)
     accepted = F.col("rule").isNull()
-    outcome = judged.select(
+    return s.select(
         "seq",
         accepted.alias("accepted"),
         "rule",
         "column",
         F.when(accepted, _new_id(users_hw, first_seq)).alias("user_id"),
         F.when(accepted, _new_id(budgets_hw, first_seq)).alias("budget_id"),
-        "username",
-        "password",
-        "budget_title",
+        *SIGNUP_COLUMNS,
         "posted_at",
     )
+
+
+def register_signups(ledger: Ledger, outcome: DataFrame) -> Change:
+    """Append the accepted signups of ``outcome`` as users with one empty budget each."""
     ok = outcome.where("accepted")
     users = ledger.users.unionByName(
         ok.select(F.col("user_id").alias("id"), "username", "password", F.col("posted_at").alias("date_time"))
@@ -151,13 +185,22 @@ def add_users(ledger: Ledger, signups: DataFrame) -> Change:
             F.lit(0).cast(MONEY).alias("balance"),
         )
     )
-    new = ledger.with_tables(users=users, budgets=budgets)
     return Change(
-        new, _rejects(outcome, "signups"),
+        ledger.with_tables(users=users, budgets=budgets), _rejects(outcome, "signups"),
         outcome.select("seq", "accepted", "rule", "column", "user_id", "budget_id"),
     )
 
 
+def add_users(ledger: Ledger, signups: DataFrame) -> Change:
+    """Register each signup as a user with one zero-balance budget (both or neither).
+
+    A username, password or budget title is refused when the tables hold it
+    or a lower-seq signup passing the required and bounds rules claims it.
+    """
+    posts = materialize(distinct_posts(signups))
+    return register_signups(ledger, judge_signups(ledger, posts, first_claims(posts)))
+
+
 def add_budgets(ledger: Ledger, budget_posts: DataFrame) -> Change:
     """Add a zero-balance budget per post: one budget per user, unique titles."""
     b = distinct_posts(budget_posts)

@@ -14,9 +14,11 @@ stop applies each ``seq`` exactly once:
   budget keeps its last clear seq and the adds after it as state in
   ``applyInPandasWithState``; a late add below the last clear is wiped on
   arrival, exactly as in seq order;
-* signups and category posts decide uniqueness against every earlier post,
-  and a late post can overturn a decision, so their micro-batches append to a
-  log and the decisions are recomputed from the log with the batch operator.
+* signups keep the first claimant of every username, password and title as
+  keyed streaming state (``min(seq)`` per value); decisions join the appended
+  signups with that state, so a late lower seq overturns later claims;
+* category posts (adds, edits and destroys interleaved) append to a log and
+  their decisions are recomputed from it with the batch operator.
 
 Side outputs (rejects, appended rows) are written per micro-batch under a
 ``batch_id=<n>`` folder in overwrite mode: a replayed micro-batch rewrites the
@@ -35,9 +37,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators import changes, lookups, reports, sequenced
 from tillbook.operators.posts import distinct_posts
-from tillbook.schema import MONEY, MONEY_LIMIT, MONEY_SUM, Ledger
+from tillbook.schema import MONEY, MONEY_LIMIT, MONEY_SUM, REQUEST_SCHEMAS, Ledger
 from tillbook.session import scratch_folder
-from tillbook.sources import high_water_mark, read_ledger
+from tillbook.sources import high_water_mark, read_ledger, table_exists
 from tillbook.streaming.sources import read_post_stream
 
 
@@ -65,11 +67,11 @@ def _batch_path(work: str, table: str, batch_id: int) -> str:
 
 
 def _read_batches(spark: SparkSession, work: str, table: str, schema: str) -> DataFrame:
+    """All micro-batch outputs of ``table`` with their ``batch_id`` (empty before the first)."""
     path = f"{work}/{table}"
-    try:
+    if table_exists(spark, path):
         return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema + ", batch_id int")
+    return spark.createDataFrame([], schema + ", batch_id int")
 
 
 # -- expense posts ---------------------------------------------------------
@@ -136,10 +138,10 @@ def start_category_spend(spark: SparkSession, ledger: Ledger, posts: DataFrame,
 
 
 def category_spend_result(spark: SparkSession, work: str) -> DataFrame:
-    try:
+    """Posted count and spend per category as of the last completed micro-batch."""
+    if table_exists(spark, f"{work}/category_spend"):
         return spark.read.parquet(f"{work}/category_spend")
-    except Exception:
-        return spark.createDataFrame([], "category_id bigint, posted_count bigint, posted_spent decimal(22,2)")
+    return spark.createDataFrame([], "category_id bigint, posted_count bigint, posted_spent decimal(22,2)")
 
 
 def stream_category_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,19 +328,37 @@ def _start_logged(spark: SparkSession, posts: DataFrame, work: str, name: str, d
 
 
 def start_signups(spark: SparkSession, ledger: Ledger, signups: DataFrame, work: str,
-                  once: bool = True) -> StreamingQuery:
-    """Register users from a stream of signups; names, passwords and titles stay taken."""
+                  once: bool = True) -> list[StreamingQuery]:
+    """Keep the first claimant of every username, password and title as streaming state.
+
+    Two queries share the deduplicated stream: one appends the signups
+    (exactly-once file sink), the other keeps ``min(seq)`` per claimed value
+    in Spark's keyed state and publishes the values that changed in each
+    micro-batch.  A late signup with a lower seq lowers the first claimant of
+    its values, which overturns later claims exactly as seq order would.
+    """
+    posts = distinct_posts(signups)
+    firsts = changes.first_claims(posts)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_path(work, "first_claims", batch_id))
+
+    return [
+        _start(posts, work, "signup_rows", sink_path=f"{work}/signup_rows", once=once),
+        _start(firsts, work, "signup_claims", publish, mode="update", once=once),
+    ]
 
-    def decide(log: DataFrame, batch_id: int) -> None:
-        result = changes.add_users(ledger, log)
-        result.outcome.write.mode("overwrite").parquet(_batch_path(work, "decisions", batch_id))
-        result.rejects.write.mode("overwrite").parquet(_batch_path(work, "rejects", batch_id))
-        # Users and budgets registered so far: the appended rows, as of this micro-batch.
-        for table in ("users", "budgets"):
-            added = result.ledger.table(table).join(ledger.table(table).select("id"), "id", "left_anti")
-            added.write.mode("overwrite").parquet(_batch_path(work, f"{table}_added", batch_id))
 
-    return _start_logged(spark, signups, work, "signups", decide, once)
+def signups_result(spark: SparkSession, ledger: Ledger, work: str) -> changes.Change:
+    """Decisions for every signup streamed so far, with the users and budgets they add."""
+    schema = REQUEST_SCHEMAS["signups"]
+    if table_exists(spark, f"{work}/signup_rows"):
+        rows = spark.read.schema(schema).parquet(f"{work}/signup_rows")
+    else:
+        rows = spark.createDataFrame([], schema)
+    claims = _read_batches(spark, work, "first_claims", "column string, value string, first_seq bigint")
+    firsts = claims.groupBy("column", "value").agg(F.min("first_seq").alias("first_seq"))
+    return changes.register_signups(ledger, changes.judge_signups(ledger, rows, firsts))
 
 
 def _latest(spark: SparkSession, work: str, table: str, schema: str) -> DataFrame:
@@ -350,12 +370,10 @@ def _latest(spark: SparkSession, work: str, table: str, schema: str) -> DataFram
 def stream_signups(spark: SparkSession, folder: str) -> DataFrame:
     """Accept or reject each signup of a stream, as registering them in seq order would."""
     work = scratch_folder(spark, "stream-signups")
-    _finish(start_signups(spark, read_ledger(spark, folder), read_post_stream(spark, folder, "signups"), work))
-    decisions = _latest(
-        spark, work, "decisions",
-        "seq bigint, accepted boolean, rule string, column string, user_id bigint, budget_id bigint",
-    )
-    return decisions.select("seq", "accepted", "rule", "column")
+    ledger = read_ledger(spark, folder)
+    for q in start_signups(spark, ledger, read_post_stream(spark, folder, "signups"), work):
+        _finish(q)
+    return signups_result(spark, ledger, work).outcome.select("seq", "accepted", "rule", "column")
 
 
 def start_category_posts(spark: SparkSession, ledger: Ledger, posts: DataFrame, work: str,
