@@ -258,6 +258,34 @@ def deposit_history(ledger: Ledger, corrected: bool = False, budget_ids: Ids = N
     )
 
 
+def deposit_summary(ledger: Ledger, budget_ids: Ids = None) -> DataFrame:
+    """Per existing budget: how many deposits and withdrawals it has and their sums.
+
+    Amounts above zero count as deposits, the rest (0.00 included) as
+    withdrawals, as the deposit labels split them.  A budget without deposits
+    shows zeros; ``net`` is the sum of all its deposit rows.
+    """
+    budgets = _restrict(ledger.budgets, "id", budget_ids).select(F.col("id").alias("budget_id"))
+    deposits = _restrict(ledger.deposits, "budget_id", budget_ids)
+    positive = F.col("amount") > 0
+    sums = deposits.groupBy("budget_id").agg(
+        F.count(F.when(positive, 1)).alias("deposits"),
+        F.sum(F.when(positive, F.col("amount"))).alias("deposited"),
+        F.count(F.when(~positive | F.col("amount").isNull(), 1)).alias("withdrawals"),
+        F.sum(F.when(~positive, F.col("amount"))).alias("withdrawn"),
+        F.sum("amount").alias("net"),
+    )
+    joined = budgets.join(sums, "budget_id", "left")
+    return joined.select(
+        "budget_id",
+        F.coalesce(F.col("deposits"), F.lit(0)).cast("bigint").alias("deposits"),
+        _money_sum(F.coalesce(F.col("deposited"), _zero())).alias("deposited"),
+        F.coalesce(F.col("withdrawals"), F.lit(0)).cast("bigint").alias("withdrawals"),
+        _money_sum(F.coalesce(F.col("withdrawn"), _zero())).alias("withdrawn"),
+        _money_sum(F.coalesce(F.col("net"), _zero())).alias("net"),
+    )
+
+
 def category_lookup(categories: DataFrame, category_ids: DataFrame) -> DataFrame:
     """Stored category rows behind a set of ids (one column); unknown ids give no row."""
     wanted = category_ids.select(F.col(category_ids.columns[0]).alias("id")).distinct()

@@ -158,6 +158,17 @@ FROM deposits d WHERE d.budget_id IN (SELECT id FROM budgets)
 DEPOSIT_HISTORY_SQL = _deposits_sql("Withrawl")
 DEPOSIT_HISTORY_CORRECTED_SQL = _deposits_sql("Withdrawal")
 
+DEPOSIT_SUMMARY_SQL = """
+SELECT b.id AS budget_id,
+       COUNT(CASE WHEN d.amount > 0 THEN 1 END) AS deposits,
+       CAST(COALESCE(SUM(CASE WHEN d.amount > 0 THEN d.amount END), 0) AS DECIMAL(22,2)) AS deposited,
+       COUNT(CASE WHEN d.id IS NOT NULL AND (d.amount IS NULL OR d.amount <= 0) THEN 1 END) AS withdrawals,
+       CAST(COALESCE(SUM(CASE WHEN NOT (d.amount > 0) THEN d.amount END), 0) AS DECIMAL(22,2)) AS withdrawn,
+       CAST(COALESCE(SUM(d.amount), 0) AS DECIMAL(22,2)) AS net
+FROM budgets b LEFT JOIN deposits d ON d.budget_id = b.id
+GROUP BY b.id
+"""
+
 # Lenient integer reading of typed id text, in DuckDB's dialect.
 LENIENT_ID_SQL = (
     "CASE WHEN regexp_extract(COALESCE({x}, ''), '^[ \\t\\n\\x0B\\f\\r]*([+-]?[0-9]+(?:_[0-9]+)*)', 1) = '' THEN 0 "
@@ -252,6 +263,11 @@ def edited_category_ids(posts: DataFrame) -> DataFrame:
     return named.select(lenient_id("category_id").alias("id")).where(F.col("id").isNotNull()).distinct()
 
 
+def deposit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per budget: count and sum of deposits and of withdrawals, and the net."""
+    return reports.deposit_summary(read_ledger(spark, folder))
+
+
 def category_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Stored category rows behind every category id named in edit or destroy posts."""
     ledger = read_ledger(spark, folder)
