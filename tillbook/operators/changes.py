@@ -112,7 +112,8 @@ def _new_id(high_water: int, first_seq: int) -> Column:
     return F.lit(high_water) + F.col("seq") - F.lit(first_seq) + F.lit(1)
 
 
-def _first_seq(posts: DataFrame) -> int:
+def lowest_seq(posts: DataFrame) -> int:
+    """Lowest seq of a batch of posts (0 for an empty batch); new ids count from it."""
     value = posts.agg(F.min("seq")).first()[0]
     return int(value or 0)
 
@@ -175,7 +176,7 @@ def judge_signups(ledger: Ledger, signups: DataFrame, firsts: DataFrame) -> Data
         ]
     )
     s = materialize(s.withColumn("rule", rule).withColumn("column", column))
-    first_seq = _first_seq(s)
+    first_seq = lowest_seq(s)
     users_hw = high_water_mark(ledger, "users")
     budgets_hw = high_water_mark(ledger, "budgets")
     accepted = F.col("rule").isNull()
@@ -233,7 +234,7 @@ def add_budgets(ledger: Ledger, budget_posts: DataFrame) -> Change:
         ("unique", "user_id", F.col("_user_has_budget") | F.col("_user_earlier")),
         ("unique", "title", F.col("_title_taken") | F.col("_title_earlier")),
     ])
-    first_seq = _first_seq(b)
+    first_seq = lowest_seq(b)
     hw = high_water_mark(ledger, "budgets")
     judged = b.withColumn("rule", rule).withColumn("column", column)
     accepted = F.col("rule").isNull()
@@ -270,7 +271,7 @@ def judge_category_adds(ledger: Ledger, adds: DataFrame, first_seq: int | None =
         ("unique", "category_name", F.col("_name_taken") | F.col("_name_earlier")),
     ])
     if first_seq is None:
-        first_seq = _first_seq(a)
+        first_seq = lowest_seq(a)
     hw = high_water_mark(ledger, "categories")
     judged = a.withColumn("rule", rule).withColumn("column", column)
     accepted = F.col("rule").isNull()
@@ -407,7 +408,7 @@ def judge_expense_posts(categories: DataFrame, expense_posts: DataFrame) -> Data
 def add_transactions(ledger: Ledger, expense_posts: DataFrame) -> Change:
     """Record each posted expense with the post time; balances are untouched."""
     judged = judge_expense_posts(ledger.categories, expense_posts)
-    first_seq = _first_seq(judged)
+    first_seq = lowest_seq(judged)
     hw = high_water_mark(ledger, "expenses")
     outcome = judged.withColumn("expense_id", F.when(F.col("accepted"), _new_id(hw, first_seq)))
     expenses = ledger.expenses.unionByName(
@@ -458,7 +459,7 @@ def post_deposits(ledger: Ledger, deposit_posts: DataFrame) -> Change:
     judged = judge_deposit_adds(ledger.budgets, deposit_posts.where(F.col("action") == "add"))
     base = ledger.budgets.select(F.col("id").alias("budget_id"), F.col("balance").alias("_base"))
     judged = limit_balances(judged, base)
-    first_seq = _first_seq(judged)
+    first_seq = lowest_seq(judged)
     hw = high_water_mark(ledger, "deposits")
     outcome = judged.select(
         "seq", F.col("rule").isNull().alias("accepted"), "rule", "column", "budget_id", "amount",

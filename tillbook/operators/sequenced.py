@@ -78,7 +78,7 @@ def apply_deposit_posts(ledger: Ledger, deposit_posts: DataFrame) -> changes.Cha
         "seq", F.lit("deposit_posts").alias("table"), "rule", "column"
     )
 
-    first_seq = changes._first_seq(posts)
+    first_seq = changes.lowest_seq(posts)
     hw = high_water_mark(ledger, "deposits")
     appended = (
         judged.where(F.col("rule").isNull())
@@ -111,7 +111,7 @@ def apply_category_posts(ledger: Ledger, category_posts: DataFrame) -> changes.C
     Outcome columns: ``seq, action, outcome, rule, category_id``.
     """
     posts = materialize(distinct_posts(category_posts))
-    first_seq = changes._first_seq(posts)
+    first_seq = changes.lowest_seq(posts)
     adds = materialize(changes.judge_category_adds(ledger, posts.where(F.col("action") == "add"), first_seq))
     added = adds.where("accepted").select(
         F.col("category_id").alias("id"), "budget_id", F.col("category_name").alias("name"), "amount",
@@ -179,23 +179,25 @@ def apply_removals(ledger: Ledger, removals: DataFrame) -> tuple[Ledger, DataFra
     depend on seq order.
     """
     posts = distinct_posts(removals)
-    users_hit = ledger.users.select("id").join(
+    # Each hit set holds ids only and is as large as what gets removed; it is
+    # written once so the next table's plan does not repeat its parent's.
+    users_hit = materialize(ledger.users.select("id").join(
         posts.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("id")), "id", "left_semi"
-    )
+    ).distinct())
     named = posts.where(F.col("budget_id").isNotNull()).select(F.col("budget_id").alias("id"))
-    budgets_hit = ledger.budgets.join(named, "id", "left_semi").unionByName(
+    budgets_hit = materialize(ledger.budgets.join(named, "id", "left_semi").unionByName(
         ledger.budgets.join(users_hit.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    ).select("id").distinct()
-    cats_hit = ledger.categories.join(
+    ).select("id").distinct())
+    cats_hit = materialize(ledger.categories.join(
         budgets_hit.select(F.col("id").alias("budget_id")), "budget_id", "left_semi"
-    ).select("id").distinct()
-    exps_hit = ledger.expenses.join(
+    ).select("id").distinct())
+    exps_hit = materialize(ledger.expenses.join(
         cats_hit.select(F.col("id").alias("category_id")), "category_id", "left_semi"
-    ).select("id").distinct()
-    deps_hit = ledger.deposits.join(
+    ).select("id").distinct())
+    deps_hit = materialize(ledger.deposits.join(
         budgets_hit.select(F.col("id").alias("budget_id")), "budget_id", "left_semi"
-    ).select("id").distinct()
-    hits = {"users": users_hit.distinct(), "budgets": budgets_hit, "categories": cats_hit,
+    ).select("id").distinct())
+    hits = {"users": users_hit, "budgets": budgets_hit, "categories": cats_hit,
             "expenses": exps_hit, "deposits": deps_hit}
     counts = table_counts(ledger.users.sparkSession, {"rows_removed": hits})
     new = ledger.with_tables(**{t: ledger.table(t).join(hits[t], "id", "left_anti") for t in LEDGER_TABLES})
