@@ -31,3 +31,25 @@ def test_single_row_groups_and_empty_input(spark):
     assert sorted(tuple(r) for r in got.select("id", "position").collect()) == [(1, 1), (2, 1), (3, 1)]
     empty = spark.createDataFrame([], "id bigint, g bigint")
     assert number_within(empty, "g", [F.col("id").asc()]).count() == 0
+
+
+def test_exact_repeats_are_dropped_across_arrow_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rng = random.Random(11)
+        base = [(i, 1 if i % 3 else rng.randint(2, 9), rng.choice([None, rng.randint(0, 50)]),
+                 rng.choice([None, "x", "y"])) for i in range(400)]
+        # Every fifth row is delivered two or three times, identical.
+        rows = base + [r for r in base if r[0] % 5 == 0] + [r for r in base if r[0] % 25 == 0]
+        rng.shuffle(rows)
+        df = spark.createDataFrame(rows, "id bigint, g bigint, ts bigint, note string")
+        order = [F.col("ts").desc_nulls_first(), F.col("id").desc()]
+        got = number_within(df, "g", order, num_partitions=8, drop_repeats=True)
+        expected = df.dropDuplicates().withColumn(
+            "rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+        assert got.count() == len(base)
+        joined = got.join(expected.select("id", "rn"), "id")
+        assert joined.count() == len(base)
+        assert joined.where("rn != position").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import balance_status, date_text, deposit_type, time_text
 from tillbook.operators.positions import number_within
-from tillbook.operators.spend import budget_allocations, category_spend, distinct_rows
+from tillbook.operators.spend import budget_allocations, category_spend
 from tillbook.schema import MONEY, MONEY_SUM, Ledger
 
 Ids = Iterable[int] | DataFrame | None
@@ -208,7 +208,7 @@ def budget_transactions(ledger: Ledger, corrected: bool = False, budget_ids: Ids
     cats = categories.select(
         F.col("id").alias("category_id"), "budget_id", F.col("name").alias("category_name")
     )
-    rows = distinct_rows(expenses).join(cats, "category_id", "inner").select(
+    rows = expenses.join(cats, "category_id", "inner").select(
         "budget_id",
         "id",
         "amount",
@@ -218,7 +218,9 @@ def budget_transactions(ledger: Ledger, corrected: bool = False, budget_ids: Ids
         "category_name",
         F.col("date").alias("_ts"),
     )
-    numbered = number_within(rows, "budget_id", _listing_order(corrected))
+    # Exact repeats of an expense are dropped while numbering (they sort next
+    # to each other), instead of by a separate shuffle of the whole table.
+    numbered = number_within(rows, "budget_id", _listing_order(corrected), drop_repeats=True)
     return numbered.select(
         "budget_id", "id", "position", "amount", "description", "date", "time", "category_name"
     )
@@ -228,7 +230,7 @@ def category_transactions(ledger: Ledger, corrected: bool = False, category_ids:
     """Each category's own expenses, numbered newest first (see budget_transactions)."""
     categories = _restrict(ledger.categories, "id", category_ids)
     expenses = _restrict(ledger.expenses, "category_id", category_ids)
-    rows = distinct_rows(expenses).join(
+    rows = expenses.join(
         categories.select(F.col("id").alias("category_id")), "category_id", "left_semi"
     ).select(
         "id",
@@ -239,7 +241,7 @@ def category_transactions(ledger: Ledger, corrected: bool = False, category_ids:
         time_text("date").alias("time"),
         F.col("date").alias("_ts"),
     )
-    numbered = number_within(rows, "category_id", _listing_order(corrected))
+    numbered = number_within(rows, "category_id", _listing_order(corrected), drop_repeats=True)
     return numbered.select("id", "category_id", "position", "description", "amount", "date", "time")
 
 
