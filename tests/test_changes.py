@@ -153,3 +153,34 @@ def test_runner_handles_seq_ordered_plans(spark):
     assert [tuple(r) for r in out.collect()] == [(1, D("7.00"), 1)]
     final = read_ledger(spark, os.path.join(base, "out"))
     assert quality.balance_reconciliation(final).count() == 0
+
+
+def test_interleaved_category_posts_follow_seq_order(spark):
+    ledger = edge_ledger(spark)
+    rows = [
+        (1, P, "add", None, 2, "Snacks", "12"),        # new category 5 (ids continue above 4)
+        (2, P, "edit", "5", None, "Treats", "15"),      # edits the category added at seq 1
+        (3, P, "destroy", "1", None, None, None),       # Food goes, with expenses 1-3
+        (4, P, "edit", "1", None, "Groceries", "9"),    # Food is gone by now
+        (5, P, "destroy", "1", None, None, None),       # already gone
+        (6, P, "add", None, 1, "Food", "5"),            # the name was held before the batch
+        (7, P, "edit", "3", None, "Treats", "1"),       # taken by the edit at seq 2
+        (8, P, "edit", "x3", None, "Inn", "1"),         # not an id
+    ]
+    result = sequenced.apply_category_posts(ledger, posts(spark, "category_posts", rows))
+    got = {r.seq: (r.action, r.outcome, r.rule, r.category_id) for r in result.outcome.collect()}
+    assert got == {
+        1: ("add", "added", None, 5),
+        2: ("edit", "applied", None, 5),
+        3: ("destroy", "deleted", None, 1),
+        4: ("edit", "no_match", None, 1),
+        5: ("destroy", "no_match", None, 1),
+        6: ("add", "rejected", "unique", None),
+        7: ("edit", "rejected", "unique", 3),
+        8: ("edit", "rejected", "format", None),
+    }
+    categories = {r.id: (r.budget_id, r.name, r.amount) for r in result.ledger.categories.collect()}
+    assert categories == {2: (1, "Unused", D("50.00")), 3: (2, "Hotel", D("80.00")),
+                          4: (4, "Fuel", D("40.00")), 5: (2, "Treats", D("15.00"))}
+    assert sorted(r.id for r in result.ledger.expenses.collect()) == [4, 5]
+    assert {r.seq for r in result.rejects.collect()} == {6, 7, 8}
