@@ -34,3 +34,23 @@ def test_report_plans_stay_in_the_jvm_and_prune_columns(spark, sf0001):
     assert "PushedFilters: [IsNotNull(budget_id), In(budget_id" in text or "In(budget_id" in text
     scan = ledger.expenses.select("category_id", "amount")._jdf.queryExecution().executedPlan().toString()
     assert "description" not in scan
+
+
+def test_plan_shapes_stay_lean(spark, sf0001):
+    """Guard against plan regressions: bounded shuffles, no single-partition stages."""
+    ledger = read_ledger(spark, sf0001)
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Spend is aggregated twice (dedupe, then per category) before one join
+        # to categories; categories meet budgets in a semi join.
+        overview = reports.category_overview(ledger)._jdf.queryExecution().executedPlan().toString()
+        assert overview.count("Exchange") <= 5
+        for df in (reports.budget_transactions(ledger), reports.category_transactions(ledger, corrected=True)):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "SinglePartition" not in plan
+            assert "BatchEvalPython" not in plan
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
