@@ -85,3 +85,31 @@ def test_restart_does_not_reapply(spark, base):
     first = jobs.expense_posts_result(spark, work).count()
     jobs._finish(jobs.start_expense_posts(spark, ledger, stream(spark, src, "expense_posts"), work))
     assert jobs.expense_posts_result(spark, work).count() == first
+
+
+def test_hot_budget_with_late_clear_streams_like_batch(spark, base):
+    import datetime as dt
+
+    from tillbook.schema import REQUEST_SCHEMAS
+
+    ledger = read_ledger(spark, base)
+    budget = ledger.budgets.agg(F.min("id")).first()[0]
+    when = dt.datetime(2026, 1, 6, 12, 0)
+    # Made-up posts for the test: one budget receives most adds, and its
+    # clear (seq 150) arrives in the last file, after adds on both sides of it.
+    adds = [(s, when, "add", budget if s % 4 else budget + 1, f"{s % 17}.25") for s in range(1, 301) if s != 150]
+    clear = [(150, when, "clear", budget, None)]
+    out = tempfile.mkdtemp(prefix="tillbook-stream-")
+    frame = spark.createDataFrame(adds, REQUEST_SCHEMAS["deposit_posts"])
+    for i, lo in enumerate(range(300, 0, -100)):
+        frame.where((F.col("seq") <= lo) & (F.col("seq") > lo - 100)).coalesce(1).write.parquet(
+            os.path.join(out, "deposit_posts.parquet", f"part-{i:03d}"))
+    spark.createDataFrame(clear, REQUEST_SCHEMAS["deposit_posts"]).coalesce(1).write.parquet(
+        os.path.join(out, "deposit_posts.parquet", "part-009"))
+    work = tempfile.mkdtemp(prefix="tillbook-work-")
+    for q in jobs.start_deposit_balances(spark, ledger, stream(spark, out, "deposit_posts"), work):
+        jobs._finish(q)
+    got = jobs.deposit_balances_result(spark, ledger, work)
+    all_posts = spark.createDataFrame(adds + clear, REQUEST_SCHEMAS["deposit_posts"])
+    expected = sequenced.apply_deposit_posts(ledger, all_posts).outcome
+    assert rows_of(got) == rows_of(expected)

@@ -13,7 +13,9 @@ stop applies each ``seq`` exactly once:
 * deposit balances depend on order (a clear wipes earlier adds), so each
   budget keeps its last clear seq and the adds after it as state in
   ``applyInPandasWithState``; a late add below the last clear is wiped on
-  arrival, exactly as in seq order;
+  arrival, exactly as in seq order.  The state is salted: adds spread over
+  sub-states by a hash of their seq and clears go to every sub-state, so a
+  hot budget is not one task;
 * signups keep the first claimant of every username, password and title as
   keyed streaming state (``min(seq)`` per value); decisions join the appended
   signups with that state, so a late lower seq overturns later claims;
@@ -188,6 +190,7 @@ _DEPOSIT_STATE = T.StructType([
 ])
 _DEPOSIT_OUT = T.StructType([
     T.StructField("budget_id", T.LongType()),
+    T.StructField("salt", T.IntegerType()),
     T.StructField("cleared", T.BooleanType()),
     T.StructField("had_add", T.BooleanType()),
     T.StructField("added_cents", T.LongType()),
@@ -195,8 +198,14 @@ _DEPOSIT_OUT = T.StructType([
 ])
 
 
+# Sub-states per budget.  Adds are spread over them by a hash of their seq and
+# every clear is sent to all of them, so a budget receiving a third of all
+# posts is handled by this many tasks instead of one.
+DEPOSIT_SALTS = 16
+
+
 def _deposit_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per budget: last clear seq and the adds after it, keyed by seq (so repeats apply once)."""
+    """Per (budget, salt): last clear seq and the adds after it, keyed by seq (repeats apply once)."""
     cleared, last_clear, had_add, adds = False, -1, False, {}
     if state.exists:
         cleared, last_clear, had_add, seqs, cents = state.get
@@ -212,7 +221,7 @@ def _deposit_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     adds = {s: c for s, c in adds.items() if not cleared or s > last_clear}
     state.update((cleared, int(last_clear), had_add, list(adds), list(adds.values())))
     yield pd.DataFrame({
-        "budget_id": [int(key[0])], "cleared": [cleared], "had_add": [had_add],
+        "budget_id": [int(key[0])], "salt": [int(key[1])], "cleared": [cleared], "had_add": [had_add],
         "added_cents": [int(sum(adds.values()))], "n_added": [len(adds)],
     })
 
@@ -222,13 +231,19 @@ def start_deposit_balances(spark: SparkSession, ledger: Ledger, posts: DataFrame
     """Per-budget deposit state from a stream of deposit posts, plus a reject stream."""
     judged = changes.judge_deposit_adds(ledger.budgets, posts.where(F.col("action") == "add"))
     adds = judged.where(F.col("rule").isNull()).select(
-        "budget_id", "seq", F.lit("add").alias("kind"), (F.col("amount") * 100).cast("bigint").alias("cents")
+        "budget_id",
+        F.pmod(F.xxhash64("seq"), F.lit(DEPOSIT_SALTS)).cast("int").alias("salt"),
+        "seq", F.lit("add").alias("kind"), (F.col("amount") * 100).cast("bigint").alias("cents"),
     )
     clears = posts.where(F.col("action") == "clear").join(
         ledger.budgets.select(F.col("id").alias("budget_id")), "budget_id", "left_semi"
-    ).select("budget_id", "seq", F.lit("clear").alias("kind"), F.lit(None).cast("bigint").alias("cents"))
+    ).select(
+        "budget_id",
+        F.explode(F.sequence(F.lit(0), F.lit(DEPOSIT_SALTS - 1))).alias("salt"),
+        "seq", F.lit("clear").alias("kind"), F.lit(None).cast("bigint").alias("cents"),
+    )
     events = adds.unionByName(clears)
-    state = events.groupBy("budget_id").applyInPandasWithState(
+    state = events.groupBy("budget_id", "salt").applyInPandasWithState(
         _deposit_state, _DEPOSIT_OUT, _DEPOSIT_STATE, "update", "NoTimeout"
     )
 
@@ -252,11 +267,15 @@ def deposit_balances_result(spark: SparkSession, ledger: Ledger, work: str) -> D
     """
     updates = _read_batches(
         spark, work, "deposit_state",
-        "budget_id bigint, cleared boolean, had_add boolean, added_cents bigint, n_added bigint",
+        "budget_id bigint, salt int, cleared boolean, had_add boolean, added_cents bigint, n_added bigint",
     )
-    latest = updates.groupBy("budget_id").agg(
+    per_salt = updates.groupBy("budget_id", "salt").agg(
         F.max_by(F.struct("cleared", "had_add", "added_cents", "n_added"), F.col("batch_id")).alias("s")
     ).select("budget_id", "s.*")
+    latest = per_salt.groupBy("budget_id").agg(
+        F.max("cleared").alias("cleared"), F.max("had_add").alias("had_add"),
+        F.sum("added_cents").alias("added_cents"), F.sum("n_added").alias("n_added"),
+    )
     stored = ledger.budgets.select(F.col("id").alias("budget_id"), F.col("balance").alias("_stored"))
     counts = ledger.deposits.groupBy("budget_id").agg(F.count(F.lit(1)).alias("_stored_n"))
     j = latest.join(stored, "budget_id", "inner").join(counts, "budget_id", "left")
