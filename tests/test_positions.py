@@ -44,7 +44,7 @@ def test_exact_repeats_are_dropped_across_arrow_batches(spark):
         rng.shuffle(rows)
         df = spark.createDataFrame(rows, "id bigint, g bigint, ts bigint, note string")
         order = [F.col("ts").desc_nulls_first(), F.col("id").desc()]
-        got = number_within(df, "g", order, num_partitions=8, drop_repeats=True)
+        got = number_within(df, "g", order, num_partitions=8, repeat_key="id")
         expected = df.dropDuplicates().withColumn(
             "rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
         assert got.count() == len(base)

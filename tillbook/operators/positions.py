@@ -39,11 +39,10 @@ from tillbook.session import checkpoint_root
 _PID = "_position_pid"
 _LOCAL = "_position_local"
 _CARRY = "_position_carry"
-_HASH = "_position_row_hash"
 
 
 def _repeats(hashes: np.ndarray, previous: int | None) -> np.ndarray:
-    """Rows whose whole-row hash equals the row just before them."""
+    """Rows whose repeat key equals the row just before them."""
     before = np.empty_like(hashes)
     before[1:] = hashes[:-1]
     same = hashes == before
@@ -54,7 +53,7 @@ def _repeats(hashes: np.ndarray, previous: int | None) -> np.ndarray:
     return same
 
 
-def _local_numbers(group: str, drop_repeats: bool):
+def _local_numbers(group: str, repeat_key: str | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
@@ -63,8 +62,8 @@ def _local_numbers(group: str, drop_repeats: bool):
         last_n = 0
         previous = None
         for pdf in batches:
-            if drop_repeats and len(pdf):
-                hashes = pdf[_HASH].to_numpy(dtype=np.int64)
+            if repeat_key is not None and len(pdf):
+                hashes = pdf[repeat_key].to_numpy(dtype=np.int64)
                 repeated = _repeats(hashes, previous)
                 previous = int(hashes[-1])
                 pdf = pdf[~repeated]
@@ -92,27 +91,21 @@ def number_within(
     order: Sequence[Column],
     name: str = "position",
     num_partitions: int | None = None,
-    drop_repeats: bool = False,
+    repeat_key: str | None = None,
 ) -> DataFrame:
     """Add ``name``: 1-based row number within ``group`` following ``order``.
 
     ``order`` must make the order total within a group apart from exact
     repeats (end it with a unique key), and ``group`` must not be NULL.  With
-    ``drop_repeats``, rows repeated exactly count once: repeats share every
-    sort key, so they arrive next to each other in one partition and are
-    dropped in the numbering pass (compared by a whole-row 64-bit hash),
-    saving a separate deduplicating shuffle.
+    ``repeat_key`` (a bigint column that identifies a row, such as an id whose
+    equal values are known to be copies), repeated rows count once: they share
+    every sort key, so they arrive next to each other in one partition and
+    are dropped in the numbering pass, saving a separate deduplicating
+    shuffle.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(group).asc(), *order]
-    if drop_repeats:
-        # A 64-bit hash of the whole row, computed in the JVM, lets the Python
-        # pass compare neighbours as integers.  Neighbours already share every
-        # sort key (the order ends with a unique key), so a false match needs
-        # a hash collision between rows with the same key.
-        df = df.withColumn(_HASH, F.xxhash64(*[F.col(c) for c in df.columns]))
-        keys.append(F.col(_HASH).asc())
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
     out_schema = T.StructType(
@@ -124,7 +117,7 @@ def number_within(
     # planned range exchanges may sample different bounds, and exchange reuse
     # is not guaranteed once adaptive execution re-plans a join below it.
     checkpoint_root(spark)
-    local = ranged.mapInPandas(_local_numbers(group, drop_repeats), out_schema).checkpoint(eager=True)
+    local = ranged.mapInPandas(_local_numbers(group, repeat_key), out_schema).checkpoint(eager=True)
 
     per_part = local.groupBy(_PID, group).agg(F.max(_LOCAL).alias("_n"))
     # Rows of the same group in earlier partitions, per (partition, group).
@@ -142,4 +135,4 @@ def number_within(
     numbered = local.join(F.broadcast(carry), [_PID, group], "left")
     return numbered.withColumn(
         name, (F.col(_LOCAL) + F.coalesce(F.col(_CARRY), F.lit(0))).cast("bigint")
-    ).drop(_PID, _LOCAL, _CARRY, _HASH)
+    ).drop(_PID, _LOCAL, _CARRY)

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import stored_length
 from tillbook.schema import LEDGER_TABLES, PARENTS, REQUIRED, TEXT_LIMITS, UNIQUE, Ledger
-from tillbook.session import materialize
 
 
 def _violation(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
@@ -132,23 +131,25 @@ def users_without_budget(ledger: Ledger) -> DataFrame:
 def cascade(ledger: Ledger) -> Ledger:
     """Remove rows whose parent is missing or removed, as cascading deletes would.
 
-    Exact repeats count once.  Users are never removed.  Only the removed ids
-    travel down the ownership tree (a child goes when its parent id is missing
-    or removed); each removed-id set is small and written once, so a child
-    table's plan does not repeat its ancestors' joins.
+    Exact repeats count once.  Users are never removed.  Each table keeps the
+    rows whose parent id is among the parent's kept ids (a semi join on ids).
     """
-    distinct = {t: ledger.table(t).dropDuplicates() for t in LEDGER_TABLES}
-    removed: dict[str, DataFrame] = {}
-    kept = {"users": distinct["users"]}
-    for table in ("budgets", "categories", "expenses", "deposits"):
-        column, parent = PARENTS[table]
-        rows = distinct[table]
-        gone = rows.join(distinct[parent].select(F.col("id").alias(column)), column, "left_anti")
-        if parent in removed:
-            gone = gone.unionByName(rows.join(removed[parent].select(F.col("id").alias(column)), column, "left_semi"))
-        removed[table] = materialize(gone.select("id").distinct())
-        kept[table] = rows.join(removed[table], "id", "left_anti")
-    return ledger.with_tables(**kept)
+    users = ledger.users.dropDuplicates()
+    budgets = ledger.budgets.dropDuplicates().join(
+        users.select(F.col("id").alias("user_id")), "user_id", "left_semi"
+    )
+    categories = ledger.categories.dropDuplicates().join(
+        budgets.select(F.col("id").alias("budget_id")), "budget_id", "left_semi"
+    )
+    expenses = ledger.expenses.dropDuplicates().join(
+        categories.select(F.col("id").alias("category_id")), "category_id", "left_semi"
+    )
+    deposits = ledger.deposits.dropDuplicates().join(
+        budgets.select(F.col("id").alias("budget_id")), "budget_id", "left_semi"
+    )
+    return ledger.with_tables(
+        users=users, budgets=budgets, categories=categories, expenses=expenses, deposits=deposits
+    )
 
 
 def table_counts(spark, frames: dict[str, dict[str, DataFrame]]) -> DataFrame:

@@ -218,9 +218,9 @@ def budget_transactions(ledger: Ledger, corrected: bool = False, budget_ids: Ids
         "category_name",
         F.col("date").alias("_ts"),
     )
-    # Exact repeats of an expense are dropped while numbering (they sort next
-    # to each other), instead of by a separate shuffle of the whole table.
-    numbered = number_within(rows, "budget_id", _listing_order(corrected), drop_repeats=True)
+    # Expense rows that share an id are copies; they sort next to each other
+    # and are dropped while numbering instead of by a separate shuffle.
+    numbered = number_within(rows, "budget_id", _listing_order(corrected), repeat_key="id")
     return numbered.select(
         "budget_id", "id", "position", "amount", "description", "date", "time", "category_name"
     )
@@ -241,7 +241,7 @@ def category_transactions(ledger: Ledger, corrected: bool = False, category_ids:
         time_text("date").alias("time"),
         F.col("date").alias("_ts"),
     )
-    numbered = number_within(rows, "category_id", _listing_order(corrected), drop_repeats=True)
+    numbered = number_within(rows, "category_id", _listing_order(corrected), repeat_key="id")
     return numbered.select("id", "category_id", "position", "description", "amount", "date", "time")
 
 
