@@ -155,7 +155,8 @@ class Ledger:
 
     ``high_water`` holds, per table, the largest id ever handed out when it is
     known (ids are never reused, so a deleted top id must not come back).
-    Missing entries fall back to ``max(id)`` of the table.
+    ``folder`` is where the tables were read from; marks stored there are
+    read only when an id is needed.  Missing marks fall back to ``max(id)``.
     """
 
     users: DataFrame
@@ -164,6 +165,7 @@ class Ledger:
     expenses: DataFrame
     deposits: DataFrame
     high_water: dict[str, int] = field(default_factory=dict)
+    folder: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

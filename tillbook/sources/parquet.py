@@ -45,7 +45,7 @@ def read_requests(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_ledger(spark: SparkSession, folder: str) -> Ledger:
     """Scan the five ledger tables and any stored id high-water marks."""
     tables = {name: read_table(spark, folder, name) for name in LEDGER_TABLES}
-    return Ledger(**tables, high_water=_read_high_water(spark, folder))
+    return Ledger(**tables, folder=folder)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -113,8 +113,13 @@ def ledger_from_rows(spark: SparkSession, **rows: list[tuple]) -> Ledger:
 
 
 def high_water_mark(ledger: Ledger, name: str) -> int:
-    """Largest id handed out so far in a table; new ids start above it."""
+    """Largest id handed out so far in a table; new ids start above it.
+
+    Taken from the ledger's marks, else from marks stored with the folder it
+    was read from, else from ``max(id)`` of the table.
+    """
     if name in ledger.high_water:
         return int(ledger.high_water[name])
-    value = ledger.table(name).agg(F.max("id")).first()[0]
-    return int(value or 0)
+    stored = _read_high_water(ledger.users.sparkSession, ledger.folder) if ledger.folder else {}
+    top = ledger.table(name).agg(F.max("id")).first()[0]
+    return max(int(stored.get(name, 0)), int(top or 0))
