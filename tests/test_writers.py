@@ -58,3 +58,38 @@ def test_week_replay_writes_a_consistent_ledger(spark, sf0001):
         name: final.table(name).count() for name in ("users", "budgets", "categories", "expenses", "deposits")
     }
     assert rows_of(batch_jobs.replay_week(spark, sf0001, sf0001, out)) == rows_of(counts)
+
+
+def test_week_replay_rejects_posts_made_before_their_parent(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from ledgers import edge_ledger
+    from tillbook.schema import REQUEST_SCHEMAS
+    from tillbook.sources import write_ledger
+
+    base = tempfile.mkdtemp(prefix="tillbook-replay-")
+    ledger_dir, req_dir = os.path.join(base, "ledger"), os.path.join(base, "requests")
+    write_ledger(edge_ledger(spark), ledger_dir)
+    when = dt.datetime(2026, 1, 7, 9, 0)
+    # Made-up posts for the test.  Budget 5 is created by the signup at seq 10;
+    # category 5 by the add at seq 20.
+    requests = {
+        "signups": [(10, when, "newbie", "pw-new", "Fresh")],
+        "budget_posts": [],
+        "category_posts": [(5, when, "add", None, 5, "Early", "1"), (20, when, "add", None, 5, "Books", "30")],
+        "expense_posts": [(15, when, "5", "too soon", "2"), (25, when, "5", "novel", "12.50")],
+        "deposit_posts": [(8, when, "add", 5, "10"), (30, when, "add", 5, "40")],
+        "sign_ins": [], "removals": [],
+    }
+    for name, rows in requests.items():
+        spark.createDataFrame(rows, REQUEST_SCHEMAS[name]).write.parquet(os.path.join(req_dir, f"{name}.parquet"))
+    out = os.path.join(base, "out")
+    batch_jobs.replay_week(spark, ledger_dir, req_dir, out)
+    final = read_ledger(spark, out)
+    assert {r.name for r in final.categories.where("budget_id = 5").collect()} == {"Books"}
+    assert [r.description for r in final.expenses.where("category_id = 5").collect()] == ["novel"]
+    assert {r.id: r.balance for r in final.budgets.collect()}[5] == D("40.00")
+    rejected = {r.seq for name in ("category_posts", "expense_posts", "deposit_posts")
+                for r in spark.read.parquet(f"{out}/rejects_{name}.parquet").collect()}
+    assert rejected == {5, 15, 8}
