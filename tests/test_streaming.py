@@ -113,3 +113,14 @@ def test_hot_budget_with_late_clear_streams_like_batch(spark, base):
     all_posts = spark.createDataFrame(adds + clear, REQUEST_SCHEMAS["deposit_posts"])
     expected = sequenced.apply_deposit_posts(ledger, all_posts).outcome
     assert rows_of(got) == rows_of(expected)
+
+
+def test_category_post_stream_equals_batch(spark, base):
+    ledger = read_ledger(spark, base)
+    src = split_table(spark, base, "category_posts", parts=3)
+    work = tempfile.mkdtemp(prefix="tillbook-work-")
+    jobs._finish(jobs.start_category_posts(spark, ledger, stream(spark, src, "category_posts"), work))
+    got = jobs.category_posts_result(spark, ledger, work)
+    batch = sequenced.apply_category_posts(ledger, read_requests(spark, base, "category_posts"))
+    assert rows_of(got.outcome) == rows_of(batch.outcome)
+    assert rows_of(got.ledger.categories) == rows_of(batch.ledger.categories)

@@ -19,8 +19,9 @@ stop applies each ``seq`` exactly once:
 * signups keep the first claimant of every username, password and title as
   keyed streaming state (``min(seq)`` per value); decisions join the appended
   signups with that state, so a late lower seq overturns later claims;
-* category posts (adds, edits and destroys interleaved) append to a log and
-  their decisions are recomputed from it with the batch operator.
+* category posts (adds, edits and destroys interleaved) are appended
+  exactly-once, and their outcomes are computed from the appended posts with
+  the batch operator when read, so each micro-batch costs only its rows.
 
 Side outputs (rejects, appended rows) are written per micro-batch under a
 ``batch_id=<n>`` folder in overwrite mode: a replayed micro-batch rewrites the
@@ -337,15 +338,6 @@ def budget_balances_result(spark: SparkSession, ledger: Ledger, work: str) -> Da
 
 # -- signups and category posts: decisions recomputed from the log -------------
 
-def _start_logged(spark: SparkSession, posts: DataFrame, work: str, name: str, decide, once: bool) -> StreamingQuery:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(work, "log", batch_id))
-        log = spark.read.parquet(f"{work}/log").where(F.col("batch_id") <= batch_id).drop("batch_id")
-        decide(log, batch_id)
-
-    return _start(distinct_posts(posts), work, name, handle, once=once)
-
-
 def start_signups(spark: SparkSession, ledger: Ledger, signups: DataFrame, work: str,
                   once: bool = True) -> list[StreamingQuery]:
     """Keep the first claimant of every username, password and title as streaming state.
@@ -380,12 +372,6 @@ def signups_result(spark: SparkSession, ledger: Ledger, work: str) -> changes.Ch
     return changes.register_signups(ledger, changes.judge_signups(ledger, rows, firsts))
 
 
-def _latest(spark: SparkSession, work: str, table: str, schema: str) -> DataFrame:
-    rows = _read_batches(spark, work, table, schema)
-    top = rows.agg(F.max("batch_id")).first()[0]
-    return rows.where(F.col("batch_id") == F.lit(top)).drop("batch_id")
-
-
 def stream_signups(spark: SparkSession, folder: str) -> DataFrame:
     """Accept or reject each signup of a stream, as registering them in seq order would."""
     work = scratch_folder(spark, "stream-signups")
@@ -397,19 +383,30 @@ def stream_signups(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_category_posts(spark: SparkSession, ledger: Ledger, posts: DataFrame, work: str,
                          once: bool = True) -> StreamingQuery:
-    """Apply category adds, edits and destroys as they stream in."""
+    """Append deduplicated category posts to ``category_posts`` (exactly-once file sink).
+
+    A late post can change the outcome of posts with higher seqs (a name
+    claimed earlier, a category destroyed earlier), so outcomes are computed
+    from the appended posts when they are read: each micro-batch costs only
+    its own rows.
+    """
+    return _start(distinct_posts(posts), work, "category_posts",
+                  sink_path=f"{work}/category_posts", once=once)
 
-    def decide(log: DataFrame, batch_id: int) -> None:
-        result = sequenced.apply_category_posts(ledger, log)
-        result.outcome.write.mode("overwrite").parquet(_batch_path(work, "decisions", batch_id))
 
-    return _start_logged(spark, posts, work, "category_posts", decide, once)
+def category_posts_result(spark: SparkSession, ledger: Ledger, work: str) -> changes.Change:
+    """Outcome of every category post streamed so far, applied in seq order."""
+    schema = REQUEST_SCHEMAS["category_posts"]
+    if table_exists(spark, f"{work}/category_posts"):
+        rows = spark.read.schema(schema).parquet(f"{work}/category_posts")
+    else:
+        rows = spark.createDataFrame([], schema)
+    return sequenced.apply_category_posts(ledger, rows)
 
 
 def stream_category_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome of every category post of a stream, applied in seq order."""
     work = scratch_folder(spark, "stream-category-posts")
-    _finish(start_category_posts(spark, read_ledger(spark, folder), read_post_stream(spark, folder, "category_posts"), work))
-    return _latest(
-        spark, work, "decisions", "seq bigint, action string, outcome string, rule string, category_id bigint"
-    )
+    ledger = read_ledger(spark, folder)
+    _finish(start_category_posts(spark, ledger, read_post_stream(spark, folder, "category_posts"), work))
+    return category_posts_result(spark, ledger, work).outcome
