@@ -68,12 +68,14 @@ def _flag_in(df: DataFrame, key: Column, values: DataFrame, value_col: str, flag
     :data:`BROADCAST_KEYS` they are broadcast and the table is filtered
     map-side (no shuffle of the table), otherwise both sides are shuffled.
     Only the hits (at most one per key) are joined back.  A streaming input
-    cannot be counted ahead, so it joins the table's distinct values instead.
+    cannot be counted ahead, so it joins the table's distinct values instead;
+    those are written once when the stream is set up (the ledger snapshot does
+    not change under the stream), not recomputed in every micro-batch.
     """
     k = f"_{flag}_key"
     probe = values.select(F.col(value_col).alias(k)).where(F.col(k).isNotNull())
     if df.isStreaming:
-        present = probe.distinct()
+        present = materialize(probe.distinct())
     else:
         wanted = df.select(key.alias(k)).where(F.col(k).isNotNull()).distinct()
         small = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else wanted
