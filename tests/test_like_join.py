@@ -56,3 +56,14 @@ def test_first_match_takes_lowest_id(spark):
         if hits:
             expected[p] = min(hits)
     assert got == expected
+
+
+def test_prebuilt_index_gives_the_same_matches(spark):
+    from tillbook.operators.like_join import build_name_index
+
+    users = spark.createDataFrame(list(enumerate(NAMES, start=1)), "uid bigint, name string")
+    pats = spark.createDataFrame([(p,) for p in PATTERNS], "pattern string")
+    index = build_name_index(users, "name", "uid")
+    direct = {tuple(r) for r in first_match(pats, "pattern", users, "name", "uid").collect()}
+    probed = {tuple(r) for r in first_match(pats, "pattern", users, "name", "uid", index).collect()}
+    assert probed == direct

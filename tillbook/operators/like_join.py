@@ -26,6 +26,8 @@ partitions.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +41,7 @@ from tillbook.functions.patterns import (
     starts_with_wildcard,
     wildcards,
 )
+from tillbook.session import materialize
 
 _CANON = "_like_canon"
 _KIND = "_like_kind"
@@ -147,20 +150,51 @@ def _kinds(described: DataFrame) -> set[str]:
     return {r[0] for r in described.select(_KIND).distinct().collect()}
 
 
-def _pairs(described: DataFrame, kinds: set[str], texts: DataFrame, text_col: str) -> DataFrame:
+def _pairs(described: DataFrame, kinds: set[str], texts: DataFrame, text_col: str,
+           index: "NameIndex | None" = None) -> DataFrame:
     """Matching (pattern, text) rows for already described patterns."""
     texts = texts.where(F.col(text_col).isNotNull())
     keyed = described
     if "len" in kinds:
-        max_len = texts.agg(F.max(F.char_length(text_col))).first()[0] or 0
+        max_len = index.max_len if index else (texts.agg(F.max(F.char_length(text_col))).first()[0] or 0)
         keyed = described.where(F.col(_KIND) != "len").unionByName(
             _length_keys(described.where(F.col(_KIND) == "len"), int(max_len))
         )
-    index = _name_index(texts, text_col, kinds)
-    pairs = keyed.join(index, [_KIND, _KEY], "inner").where(like(text_col, _CANON))
+    if index is not None:
+        entries = index.entries.where(F.col(_KIND).isin(sorted(kinds)))
+    else:
+        entries = _name_index(texts, text_col, kinds)
+    pairs = keyed.join(entries, [_KIND, _KEY], "inner").where(like(text_col, _CANON))
     return pairs.drop(_KIND, _KEY, _CANON, _MIN, _ANY)
 
 
+ALL_KINDS = frozenset({"eq", "p1", "p2", "p3", "s1", "s2", "s3", "g1", "g2", "g3", "len"})
+
+
+@dataclass(frozen=True)
+class NameIndex:
+    """Every candidate key of a fixed set of names, built once and probed many times.
+
+    ``entries`` holds the names exploded under all key kinds; ``per_length``
+    the lowest id per name length, for wildcard-only patterns.
+    """
+
+    entries: DataFrame
+    per_length: DataFrame
+    max_len: int
+
+
+def build_name_index(texts: DataFrame, text_col: str, id_col: str) -> NameIndex:
+    """Index ``texts`` (``id_col``, ``text_col``) under every key kind, written once."""
+    names = texts.select(id_col, text_col).where(F.col(text_col).isNotNull())
+    entries = materialize(_name_index(names, text_col, set(ALL_KINDS)))
+    per_length = materialize(
+        names.groupBy(F.char_length(text_col).cast("string").alias(_KEY)).agg(F.min(id_col).alias(id_col))
+    )
+    max_len = per_length.agg(F.max(F.col(_KEY).cast("int"))).first()[0] or 0
+    return NameIndex(entries=entries, per_length=per_length, max_len=int(max_len))
+
+
 def like_matches(patterns: DataFrame, pattern_col: str, texts: DataFrame, text_col: str) -> DataFrame:
     """All (pattern row, text row) pairs where the text matches the pattern by ``LIKE``.
 
@@ -176,12 +210,15 @@ def like_matches(patterns: DataFrame, pattern_col: str, texts: DataFrame, text_c
 
 
 def first_match(
-    patterns: DataFrame, pattern_col: str, texts: DataFrame, text_col: str, id_col: str
+    patterns: DataFrame, pattern_col: str, texts: DataFrame, text_col: str, id_col: str,
+    index: NameIndex | None = None,
 ) -> DataFrame:
     """``(pattern, lowest id)`` over texts matching each distinct pattern.
 
     Wildcard-only patterns (``%``, ``__``) depend on length alone, so they are
-    answered from the lowest id per length instead of from every pair.
+    answered from the lowest id per length instead of from every pair.  A
+    prebuilt ``index`` of ``texts`` (see :func:`build_name_index`) is probed
+    instead of indexing the names again.
     """
     distinct = patterns.select(pattern_col).where(F.col(pattern_col).isNotNull()).distinct()
     described = describe_patterns(distinct, pattern_col)
@@ -193,13 +230,16 @@ def first_match(
     keyed_kinds = kinds - {"len"}
     if keyed_kinds:
         matched = _pairs(described.where(F.col(_KIND) != "len"), keyed_kinds,
-                         texts.select(id_col, text_col), text_col)
+                         texts.select(id_col, text_col), text_col, index)
         result = result.unionByName(matched.groupBy(pattern_col).agg(F.min(id_col).alias(id_col)))
     if "len" in kinds:
-        per_len = texts.where(F.col(text_col).isNotNull()).groupBy(
-            F.char_length(text_col).cast("string").alias(_KEY)
-        ).agg(F.min(id_col).alias(id_col))
-        max_len = per_len.agg(F.max(F.col(_KEY).cast("int"))).first()[0] or 0
+        if index is not None:
+            per_len, max_len = index.per_length, index.max_len
+        else:
+            per_len = texts.where(F.col(text_col).isNotNull()).groupBy(
+                F.char_length(text_col).cast("string").alias(_KEY)
+            ).agg(F.min(id_col).alias(id_col))
+            max_len = per_len.agg(F.max(F.col(_KEY).cast("int"))).first()[0] or 0
         by_len = (
             _length_keys(described.where(F.col(_KIND) == "len"), int(max_len))
             .join(per_len, _KEY, "inner")

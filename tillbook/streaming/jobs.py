@@ -41,7 +41,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.operators import changes, lookups, reports, sequenced
 from tillbook.operators.posts import distinct_posts
 from tillbook.schema import MONEY, MONEY_LIMIT, MONEY_SUM, REQUEST_SCHEMAS, Ledger
-from tillbook.session import scratch_folder
+from tillbook.operators.like_join import build_name_index
+from tillbook.session import materialize, scratch_folder
 from tillbook.sources import high_water_mark, read_ledger, table_exists
 from tillbook.streaming.sources import read_post_stream
 
@@ -159,10 +160,17 @@ def stream_category_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_sign_in_budgets(spark: SparkSession, ledger: Ledger, sign_ins: DataFrame, work: str,
                           once: bool = True) -> StreamingQuery:
-    """Tag each sign-in with the budget its typed name resolves to."""
+    """Tag each sign-in with the budget its typed name resolves to.
+
+    The budget owners' names are indexed once when the stream starts; each
+    micro-batch only describes its own typed names and probes that index.
+    """
+    owned, owners = lookups.budget_owners(ledger)
+    owned = materialize(owned)
+    index = build_name_index(owners, "username", "user_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        resolved = lookups.budget_for_user(ledger, batch.select("username").distinct())
+        resolved = lookups.budget_for_user(ledger, batch.select("username").distinct(), owned=owned, index=index)
         tagged = batch.join(
             resolved.select(F.col("pattern").alias("username"), "budget_id"), "username", "inner"
         ).select("seq", "posted_at", "username", "budget_id")
