@@ -82,3 +82,14 @@ def test_edge_sign_in_patterns(spark):
     names = spark.createDataFrame([("a_b",), ("a\\_b",), ("AXB",), ("a\\",)], "username string")
     got = {r.pattern: r.budget_id for r in lookups.budget_for_user(ledger, names).collect()}
     assert got == {"a_b": 1, "a\\_b": 2}
+
+
+def test_edge_deposit_summary(spark):
+    ledger = edge_ledger(spark)
+    got = {r.budget_id: tuple(r)[1:] for r in reports.deposit_summary(ledger).collect()}
+    assert got == {
+        1: (1, D("600.00"), 1, D("-100.00"), D("500.00")),
+        2: (1, D("100.00"), 1, D("0.00"), D("100.00")),
+        3: (1, D("75.00"), 0, D("0.00"), D("75.00")),
+        4: (1, D("40.00"), 0, D("0.00"), D("40.00")),
+    }
