@@ -53,3 +53,11 @@ def test_exact_repeats_are_dropped_across_arrow_batches(spark):
         assert joined.where("rn != position").count() == 0
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_one_group_holding_every_row(spark):
+    df = spark.range(0, 5000).select(F.col("id"), F.lit(7).cast("bigint").alias("g"))
+    got = number_within(df, "g", [F.col("id").desc()], num_partitions=12)
+    rows = got.select("id", "position").collect()
+    assert len(rows) == 5000
+    assert all(r.position == 5000 - r.id for r in rows)
