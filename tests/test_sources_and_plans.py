@@ -54,3 +54,17 @@ def test_plan_shapes_stay_lean(spark, sf0001):
     finally:
         for key, value in saved.items():
             spark.conf.set(key, value)
+
+
+def test_jdbc_reads_back_all_five_tables(spark, sf0001):
+    import uuid
+
+    from tillbook.sources.jdbc import read_jdbc_ledger, write_jdbc
+
+    ledger = read_ledger(spark, sf0001)
+    url = f"jdbc:derby:memory:ledger_test_{uuid.uuid4().hex[:8]};create=true"
+    write_jdbc(ledger, url)
+    back = read_jdbc_ledger(spark, url, num_partitions=3)
+    for name in ("users", "budgets", "categories", "expenses", "deposits"):
+        assert back.table(name).schema == ledger.table(name).schema, name
+        assert rows_of(back.table(name)) == rows_of(ledger.table(name)), name
