@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import bpe, lines, mixing, sharding, toxicity
+from tillbook.llm import bpe, lines, mixing, near_text, sharding, toxicity
 from tillbook.llm.tables import read_table
 from tillbook.llm.toxicity import ToxicityModel
 
@@ -68,3 +68,8 @@ def round_trip_tokens(spark: SparkSession, folder: str, tokenizer: str | None =
                                       F.sha2("ids", 256).alias("ids_sha256")).alias("doc"), "ids")
     decoded = bpe.decode_documents(with_id, definition, key="doc")
     return decoded.select("doc.*", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of every document, on shingles of four words."""
+    return near_text.near_duplicates(read_table(spark, folder, "documents"), words=4)
