@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import bpe, lines, mixing, near_text, sharding, toxicity
+from tillbook.llm import bpe, lines, mixing, near_text, sharding, toxicity, vectors
 from tillbook.llm.tables import read_table
 from tillbook.llm.toxicity import ToxicityModel
 
@@ -73,3 +73,8 @@ def round_trip_tokens(spark: SparkSession, folder: str, tokenizer: str | None =
 def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every document, on shingles of four words."""
     return near_text.near_duplicates(read_table(spark, folder, "documents"), words=4)
+
+
+def link_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The links and component of every embedding among those with its label."""
+    return vectors.near_vectors(read_table(spark, folder, "embeddings"))
