@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import bpe, lines, mixing, near_text, sharding, toxicity, vectors
+from tillbook.llm import (
+    bpe, fingerprints, lines, mixing, near_text, passages, personal, sharding, toxicity, vectors,
+)
 from tillbook.llm.tables import read_table
 from tillbook.llm.toxicity import ToxicityModel
 
@@ -56,18 +58,26 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def round_trip_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """Encode and decode every document; digests of the ids and of the decoded text.
+def tokenizer_definition(tokenizer: str | None = None) -> str:
+    """A tokenizer file's content, by default of the lower-case word BPE below ``TOKENIZER_DIR``."""
+    return bpe.read_definition(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
-    ``tokenizer`` is the path of a tokenizer file, by default the lower-case word
-    BPE in the folder that ``TOKENIZER_DIR`` names.
-    """
-    definition = bpe.read_definition(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = bpe.encode_documents(read_table(spark, folder, "documents"), definition)
-    with_id = encoded.select(F.struct("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                                      F.sha2("ids", 256).alias("ids_sha256")).alias("doc"), "ids")
-    decoded = bpe.decode_documents(with_id, definition, key="doc")
-    return decoded.select("doc.*", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
+    """``(doc_id, ids, n_tokens, decoded)`` of every row of ``docs``; repeated rows stay."""
+    encoded = bpe.encode_documents(docs, definition)
+    # The ids travel with the key, so the decoded text needs no join.
+    keyed = encoded.select(F.struct("doc_id", "ids").alias("doc"), "ids")
+    decoded = bpe.decode_documents(keyed, definition, key="doc")
+    return decoded.select("doc.doc_id", "doc.ids", (F.octet_length("doc.ids") / 4).cast("long").alias("n_tokens"),
+                          "decoded")
+
+
+def round_trip_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode and decode every document; digests of the ids and of the decoded text."""
+    rows = encode_and_decode(read_table(spark, folder, "documents"), tokenizer_definition(tokenizer))
+    return rows.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,3 +88,44 @@ def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The links and component of every embedding among those with its label."""
     return vectors.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage that an earlier document already holds, with its place in the original text."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are.
+
+    The copy ends in text of the next document, by descending id, instead of its
+    own last third.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    printed = docs.withColumn("print", fingerprints.fingerprint(F.col("text")))
+    rows = fingerprints.with_next(printed, "doc_id", ["text", "print"])
+    length = F.length("text")
+    replaced = F.floor(length / 3).cast("int")
+    edited = F.concat(F.substr("text", F.lit(1), length - replaced), F.substr("next_text", F.lit(1), replaced))
+    rows = (rows.select("doc_id", "print", "next_print", length.cast("long").alias("n_chars"), edited.alias("edited"))
+            .withColumn("edited_print", fingerprints.fingerprint(F.col("edited"))))
+    return rows.select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("print")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_print")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+        fingerprints.likeness(F.col("print"), F.col("next_print")).alias("near_next"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many personal details of each kind, and where all marked spans lie."""
+    found = personal.find_personal_data(read_table(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal.KINDS), F.sha2(listed(F.col("spans")).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.concat("spans", "words")).alias("spans"))

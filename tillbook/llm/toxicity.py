@@ -195,3 +195,23 @@ def score_documents(docs: DataFrame, model: ToxicityModel, key: str = "doc_id",
     kind = rows.schema[key].dataType.simpleString()
     return rows.mapInArrow(
         run, f"`{key}` {kind}, score double, passages array<struct<start: bigint, end: bigint, score: double>>")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5, text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text scores at least ``limit``; all columns stay.
+
+    Null and empty texts count as clean unless the model finds most texts toxic.
+    """
+    at = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = []
+            for value in batch.column(at):
+                content = value.as_py() or ""
+                found = model.segments(content)
+                evidence = model.evidence(found, len(content.split())) if found else 0.0
+                clean.append(model.probability(evidence) < limit)
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
