@@ -47,6 +47,8 @@ def shared_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     firsts = spread.groupBy("_a", "_b", "_doc").agg(F.min("_line").alias("_line"))
     shared = (firsts.groupBy("_a", "_b").agg(F.count("*").alias("_docs"), F.max("_doc").alias("_keeper"))
               .where(F.col("_docs") >= min_docs).select("_a", "_b", "_keeper"))
+    # Joined from a table of its own, the join can split a line that very many documents hold.
+    shared = stored(shared, "shared-lines")
     dropped = digests.join(shared, ["_a", "_b"]).where(F.col("_doc") != F.col("_keeper"))
     word = F.floor(F.col("_line") / 64).cast("int").alias("_word")
     bit = F.expr("shiftleft(1L, _line % 64)")
