@@ -62,6 +62,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, min_clause_words: in
     units = stored(clauses(rows, min_clause_words), "clauses")
     first = (units.groupBy("a", "b").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("times"))
              .where("times > 1").select("a", "b", "first"))
+    # Joined from a table of its own, the join can split a clause that very many documents hold.
+    first = stored(first, "first-clauses")
     again = units.join(first, ["a", "b"]).where(F.struct("doc", "at") > F.col("first"))
     again = again.select("doc", "at", "start", "stop", "words", F.col("first.doc").alias("first_doc")).dropDuplicates(
         ["doc", "at", "start"])
