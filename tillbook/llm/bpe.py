@@ -11,20 +11,20 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
+import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Unicode white space; Python's own classes also count the separators U+001C to U+001F.
+# Unicode white space; Python's own class also counts the separators U+001C to U+001F.
 SPACE = r"\t-\r \x85\xa0  -     　"
-SEPARATORS = "\x1c\x1d\x1e\x1f"
-# Entries after which a task's memory of known words and fragments starts anew.
-MEMORY = 600_000
+# Entries after which a worker's memory of encoded words starts anew.
+MEMORY = 700_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -34,6 +34,20 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in prints} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class Remembered(dict):
+    """Encoded pieces by their text; ``encode`` makes those that are asked for first."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= MEMORY:
+            self.clear()
+        ids = self[piece] = self.encode(piece)
+        return ids
+
+
 class BpeCodec:
     """Encodes and decodes texts as the tokenizer file describes."""
 
@@ -46,7 +60,9 @@ class BpeCodec:
             raise ValueError("only lower-case BPE tokenizers with an end-of-word suffix are supported")
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(pattern.replace(r"\s", SPACE))
-        self.spaces = regex.compile(f"[{SPACE}]+")
+        # The same pattern for lower-case ASCII texts, where the letters are known.
+        ascii_only = pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9").replace(r"\s", SPACE)
+        self.ascii_pieces = re.compile(ascii_only.replace("[[", "[").replace("]]", "]"))
         self.specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.letters = byte_letters()
         self.ids = model["vocab"]
@@ -54,8 +70,7 @@ class BpeCodec:
         self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): r for r, m in enumerate(model["merges"])}
         # Neighbours inside any token; the last letter of a word carries the suffix.
         self.joined = {pair for token in self.ids for s in [self.symbols(token)] for pair in zip(s, s[1:])}
-        self.words: dict[str, bytes] = {}
-        self.fragments: dict[tuple[str, ...], list[int]] = {}
+        self.known = Remembered(self.encode_piece)
 
     def symbols(self, token: str) -> list[str]:
         if not token.endswith(self.end) or token == self.end:
@@ -63,11 +78,9 @@ class BpeCodec:
         letters = list(token.removesuffix(self.end))
         return [*letters[:-1], letters[-1] + self.end]
 
-    def merge(self, fragment: tuple[str, ...]) -> list[int]:
-        """Apply the lowest-ranked merge until none is left."""
-        if fragment in self.fragments:
-            return self.fragments[fragment]
-        parts, rank_of, none = list(fragment), self.ranks.get, len(self.ranks)
+    def merge(self, parts: list[str]) -> list[int]:
+        """Apply the lowest-ranked merge to a fragment until none is left."""
+        rank_of, none = self.ranks.get, len(self.ranks)
         ranks = [rank_of(pair, none) for pair in zip(parts, parts[1:])]
         while ranks and (lowest := min(ranks)) < none:
             i = ranks.index(lowest)
@@ -84,42 +97,38 @@ class BpeCodec:
                     i = ranks.index(lowest, i)
                 except ValueError:
                     break
-        if len(self.fragments) >= MEMORY:
-            self.fragments.clear()
-        ids = self.fragments[fragment] = [self.ids[p] for p in parts]
-        return ids
+        return [self.ids[p] for p in parts]
 
-    def encode_piece(self, piece: str) -> list[int]:
+    def encode_piece(self, piece: str) -> bytes:
         """Cut a piece at its forced boundaries and encode each fragment on its own."""
-        letters = [self.letters[b] for b in piece.encode()]
+        letters = list(map(self.letters.__getitem__, piece.encode()))
         letters[-1] += self.end
-        cuts = [i for i in range(1, len(letters)) if (letters[i - 1], letters[i]) not in self.joined]
-        edges = [0, *cuts, len(letters)]
-        return [i for a, b in zip(edges, edges[1:]) for i in self.merge(tuple(letters[a:b]))]
-
-    def encode_plain(self, text: str) -> list[int]:
-        # Lower case letter by letter: a final sigma is not treated apart.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return [i for piece in self.pieces.findall(text) for i in self.encode_piece(piece)]
-
-    def encode_word(self, word: str) -> bytes:
-        ids, at = [], 0
-        for special in self.specials.finditer(word):
-            ids += [*self.encode_plain(word[at:special.start()]), self.special[special[0]]]
-            at = special.end()
-        ids += self.encode_plain(word[at:])
-        return np.array(ids, "<u4").tobytes()
+        ids, start = [], 0
+        for i, pair in enumerate(zip(letters, letters[1:]), 1):
+            if pair not in self.joined:
+                ids += self.merge(letters[start:i])
+                start = i
+        ids += self.merge(letters[start:])
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode_plain(self, text: str) -> bytes:
+        """Encode a text without special tokens."""
+        if text.isascii():
+            pieces = self.ascii_pieces.findall(text.lower())
+        else:  # lower case letter by letter: a final sigma is not treated apart
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+            pieces = self.pieces.findall(text)
+        return b"".join(map(self.known.__getitem__, pieces))
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        words = self.spaces.split(text) if any(c in text for c in SEPARATORS) else text.split()
-        known = self.words
-        for word in words:
-            if word not in known:
-                if len(known) >= MEMORY:
-                    known = self.words = {w: known[w] for w in set(words) if w in known}
-                known[word] = self.encode_word(word)
-        return b"".join(map(known.__getitem__, words))
+        if not any(special in text for special in self.special):
+            return self.encode_plain(text)
+        parts, at = [], 0
+        for special in self.specials.finditer(text):
+            parts += [self.encode_plain(text[at:special.start()]), struct.pack("<I", self.special[special[0]])]
+            at = special.end()
+        return b"".join([*parts, self.encode_plain(text[at:])])
 
     def decode(self, ids: bytes) -> str:
         """The tokens' strings, special ones included, with a space between them."""
@@ -137,37 +146,47 @@ def codec(definition: str) -> BpeCodec:
     return _codecs[name]
 
 
-def _mapped(rows: DataFrame, source: str, target: str, kind: str, definition: str, method: str) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(definition)  # one tokenizer file
+def encode_documents(docs: DataFrame, definition: str, decode: bool = False,
+                     key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(key, ids)``: the token ids of every whole text, without added special tokens.
+
+    ``definition`` is the content of the tokenizer file.  ``ids`` holds
+    little-endian unsigned 32-bit integers.  With ``decode`` the text that they
+    decode to follows as ``decoded``.  Null and empty texts have no tokens;
+    special tokens written in a text count as such.  Repeated rows stay, and other
+    columns are ignored.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(definition)  # one tokenizer file
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = getattr(codec(shared.value), method)
+        known = codec(shared.value)
         for batch in batches:
-            texts = batch.column(1)
-            made = pa.array((convert(x.as_py()) for x in texts), pa.binary() if kind == "binary" else pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), made], names=names)
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                columns = {key: part.column(0), "ids": pa.array(
+                    (known.encode(text.as_py() or "") for text in part.column(1)), pa.binary())}
+                if decode:
+                    columns["decoded"] = pa.array((known.decode(x.as_py()) for x in columns["ids"]), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    key = rows.columns[0]
-    names = [key, target]
-    chosen = rows.select(key, source)
-    return chosen.mapInArrow(run, f"`{key}` {chosen.schema[key].dataType.simpleString()}, `{target}` {kind}")
+    chosen = docs.select(key, text)
+    kind = chosen.schema[key].dataType.simpleString()
+    return chosen.mapInArrow(run, f"`{key}` {kind}, ids binary" + ", decoded string" * decode)
 
 
-def encode_documents(docs: DataFrame, definition: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(key, ids)``: the token ids of every whole text, without added special tokens.
-
-    ``definition`` is the content of the tokenizer file.  ``ids`` holds
-    little-endian unsigned 32-bit integers.  Null and empty texts have no
-    tokens; special tokens written in a text count as such.  Repeated rows stay,
-    and other columns are ignored.
-    """
-    whole = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text"))
-    return _mapped(whole, "text", "ids", "binary", definition, "encode")
+def decode_documents(encoded: DataFrame, definition: str, key: str = "doc_id") -> DataFrame:
+    """``(key, decoded)``: the text that the ids of :func:`encode_documents` stand for; null for null."""
+    shared = encoded.sparkSession.sparkContext.broadcast(definition)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = codec(shared.value)
+        for batch in batches:
+            texts = (x.as_py() and known.decode(x.as_py()) for x in batch.column(1))
+            made = pa.array(("" if t == b"" else t for t in texts), pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(0), made], names=[key, "decoded"])
 
-def decode_documents(encoded: DataFrame, definition: str, key: str = "doc_id") -> DataFrame:
-    """``(key, decoded)``: the text that the ids of :func:`encode_documents` stand for."""
-    return _mapped(encoded.select(key, "ids"), "ids", "decoded", "string", definition, "decode")
+    chosen = encoded.select(key, "ids")
+    return chosen.mapInArrow(run, f"`{key}` {chosen.schema[key].dataType.simpleString()}, decoded string")
 
 
 def read_definition(path: str) -> str:

@@ -65,12 +65,8 @@ def tokenizer_definition(tokenizer: str | None = None) -> str:
 
 def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
     """``(doc_id, ids, n_tokens, decoded)`` of every row of ``docs``; repeated rows stay."""
-    encoded = bpe.encode_documents(docs, definition)
-    # The ids travel with the key, so the decoded text needs no join.
-    keyed = encoded.select(F.struct("doc_id", "ids").alias("doc"), "ids")
-    decoded = bpe.decode_documents(keyed, definition, key="doc")
-    return decoded.select("doc.doc_id", "doc.ids", (F.octet_length("doc.ids") / 4).cast("long").alias("n_tokens"),
-                          "decoded")
+    rows = bpe.encode_documents(docs, definition, decode=True)
+    return rows.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "decoded")
 
 
 def round_trip_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
