@@ -14,14 +14,14 @@ T0 = dt.datetime(2024, 1, 15, 12, 0, 0)
 def seed_ledger(spark):
     return ledger_from_rows(
         spark,
-        users=[(1, "JimmyJams", "pw-1", T0)],
-        budgets=[(1, 1, "JJ's Budget", D("0.00"))],
-        categories=[(1, 1, "Utilities", D("200")), (2, 1, "Rent", D("850")), (3, 1, "Bills", D("265"))],
+        users=[(1, "maple_finch", "pw-1", T0)],
+        budgets=[(1, 1, "Lakeside fund", D("0.00"))],
+        categories=[(1, 1, "Heating", D("200")), (2, 1, "Studio", D("850")), (3, 1, "Upkeep", D("265"))],
         expenses=[
-            (1, 1, "water bill", D("65"), T0), (2, 1, "electric bill", D("44.65"), T0),
-            (3, 2, "rent for July", D("850"), T0), (4, 3, "cell phone bill", D("44.44"), T0),
-            (5, 3, "health insurance premium", D("87.73"), T0), (6, 3, "netflix subscription", D("7.99"), T0),
-            (7, 3, "grammarly subscription", D("14.99"), T0), (8, 3, "car insurance premium", D("72.41"), T0),
+            (1, 1, "pellets", D("65"), T0), (2, 1, "boiler check", D("44.65"), T0),
+            (3, 2, "studio, June", D("850"), T0), (4, 3, "gate repair", D("44.44"), T0),
+            (5, 3, "roof tiles", D("87.73"), T0), (6, 3, "light bulbs", D("7.99"), T0),
+            (7, 3, "paint", D("14.99"), T0), (8, 3, "gutter work", D("72.41"), T0),
         ],
     )
 

@@ -131,14 +131,14 @@ def test_bulk_load_fills_ids_and_defaults_parents_first(spark):
     from tillbook.sources import empty_ledger
 
     # Made-up seed rows for the test.
-    users = spark.createDataFrame([(1, "JimmyJams", "pw-1")], "seq bigint, username string, password string")
-    budgets = spark.createDataFrame([(1, 1, "JJ's Budget")], "id bigint, user_id bigint, title string")
+    users = spark.createDataFrame([(1, "maple_finch", "pw-1")], "seq bigint, username string, password string")
+    budgets = spark.createDataFrame([(1, 1, "Lakeside fund")], "id bigint, user_id bigint, title string")
     categories = spark.createDataFrame([(1, 1, "Rent", D("850"))], "id bigint, budget_id bigint, name string, amount decimal(12,2)")
     expenses = spark.createDataFrame([(1, 1, D("850"))], "seq bigint, category_id bigint, amount decimal(12,2)")
     ledger = load_rows(empty_ledger(spark), {"users": users, "budgets": budgets, "categories": categories,
                                              "expenses": expenses}, P)
-    assert [tuple(r) for r in ledger.users.collect()] == [(1, "JimmyJams", "pw-1", P)]
-    assert [tuple(r) for r in ledger.budgets.collect()] == [(1, 1, "JJ's Budget", D("0.00"))]
+    assert [tuple(r) for r in ledger.users.collect()] == [(1, "maple_finch", "pw-1", P)]
+    assert [tuple(r) for r in ledger.budgets.collect()] == [(1, 1, "Lakeside fund", D("0.00"))]
     assert [tuple(r) for r in ledger.expenses.collect()] == [(1, 1, "", D("850.00"), P)]
     assert quality.ledger_audit(ledger).count() == 0
 
@@ -184,3 +184,56 @@ def test_interleaved_category_posts_follow_seq_order(spark):
                           4: (4, "Fuel", D("40.00")), 5: (2, "Treats", D("15.00"))}
     assert sorted(r.id for r in result.ledger.expenses.collect()) == [4, 5]
     assert {r.seq for r in result.rejects.collect()} == {6, 7, 8}
+
+
+def test_changes_that_share_a_request_table_each_apply_their_own_posts(spark):
+    base = tempfile.mkdtemp(prefix="tillbook-test-")
+    ledger_dir, req_dir = os.path.join(base, "ledger"), os.path.join(base, "requests")
+    write_ledger(edge_ledger(spark), ledger_dir)
+    posted = {
+        "category_posts": [(1, P, "add", None, 1, "Books", "5"), (2, P, "edit", "2", None, "Spare", "7"),
+                           (3, P, "destroy", "3", None, None, None)],
+        "deposit_posts": [(4, P, "add", 3, "25"), (5, P, "clear", 4, None)],
+        "removals": [(6, P, 2, None), (7, P, None, 4)],
+    }
+    for name, rows in posted.items():
+        posts(spark, name, rows).write.parquet(os.path.join(req_dir, f"{name}.parquet"))
+    folder = ledger_dir
+    for step in ("delete_categories", "add_categories", "edit_categories", "clear_deposits", "post_deposits",
+                 "delete_users", "delete_budgets"):
+        out = os.path.join(base, step)
+        run_change(spark, step, folder, req_dir, out)
+        folder = out
+    final = read_ledger(spark, folder)
+    assert sorted(r.name for r in final.categories.collect()) == ["Books", "Food", "Spare"]
+    assert {r.id: r.balance for r in final.budgets.collect()} == {1: D("500.00"), 3: D("100.00")}
+    assert sorted(r.id for r in final.users.collect()) == [1, 2, 3]
+
+
+def test_ids_are_never_handed_out_twice(spark):
+    from tillbook.operators.loading import load_rows
+    from tillbook.sources import empty_ledger
+
+    base = tempfile.mkdtemp(prefix="tillbook-test-")
+    ledger_dir, req_dir = os.path.join(base, "ledger"), os.path.join(base, "requests")
+    write_ledger(edge_ledger(spark), ledger_dir)
+    rows = [(1, P, "destroy", "4", None, None, None), (2, P, "add", None, 1, "Books", "5")]
+    posts(spark, "category_posts", rows).write.parquet(os.path.join(req_dir, "category_posts.parquet"))
+    gone, added = os.path.join(base, "gone"), os.path.join(base, "added")
+    run_change(spark, "delete_categories", ledger_dir, req_dir, gone)
+    run_change(spark, "add_categories", gone, req_dir, added)
+    ids = {r.name: r.id for r in read_ledger(spark, added).categories.collect()}
+    assert ids["Books"] > 4
+    people = [spark.createDataFrame([(1, name, name)], "seq bigint, username string, password string")
+              for name in ("first", "second")]  # made-up users
+    ledger = load_rows(load_rows(empty_ledger(spark), {"users": people[0]}, P), {"users": people[1]}, P)
+    assert sorted(r.id for r in ledger.users.collect()) == [1, 2]
+
+
+def test_a_final_newline_counts_in_lengths_and_patterns(spark):
+    from tillbook.functions.formatting import stored_length
+    from tillbook.functions.patterns import ends_in_lone_escape
+
+    row = spark.createDataFrame([("ab  \n", "ab\\\n", "ab  ")], "a string, b string, c string").select(
+        stored_length("a"), ends_in_lone_escape("b"), stored_length("c")).first()
+    assert tuple(row) == (5, False, 2)

@@ -63,4 +63,4 @@ def stored_length(text: Column | str) -> Column:
     This is how a ``varchar(n)`` column measures a value: excess trailing
     spaces are trimmed, while tabs and other white space count.
     """
-    return F.char_length(F.regexp_replace(_col(text), r" +$", ""))
+    return F.char_length(F.rtrim(_col(text)))

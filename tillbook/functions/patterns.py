@@ -31,7 +31,7 @@ def _col(c: Column | str) -> Column:
 
 def ends_in_lone_escape(pattern: Column | str) -> Column:
     """True when the pattern ends with an odd run of backslashes."""
-    return _col(pattern).rlike(r"(?s)(^|[^\\])(\\\\)*\\$")
+    return _col(pattern).rlike(r"(?s)(^|[^\\])(\\\\)*\\\z")
 
 
 def canonical_pattern(pattern: Column | str) -> Column:

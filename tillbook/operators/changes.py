@@ -55,20 +55,12 @@ def _first_failure(checks: list[tuple[str, str, Column]]) -> tuple[Column, Colum
     return rule, column
 
 
-# Largest number of distinct keys of one batch of posts that is broadcast to
-# probe a ledger table; above it the probe falls back to a shuffle join.
-BROADCAST_KEYS = 2_000_000
-
-
 def _flag_in(df: DataFrame, key: Column, values: DataFrame, value_col: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: is ``key`` among ``values[value_col]``?
 
-    A batch of posts names few keys compared with a ledger table.  The
-    distinct keys are counted first; when the count is within
-    :data:`BROADCAST_KEYS` they are broadcast and the table is filtered
-    map-side (no shuffle of the table), otherwise both sides are shuffled.
-    Only the hits (at most one per key) are joined back.  A streaming input
-    cannot be counted ahead, so it joins the table's distinct values instead;
+    The table is semi-joined with the posts' keys, which adaptive execution
+    broadcasts if they turn out small, and only the hits (at most one per key) are
+    joined back.  A streaming input joins the table's distinct values instead;
     those are written once when the stream is set up (the ledger snapshot does
     not change under the stream), not recomputed in every micro-batch.
     """
@@ -78,8 +70,7 @@ def _flag_in(df: DataFrame, key: Column, values: DataFrame, value_col: str, flag
         present = materialize(probe.distinct())
     else:
         wanted = df.select(key.alias(k)).where(F.col(k).isNotNull()).distinct()
-        small = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else wanted
-        present = probe.join(small, k, "left_semi").distinct()
+        present = probe.join(wanted, k, "left_semi").distinct()
     joined = df.join(present.withColumn(flag, F.lit(True)), key == F.col(k), "left")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop(k)
 

@@ -33,12 +33,11 @@ def load_rows(ledger: Ledger, rows: dict[str, DataFrame], as_of, order_by: str =
         if name not in rows:
             tables[name] = current
             continue
-        given = rows[name]
+        given, top = rows[name], high_water_mark(ledger, name)
         if "id" not in given.columns:
-            top = high_water_mark(ledger, name)
             given = given.withColumn("id", F.lit(top) + F.col(order_by))
-            marks[name] = max(marks.get(name, top), top)
         incoming = fill_defaults(given, name, as_of)
+        marks[name] = max(top, incoming.agg(F.max("id")).first()[0] or 0)
         columns = LEDGER_SCHEMAS[name].fieldNames()
         tables[name] = current.unionByName(incoming.select(*columns))
     return Ledger(**tables, high_water=marks)

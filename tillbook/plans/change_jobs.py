@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import changes, sequenced
 from tillbook.plans.post_jobs import LENIENT_AMOUNT_SQL, STRICT_ID_SQL
 from tillbook.plans.report_jobs import LENIENT_ID_SQL
-from tillbook.schema import REQUEST_SCHEMAS, Ledger
+from tillbook.schema import LEDGER_TABLES, REQUEST_SCHEMAS, Ledger
 from tillbook.sources import read_ledger, read_requests, table_exists, table_path, write_ledger, write_table
+from tillbook.sources.parquet import high_water_mark
 
 APPLIED_PREFIX = "_applied_"
 COMMIT_MARKER = "_COMMITTED"
@@ -47,6 +48,17 @@ SOURCES: dict[str, str] = {
     "apply_removals": "removals",
 }
 
+# Which rows of that table it applies; all of them where nothing is named.
+APPLIES: dict[str, str] = {
+    "add_categories": "action = 'add'",
+    "edit_categories": "action = 'edit'",
+    "delete_categories": "action = 'destroy'",
+    "post_deposits": "action = 'add'",
+    "clear_deposits": "action = 'clear'",
+    "delete_budgets": "budget_id is not null",
+    "delete_users": "user_id is not null",
+}
+
 CHANGES: dict[str, Callable[[Ledger, DataFrame], changes.Change]] = {
     "add_users": changes.add_users,
     "add_budgets": changes.add_budgets,
@@ -141,8 +153,10 @@ def run_change(
 ) -> DataFrame:
     """Apply one request table to a ledger and write the result to ``out_folder``.
 
-    Returns the outcome read back from ``out_folder``.  If ``out_folder`` is
-    already complete, nothing is recomputed.
+    Only the posts that the change applies are recorded as done, so changes that
+    share a request table can follow each other in any order.  Returns the outcome
+    read back from ``out_folder``.  If ``out_folder`` is already complete, nothing
+    is recomputed.
     """
     source = SOURCES[name]
     outcome_path = table_path(out_folder, f"outcome_{name}")
@@ -151,10 +165,13 @@ def run_change(
         done = applied_seqs(spark, ledger_folder, source)
         requests = read_requests(spark, request_folder, source).join(done, "seq", "left_anti")
         result = CHANGES[name](ledger, requests)
-        write_ledger(result.ledger, out_folder)
+        # Marks taken before the change also cover ids that it deletes.
+        marks = {table: high_water_mark(ledger, table) for table in LEDGER_TABLES}
+        write_ledger(result.ledger, out_folder, marks)
         write_table(result.rejects, out_folder, "rejects")
         write_table(result.outcome, out_folder, f"outcome_{name}")
-        write_table(done.unionByName(requests.select("seq")).distinct(), out_folder, APPLIED_PREFIX + source)
+        applied = requests.where(APPLIES.get(name, "true")).select("seq")
+        write_table(done.unionByName(applied).distinct(), out_folder, APPLIED_PREFIX + source)
         for other in REQUEST_SCHEMAS:
             if other != source:
                 prior = applied_seqs(spark, ledger_folder, other)

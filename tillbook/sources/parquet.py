@@ -74,6 +74,8 @@ def write_table(df: DataFrame, folder: str, name: str) -> str:
 def write_ledger(ledger: Ledger, folder: str, high_water: dict[str, int] | None = None) -> str:
     """Persist all five tables into ``folder`` and record id high-water marks.
 
+    A mark is the largest of the given ones and the ids written, so it never falls.
+
     The folder must not be the one the ledger was read from.  Rows are
     clustered by their parent key inside each file so later scans filtered on
     a budget or category skip whole row groups.
@@ -83,13 +85,12 @@ def write_ledger(ledger: Ledger, folder: str, high_water: dict[str, int] | None
     for name in LEDGER_TABLES:
         df = ledger.table(name).select(*LEDGER_SCHEMAS[name].fieldNames())
         write_table(df.sortWithinPartitions(cluster[name], "id"), folder, name)
-    marks = dict(ledger.high_water)
-    marks.update(high_water or {})
-    if marks:
-        spark = ledger.users.sparkSession
-        rows = [(name, int(value)) for name, value in sorted(marks.items())]
-        write_table(spark.createDataFrame(rows, "table string, high_water bigint").coalesce(1),
-                    folder, HIGH_WATER_TABLE)
+    spark, rows = ledger.users.sparkSession, []
+    for name in LEDGER_TABLES:
+        written = read_table(spark, folder, name).agg(F.max("id")).first()[0]
+        known = (ledger.high_water.get(name), (high_water or {}).get(name), written)
+        rows.append((name, max(int(mark or 0) for mark in known)))
+    write_table(spark.createDataFrame(rows, "table string, high_water bigint").coalesce(1), folder, HIGH_WATER_TABLE)
     return folder
 
 
