@@ -19,42 +19,41 @@ from tillbook.sources import read_ledger, read_requests
 # Distinct expense rows, used by every statement below.
 _EXPENSES = "e AS (SELECT DISTINCT * FROM expenses)"
 
-CATEGORY_OVERVIEW_SQL = f"""
-WITH {_EXPENSES}
-SELECT c.budget_id, c.id, c.name, c.amount AS total_allocated,
-       CAST(SUM(t.amount) AS DECIMAL(22,2)) AS total_spent,
-       CAST(c.amount - SUM(t.amount) AS DECIMAL(22,2)) AS remaining
-FROM categories c
-LEFT JOIN e t ON c.id = t.category_id
-JOIN budgets b ON b.id = c.budget_id
-GROUP BY c.id, c.name, c.amount, c.budget_id
-"""
+# Spending per category, summed before anything is joined.
+_SPENDING = f"""{_EXPENSES},
+spending AS (SELECT category_id, SUM(amount) AS spent, COUNT(*) AS entries FROM e GROUP BY category_id)"""
+
 
-CATEGORY_OVERVIEW_CORRECTED_SQL = f"""
-WITH {_EXPENSES}
-SELECT c.budget_id, c.id, c.name, c.amount AS total_allocated,
-       CAST(COALESCE(SUM(t.amount), 0) AS DECIMAL(22,2)) AS total_spent,
-       CAST(c.amount - COALESCE(SUM(t.amount), 0) AS DECIMAL(22,2)) AS remaining
-FROM categories c
-LEFT JOIN e t ON c.id = t.category_id
-JOIN budgets b ON b.id = c.budget_id
-GROUP BY c.id, c.name, c.amount, c.budget_id
+def _category_sql(spent: str) -> str:
+    return f"""
+WITH {_SPENDING}
+SELECT budget_id, id, name, amount AS total_allocated,
+       CAST({spent} AS DECIMAL(22,2)) AS total_spent,
+       CAST(amount - {spent} AS DECIMAL(22,2)) AS remaining
+FROM categories LEFT JOIN spending ON category_id = id
+WHERE budget_id IN (SELECT id FROM budgets)
 """
 
+
+CATEGORY_OVERVIEW_SQL = _category_sql("spent")
+
+CATEGORY_OVERVIEW_CORRECTED_SQL = _category_sql("COALESCE(spent, 0)")
+
 OVERSPENT_CATEGORIES_SQL = f"""
 SELECT * FROM ({CATEGORY_OVERVIEW_SQL}) WHERE remaining < 0
 """
 
+# The inflated estimate counts an allocation once per expense of its category.
 BUDGET_OVERVIEW_SQL = f"""
-WITH {_EXPENSES}
-SELECT b.id AS budget_id, b.title,
-       CAST(COALESCE(b.balance, 0) AS DECIMAL(12,2)) AS current_funds,
-       CAST(COALESCE(SUM(c.amount), 0) AS DECIMAL(22,2)) AS estimated_expenses,
-       CAST(COALESCE(SUM(t.amount), 0) AS DECIMAL(22,2)) AS total_transactions
-FROM budgets b
-JOIN categories c ON b.id = c.budget_id
-LEFT JOIN e t ON c.id = t.category_id
-GROUP BY b.id, b.title, b.balance
+WITH {_SPENDING},
+per_budget AS (
+  SELECT budget_id, SUM(amount * GREATEST(COALESCE(entries, 1), 1)) AS planned, SUM(spent) AS spent
+  FROM categories LEFT JOIN spending ON category_id = id
+  GROUP BY budget_id)
+SELECT budget_id, title, CAST(COALESCE(balance, 0) AS DECIMAL(12,2)) AS current_funds,
+       CAST(COALESCE(planned, 0) AS DECIMAL(22,2)) AS estimated_expenses,
+       CAST(COALESCE(spent, 0) AS DECIMAL(22,2)) AS total_transactions
+FROM per_budget JOIN budgets ON id = budget_id
 """
 
 BUDGET_OVERVIEW_CORRECTED_SQL = f"""
