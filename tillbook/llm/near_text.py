@@ -7,11 +7,12 @@ remaining rounds place all shingles into one given bin each, so no bin stays
 empty and equal bins estimate the sets' similarity closely.  Groups of bins form
 bands; documents that share a band are compared on their full sets.
 
-Copies (equal word sequences) are reduced to one representative first.  Within a
-band, a few pivots are compared with all others; only where documents are still
-in different components do further pivots follow.  So a band shared by very many
-near copies needs about one comparison per document, and no link that could join
-two components is left unchecked.
+Copies (equal word sequences) are reduced to one representative first.  Bands are
+gathered into groups around the documents that meet most others, and every document
+is compared with the leader of its groups.  Only documents that do not end up in
+their leader's component are compared with the rest of the group, block by block.
+So a group of very many near copies mostly needs one comparison per document, and no
+link that could join two components is left unchecked.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.components import connected_components
@@ -28,6 +29,8 @@ from tillbook.llm.tables import stored
 
 BANDS, ROWS = 24, 4
 BINS = BANDS * ROWS
+BLOCK = 1 << 14  # shingles on each side of a block comparison
+COLUMNS = 1 << 12  # shingles of a block that are compared at a time
 GOLDEN = 0x9E3779B97F4A7C15  # 2^64 divided by the golden ratio
 BASE = 0x100000001B3
 
@@ -146,35 +149,101 @@ def similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
     return joined.select("a", "b", "left", "right").mapInArrow(run, f"a {kind}, b {kind}")
 
 
-def linked(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame | None:
+def groups_of(members: DataFrame) -> DataFrame:
+    """``(leader, doc, size, lead_size)``: two documents that share a band share a group.
+
+    The leader of a band is its document that meets most others over all bands.
+    Near copies of one text mostly share bands with the least edited of them, so
+    their bands have one leader and each copy is listed once, not once per band.
+    """
+    counts = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(members.join(counts, "band"), "bands")
+    reach = shared.groupBy("doc").agg(F.sum("n").alias("reach"))
+    leaders = (shared.join(reach, "doc").groupBy("band")
+               .agg(F.max(F.struct("reach", "doc", "size")).alias("top"))
+               .select("band", F.col("top.doc").alias("leader"), F.col("top.size").alias("lead_size")))
+    return stored(shared.join(leaders, "band").where("doc != leader")
+                  .select("leader", "doc", "size", "lead_size").distinct(), "groups")
+
+
+def block_links(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of ``left`` (rows) and ``right`` (columns) are at least ``percent`` similar."""
+    places = []
+    known = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    for sets in (left, right):
+        items = np.concatenate(sets)
+        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        at = np.searchsorted(known, items)
+        found = at < len(known)
+        found[found] = known[at[found]] == items[found]
+        places.append((owner[found], at[found]))
+    common = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(known), COLUMNS):
+        sides = []
+        for sets, (owner, at) in zip((left, right), places):
+            here = (at >= start) & (at < start + COLUMNS)
+            holds = np.zeros((len(sets), min(COLUMNS, len(known) - start)), np.float32)
+            holds[owner[here], at[here] - start] = 1
+            sides.append(holds)
+        common += sides[0] @ sides[1].T
+    total = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])[None, :]
+    return 100 * common.astype(np.int64) >= percent * (total - common.astype(np.int64))
+
+
+def compared(groups: DataFrame, components: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between documents that are not in their leader's component and all others of the group.
+
+    Both sides are cut into blocks of about :data:`BLOCK` shingles, and a task compares
+    one block with one other.  It returns one link per document at most, to the
+    lowest document that it reaches there.
+    """
+    part = components.toDF("doc", "part")
+    named = (groups.join(part, "doc", "left").join(part.toDF("leader", "lead_part"), "leader", "left")
+             .withColumn("apart", F.coalesce("part", "doc") != F.coalesce("lead_part", "leader")))
+    blocks = [F.ceil(F.sum(size) / BLOCK).cast("int").alias(name)
+              for size, name in ((F.when(F.col("apart"), F.col("size")), "rows"), (F.col("size"), "columns"))]
+    spans = named.groupBy("leader").agg(*blocks, F.count("*").alias("n")).where("rows > 0 and n > 1")
+    texts = docs.select("doc", "text")
+    open_rows = named.join(spans, "leader").select("leader", "doc", "apart", "rows", "columns").join(texts, "doc")
+
+    def dealt(rows: DataFrame, own: str, other: str, left: bool) -> DataFrame:
+        return (rows.withColumn(own[:-1], F.pmod(F.xxhash64("doc"), F.col(own)).cast("int"))
+                .withColumn(other[:-1], F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+                .select("leader", "row", "column", F.lit(left).alias("left"), "doc", "text"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        side = table.column("left").to_numpy()
+        ids = table.column("doc").to_numpy()
+        sets = [shingles(word_hashes(t.as_py()), words) for t in table.column("text")]
+        left, right = np.flatnonzero(side), np.flatnonzero(~side)
+        if not len(left) or not len(right):
+            return pa.table({"a": ids[:0], "b": ids[:0]})
+        close = block_links([sets[i] for i in left], [sets[i] for i in right], percent)
+        low = [ids[left], ids[right]]
+        top = ids.max()
+        while True:  # spread the lowest id over the links
+            first = np.minimum(low[0], np.where(close, low[1][None, :], top).min(axis=1))
+            second = np.minimum(low[1], np.where(close, first[:, None], top).min(axis=0))
+            if (first == low[0]).all() and (second == low[1]).all():
+                break
+            low = [first, second]
+        return pa.table({"a": np.concatenate([ids[left], ids[right]]), "b": np.concatenate(low)})
+
+    kind = docs.schema["doc"].dataType.simpleString()
+    both = (dealt(open_rows.where("apart"), "rows", "columns", True)
+            .unionByName(dealt(open_rows, "columns", "rows", False)))
+    return both.groupBy("leader", "row", "column").applyInArrow(compare, f"a {kind}, b {kind}").where("a != b")
+
+
+def linked(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Components ``(node, component)`` of all representatives that share a band and are similar."""
-    components, pivots = None, 1
-    while True:
-        # Drop the bands whose documents are all in one component by now.
-        named = members.withColumn("part", F.col("doc"))
-        if components is not None:
-            named = (members.join(components, F.col("doc") == F.col("node"), "left")
-                     .select("band", "doc", "size", F.coalesce("component", "doc").alias("part")))
-        spans = (named.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-                 .where("low != high").select("band"))
-        members = stored(named.join(spans, "band"), "bands")
-        if members.isEmpty():
-            return components
-        place = F.row_number().over(Window.partitionBy("band").orderBy("doc"))
-        first = members.withColumn("place", place).where(F.col("place") <= pivots)
-        first = first.select("band", *[F.col(c).alias(f"p_{c}") for c in ("doc", "size", "part")])
-        # Sets of too different sizes cannot be similar enough.
-        near_size = 100 * F.least("size", "p_size") >= percent * F.greatest("size", "p_size")
-        pairs = (members.join(first, "band").where((F.col("part") != F.col("p_part")) & near_size)
-                 .select(F.least("doc", "p_doc").alias("a"), F.greatest("doc", "p_doc").alias("b")).distinct())
-        links = similar(pairs, docs, words, percent)
-        if components is not None:
-            links = links.unionByName(components.toDF("a", "b"))
-        components = connected_components(links)
-        # The pivots have met every other document of their bands.
-        done = first.groupBy("band").agg(F.max("p_doc").alias("last"))
-        members = members.join(done, "band").where("doc > last").select("band", "doc", "size")
-        pivots *= 4
+    groups = groups_of(members)
+    # Sets of too different sizes cannot be similar enough.
+    near_size = 100 * F.least("size", "lead_size") >= percent * F.greatest("size", "lead_size")
+    pairs = groups.where(near_size).select(F.col("leader").alias("a"), F.col("doc").alias("b"))
+    components = connected_components(similar(pairs, docs, words, percent))
+    more = compared(groups, components, docs, words, percent)
+    return connected_components(more.unionByName(components.toDF("a", "b")))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
@@ -195,10 +264,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
         F.min("doc").alias("first"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")), "classes")
     members = classes.select(F.explode("bands").alias("band"), F.col("first").alias("doc"), "size")
     components = linked(members, docs, words, percent)
-    named = classes.select("a", "b", "first")
-    if components is not None:
-        named = (named.join(components, F.col("first") == F.col("node"), "left")
-                 .select("a", "b", F.coalesce("component", "first").alias("first")))
+    named = (classes.select("a", "b", "first").join(components, F.col("first") == F.col("node"), "left")
+             .select("a", "b", F.coalesce("component", "first").alias("first")))
     found = rows.select("doc", "a", "b", "n_shingles").join(named, ["a", "b"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc"))
     return found.select(F.col("doc").alias(key), "n_shingles", component.alias("component_id"),
