@@ -200,7 +200,8 @@ def compared(groups: DataFrame, components: DataFrame, docs: DataFrame, words: i
     part = components.toDF("doc", "part")
     named = (groups.join(part, "doc", "left").join(part.toDF("leader", "lead_part"), "leader", "left")
              .withColumn("apart", F.coalesce("part", "doc") != F.coalesce("lead_part", "leader")))
-    named = stored(named, "named-groups")  # so that the join may split a large group, which a following count would forbid
+    # Stored before the count by leader, which would keep the join from splitting a large group.
+    named = stored(named, "named-groups")
     blocks = [F.ceil(F.sum(size) / BLOCK).cast("int").alias(name)
               for size, name in ((F.when(F.col("apart"), F.col("size")), "rows"), (F.col("size"), "columns"))]
     spans = named.groupBy("leader").agg(*blocks, F.count("*").alias("n")).where("rows > 0 and n > 1")
