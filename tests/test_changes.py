@@ -237,3 +237,18 @@ def test_a_final_newline_counts_in_lengths_and_patterns(spark):
     row = spark.createDataFrame([("ab  \n", "ab\\\n", "ab  ")], "a string, b string, c string").select(
         stored_length("a"), ends_in_lone_escape("b"), stored_length("c")).first()
     assert tuple(row) == (5, False, 2)
+
+
+def test_change_jobs_write_the_changed_ledger(spark):
+    from tillbook.plans import change_jobs
+
+    folder = tempfile.mkdtemp(prefix="tillbook-test-")
+    write_ledger(edge_ledger(spark), folder)
+    rows = [(1, P, "add", None, 1, "Books", "5"), (2, P, "add", None, 99, "Nowhere", "5")]  # made-up posts
+    posts(spark, "category_posts", rows).write.parquet(os.path.join(folder, "category_posts.parquet"))
+    result = change_jobs.add_categories(spark, folder)
+    assert {r.seq: r.accepted for r in result.collect()} == {1: True, 2: False}
+    written = os.path.dirname(os.path.dirname(result.inputFiles()[0].removeprefix("file://")))
+    assert "Books" in {r.name for r in read_ledger(spark, written).categories.collect()}
+    assert [r.seq for r in spark.read.parquet(os.path.join(written, "rejects.parquet")).collect()] == [2]
+    assert "Books" not in {r.name for r in read_ledger(spark, folder).categories.collect()}

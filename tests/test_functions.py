@@ -21,6 +21,9 @@ AMOUNTS = {
     " 12abc": Decimal("12.00"),
     "1,200.50": Decimal("1.00"),
     "$5": Decimal("0.00"),
+    "0e99999999999": Decimal("0.00"),
+    "1e-99999999999": Decimal("0.00"),
+    "1e99999999999": None,
     "": Decimal("0.00"),
     None: Decimal("0.00"),
     "1_000.5": Decimal("1000.50"),

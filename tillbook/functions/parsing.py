@@ -48,7 +48,10 @@ def lenient_amount(text: Column | str) -> Column:
     NULL text reads 0.00.  The result is NULL when the rounded value does not
     fit DECIMAL(12,2), i.e. its magnitude reaches 10^10.
     """
-    return _prefix(_col(text), AMOUNT_PREFIX).try_cast(MONEY)
+    found = _prefix(_col(text), AMOUNT_PREFIX)
+    # Zero and numbers far below a cent, whose exponents a cast may not take.
+    tiny = found.rlike(r"^[+-]?[0.]+([eE].*)?$") | found.rlike(r"[eE]-0*[1-9]\d{3,}$")
+    return F.when(tiny, F.lit("0")).otherwise(found).try_cast(MONEY)
 
 
 def lenient_id(text: Column | str) -> Column:

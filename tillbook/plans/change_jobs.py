@@ -1,9 +1,10 @@
 """Change jobs: apply one request table to a ledger folder.
 
 Each query function ``name(spark, folder)`` returns the per-post (or per-key)
-outcome of applying the folder's request table to the folder's ledger.
+outcome of applying the folder's request table to the folder's ledger; the
+changed ledger lies beside the outcome, in a new folder below the checkpoint root.
 
-:func:`run_change` is the production form.  It reads a ledger folder and a
+:func:`run_change` does the work for folders of your choice.  It reads a ledger folder and a
 request folder, skips posts already applied to that ledger (their ``seq`` is
 recorded next to the tables), computes the new ledger, and writes the tables,
 the rejects ``(seq, table, rule, column)`` and the updated applied-seq list
@@ -25,6 +26,7 @@ from tillbook.operators import changes, sequenced
 from tillbook.plans.post_jobs import LENIENT_AMOUNT_SQL, STRICT_ID_SQL
 from tillbook.plans.report_jobs import LENIENT_ID_SQL
 from tillbook.schema import LEDGER_TABLES, REQUEST_SCHEMAS, Ledger
+from tillbook.session import scratch_folder
 from tillbook.sources import read_ledger, read_requests, table_exists, table_path, write_ledger, write_table
 from tillbook.sources.parquet import high_water_mark
 
@@ -77,8 +79,8 @@ CHANGES: dict[str, Callable[[Ledger, DataFrame], changes.Change]] = {
 
 
 def _apply(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    ledger = read_ledger(spark, folder)
-    return CHANGES[name](ledger, read_requests(spark, folder, SOURCES[name])).outcome
+    """Write the changed ledger to a new scratch folder and return the outcome written there."""
+    return run_change(spark, name, folder, folder, scratch_folder(spark, name))
 
 
 def add_users(spark: SparkSession, folder: str) -> DataFrame:
