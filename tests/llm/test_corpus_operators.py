@@ -171,3 +171,22 @@ def test_hashes_do_not_depend_on_where_words_stand():
     words = near_text.word_hashes("Again, the SAME the same")
     assert words[1] == words[3] and words[2] == words[4] and len(near_text.shingles(words, 9)) == 1
     assert (near_text.sketch(words) != 0).all()
+
+
+def test_near_copies_of_one_text_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(90):  # made-up copies with up to ten words changed
+        words = list(base)
+        for at in rng.choice(len(base), i % 11, replace=False):
+            words[at] = f"x{rng.integers(10**6)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i:i + 4]) for i in range(117)} for t in texts]
+    low = list(range(len(sets)))
+    for _ in sets:  # spread the lowest id over the links
+        low = [min(low[j] for j, other in enumerate(sets) if 100 * len(own & other) >= 80 * len(own | other))
+               for own in sets]
+    found = near_text.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=4)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(low))
+    assert 1 < len(set(low)) < len(low)
