@@ -252,3 +252,15 @@ def test_change_jobs_write_the_changed_ledger(spark):
     assert "Books" in {r.name for r in read_ledger(spark, written).categories.collect()}
     assert [r.seq for r in spark.read.parquet(os.path.join(written, "rejects.parquet")).collect()] == [2]
     assert "Books" not in {r.name for r in read_ledger(spark, folder).categories.collect()}
+
+
+def test_new_expense_ids_are_distinct_above_old_ones_and_in_seq_order(spark, odd):
+    from tillbook.plans.post_jobs import assign_ids
+
+    rows = sorted((r.seq, r.id) for r in assign_ids(spark, odd).collect())
+    seqs = {r.seq for r in spark.read.parquet(os.path.join(odd, "expense_posts.parquet")).select("seq").collect()}
+    highest = spark.read.parquet(os.path.join(odd, "expenses.parquet")).agg(F.max("id")).first()[0]
+    ids = [new for _, new in rows]
+    assert [seq for seq, _ in rows] == sorted(s for s in seqs if s is not None)
+    assert min(ids) > highest
+    assert all(a < b for a, b in zip(ids, ids[1:]))
