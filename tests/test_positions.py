@@ -1,4 +1,4 @@
-"""Numbering rows within groups across range partitions, checked by brute force."""
+"""Numbering rows within groups cut into cells, checked by brute force."""
 
 import random
 
@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from tillbook.operators.positions import number_within
 
 
+def tens():
+    """Tens of ts; rows without one lead a descending order, in blocks of 100 ids."""
+    return F.struct(F.col("ts").isNull(), F.coalesce(F.floor(F.col("ts") / 10), F.floor(F.col("id") / 100)))
+
+
 def test_hot_group_split_across_partitions(spark):
     rng = random.Random(7)
     rows = []
@@ -18,46 +23,43 @@ def test_hot_group_split_across_partitions(spark):
         rows.append((i, group, ts))
     df = spark.createDataFrame(rows, "id bigint, g bigint, ts bigint")
     order = [F.col("ts").desc_nulls_first(), F.col("id").desc()]
-    got = number_within(df, "g", order, num_partitions=16)
+    got = number_within(df, "g", tens(), order, descending=True, amount="ts")
     expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
-    joined = got.join(expected.select("id", "rn"), "id")
+    so_far = Window.partitionBy("g").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    expected = expected.withColumn("sum", F.coalesce(F.sum("ts").over(so_far), F.lit(0)))
+    joined = got.join(expected.select("id", "rn", "sum"), "id")
     assert joined.count() == len(rows)
-    assert joined.where("rn != position").count() == 0
+    assert joined.where("rn != position or sum != total").count() == 0
 
 
 def test_single_row_groups_and_empty_input(spark):
     df = spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "id bigint, g bigint")
-    got = number_within(df, "g", [F.col("id").asc()], num_partitions=8)
+    got = number_within(df, "g", F.lit(0), [F.col("id").asc()])
     assert sorted(tuple(r) for r in got.select("id", "position").collect()) == [(1, 1), (2, 1), (3, 1)]
     empty = spark.createDataFrame([], "id bigint, g bigint")
-    assert number_within(empty, "g", [F.col("id").asc()]).count() == 0
-
-
-def test_exact_repeats_are_dropped_across_arrow_batches(spark):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
-        rng = random.Random(11)
-        base = [(i, 1 if i % 3 else rng.randint(2, 9), rng.choice([None, rng.randint(0, 50)]),
-                 rng.choice([None, "x", "y"])) for i in range(400)]
-        # Every fifth row is delivered two or three times, identical.
-        rows = base + [r for r in base if r[0] % 5 == 0] + [r for r in base if r[0] % 25 == 0]
-        rng.shuffle(rows)
-        df = spark.createDataFrame(rows, "id bigint, g bigint, ts bigint, note string")
-        order = [F.col("ts").desc_nulls_first(), F.col("id").desc()]
-        got = number_within(df, "g", order, num_partitions=8, repeat_key="id")
-        expected = df.dropDuplicates().withColumn(
-            "rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
-        assert got.count() == len(base)
-        joined = got.join(expected.select("id", "rn"), "id")
-        assert joined.count() == len(base)
-        assert joined.where("rn != position").count() == 0
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert number_within(empty, "g", F.lit(0), [F.col("id").asc()]).count() == 0
+
+
+def test_exact_repeats_count_once(spark):
+    rng = random.Random(11)
+    base = [(i, 1 if i % 3 else rng.randint(2, 9), rng.choice([None, rng.randint(0, 50)]),
+             rng.choice([None, "x", "y"])) for i in range(400)]
+    # Every fifth row is delivered two or three times, identical.
+    rows = base + [r for r in base if r[0] % 5 == 0] + [r for r in base if r[0] % 25 == 0]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "id bigint, g bigint, ts bigint, note string").dropDuplicates()
+    order = [F.col("ts").desc_nulls_first(), F.col("id").desc()]
+    got = number_within(df, "g", tens(), order, descending=True)
+    expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert got.count() == len(base)
+    joined = got.join(expected.select("id", "rn"), "id")
+    assert joined.count() == len(base)
+    assert joined.where("rn != position").count() == 0
 
 
 def test_one_group_holding_every_row(spark):
     df = spark.range(0, 5000).select(F.col("id"), F.lit(7).cast("bigint").alias("g"))
-    got = number_within(df, "g", [F.col("id").desc()], num_partitions=12)
+    got = number_within(df, "g", F.floor(F.col("id") / 100), [F.col("id").desc()], descending=True)
     rows = got.select("id", "position").collect()
     assert len(rows) == 5000
     assert all(r.position == 5000 - r.id for r in rows)

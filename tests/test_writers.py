@@ -6,7 +6,7 @@ import tempfile
 from support import rows_of
 from tillbook.operators import quality, reports
 from tillbook.operators.quarantine import ingest
-from tillbook.plans import batch_jobs, post_jobs, quality_jobs
+from tillbook.plans import batch_jobs, post_jobs, quality_jobs, report_jobs
 from tillbook.sources import read_ledger
 
 
@@ -40,7 +40,7 @@ def test_cascade_audit_and_post_quarantine_writers(spark, odd):
 
 def test_home_page_writer_writes_its_lists(spark, sf0001):
     out = fresh()
-    header = batch_jobs.run_home_page_report(spark, sf0001, out)
+    header = report_jobs.run_home_page_report(spark, sf0001, out)
     ledger = read_ledger(spark, sf0001)
     assert rows_of(header) == rows_of(reports.home_page(ledger))
     assert rows_of(spark.read.parquet(f"{out}/category_overview.parquet")) == rows_of(reports.category_overview(ledger))

@@ -2,137 +2,70 @@
 
 ``row_number().over(Window.partitionBy(group).orderBy(...))`` sends every row
 of a group to one task.  When one budget owns a third of all expenses, that
-task sorts a third of the table alone.  This operator numbers rows in two
-passes instead:
+task sorts a third of the table alone.  Here the caller names a *cell* for each
+row, a coarse prefix of the order such as the hour of an entry:
 
-1. ``repartitionByRange`` on (group, order) and a sort within partitions.  The
-   range bounds are sampled on the whole composite key, so a hot group is cut
-   across many partitions; each holds a contiguous slice of the global order.
-2. A vectorised pass (``mapInPandas``, Arrow batches) numbers rows inside each
-   partition, restarting at every new group.
-3. A group that started in an earlier partition needs the count of its rows
-   there; the numbered rows give each partition's count per group.  Only a
-   group crossing a partition boundary gets a carry-over, and each boundary
-   is crossed by at most one group, so the carry table has fewer rows than
-   there are partitions.  It is broadcast: its size is bounded by the
-   partition count, not by the data.
+1. Rows are counted per group and cell (combined before the shuffle), and a
+   window over those counts says how many rows of the group lie in earlier cells.
+2. ``row_number`` runs within each cell, and the two are added.
 
-The numbered rows are checkpointed (written once to the shared checkpoint
-folder) so the summary and the final join read identical partitions, and a
-lost executor recomputes nothing upstream.  The final number is the local
-number plus the carry-over; the result is exact for any skew and does one
-shuffle of the data.
+A hot group is so spread over as many tasks as it has cells, whatever its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tillbook.session import checkpoint_root
+# Rows without a time are told apart by blocks of this many ids.
+ID_BLOCK = 1 << 16
 
-_PID = "_position_pid"
-_LOCAL = "_position_local"
-_CARRY = "_position_carry"
 
-
-def _repeats(hashes: np.ndarray, previous: int | None) -> np.ndarray:
-    """Rows whose repeat key equals the row just before them."""
-    before = np.empty_like(hashes)
-    before[1:] = hashes[:-1]
-    same = hashes == before
-    if previous is None:
-        same[0] = False
-    else:
-        same[0] = hashes[0] == previous
-    return same
-
-
-def _local_numbers(group: str, repeat_key: str | None):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        last_key = None
-        last_n = 0
-        previous = None
-        for pdf in batches:
-            if repeat_key is not None and len(pdf):
-                hashes = pdf[repeat_key].to_numpy(dtype=np.int64)
-                repeated = _repeats(hashes, previous)
-                previous = int(hashes[-1])
-                pdf = pdf[~repeated]
-            n = len(pdf)
-            if n == 0:
-                yield pdf.assign(**{_PID: np.int32(pid), _LOCAL: np.int64(0)})
-                continue
-            keys = pdf[group].to_numpy()
-            idx = np.arange(n, dtype=np.int64)
-            new = np.ones(n, dtype=bool)
-            new[1:] = keys[1:] != keys[:-1]
-            if last_key is not None and keys[0] == last_key:
-                new[0] = False
-            start = np.maximum.accumulate(np.where(new, idx, -1))
-            local = np.where(start < 0, last_n + idx + 1, idx - start + 1)
-            last_key, last_n = keys[-1], int(local[-1])
-            yield pdf.assign(**{_PID: np.full(n, pid, dtype=np.int32), _LOCAL: local})
-
-    return run
+def time_cell(time: str, *ties: Column, key: str = "id") -> Column:
+    """The hour of ``time``; rows without one lie after all others, by ``ties`` and blocks of ids."""
+    missing = F.col(time).isNull()
+    return F.struct(
+        missing.alias("missing"),
+        F.coalesce(F.to_date(time), F.lit("1970-01-01").cast("date")).alias("day"),
+        F.coalesce(F.hour(time), F.lit(0)).alias("hour"),
+        *[F.when(missing, tie).otherwise(F.lit(0)).alias(f"tie{i}") for i, tie in enumerate(ties)],
+        F.when(missing, F.floor(F.col(key) / ID_BLOCK)).otherwise(F.lit(0)).alias("block"),
+    )
 
 
 def number_within(
-    df: DataFrame,
+    rows: DataFrame,
     group: str,
+    cell: Column,
     order: Sequence[Column],
+    descending: bool = False,
     name: str = "position",
-    num_partitions: int | None = None,
-    repeat_key: str | None = None,
+    amount: str | None = None,
+    total: str = "total",
 ) -> DataFrame:
     """Add ``name``: 1-based row number within ``group`` following ``order``.
 
-    ``order`` must make the order total within a group apart from exact
-    repeats (end it with a unique key), and ``group`` must not be NULL.  With
-    ``repeat_key`` (a bigint column that identifies a row, such as an id whose
-    equal values are known to be copies), repeated rows count once: they share
-    every sort key, so they arrive next to each other in one partition and
-    are dropped in the numbering pass, saving a separate deduplicating
-    shuffle.
+    Rows of a lower ``cell`` (of a higher one if ``descending``) must come first
+    in ``order``, which must be total within a group.  ``group`` and ``cell``
+    must not be NULL.  With ``amount``, ``total`` is the sum of that column up to
+    and including the row; NULL adds nothing.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(group).asc(), *order]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-
-    out_schema = T.StructType(
-        list(df.schema.fields)
-        + [T.StructField(_PID, T.IntegerType(), False), T.StructField(_LOCAL, T.LongType(), False)]
-    )
-    # The numbered rows are written once to the shared checkpoint folder.  The
-    # summary and the final join must see the same partitions; two separately
-    # planned range exchanges may sample different bounds, and exchange reuse
-    # is not guaranteed once adaptive execution re-plans a join below it.
-    checkpoint_root(spark)
-    local = ranged.mapInPandas(_local_numbers(group, repeat_key), out_schema).checkpoint(eager=True)
-
-    per_part = local.groupBy(_PID, group).agg(F.max(_LOCAL).alias("_n"))
-    # Rows of the same group in earlier partitions, per (partition, group).
-    # Only a group that continues from an earlier partition has a non-zero
-    # carry, and each partition boundary is crossed by at most one group, so
-    # the kept rows number fewer than the partitions: a proven broadcast bound.
-    # The window runs over the per-(partition, group) counts, partitioned by
-    # group; a hot group has at most one row per partition there.
-    earlier = Window.partitionBy(group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        per_part.withColumn(_CARRY, F.sum("_n").over(earlier))
-        .where(F.col(_CARRY) > 0)
-        .select(_PID, group, _CARRY)
+    rows = rows.withColumn("_cell", cell)
+    value = F.coalesce(F.col(amount), F.lit(0)) if amount else F.lit(0)
+    cells = rows.groupBy(group, "_cell").agg(F.count("*").alias("_rows"), F.sum(value).alias("_sum"))
+    by_cell = F.col("_cell").desc() if descending else F.col("_cell").asc()
+    earlier = Window.partitionBy(group).orderBy(by_cell).rowsBetween(Window.unboundedPreceding, -1)
+    starts = cells.select(
+        group, "_cell",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
+        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_before"),
     )
-    numbered = local.join(F.broadcast(carry), [_PID, group], "left")
-    return numbered.withColumn(
-        name, (F.col(_LOCAL) + F.coalesce(F.col(_CARRY), F.lit(0))).cast("bigint")
-    ).drop(_PID, _LOCAL, _CARRY)
+    inside = Window.partitionBy(group, "_cell").orderBy(*order)
+    numbered = rows.join(starts, [group, "_cell"]).withColumn(
+        name, (F.col("_rows_before") + F.row_number().over(inside)).cast("bigint"))
+    if amount:
+        so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        numbered = numbered.withColumn(total, F.col("_sum_before") + F.sum(value).over(so_far))
+    return numbered.drop("_cell", "_rows_before", "_sum_before")

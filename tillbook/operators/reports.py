@@ -20,12 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import balance_status, date_text, deposit_type, time_text
-from tillbook.operators.positions import number_within
-from tillbook.operators.spend import budget_allocations, category_spend
+from tillbook.operators.positions import ID_BLOCK, number_within, time_cell
+from tillbook.operators.spend import budget_allocations, category_spend, distinct_rows
 from tillbook.schema import MONEY, MONEY_SUM, Ledger
 
 Ids = Iterable[int] | DataFrame | None
@@ -191,10 +191,20 @@ def expenses_total(ledger: Ledger, budget_ids: Ids = None) -> DataFrame:
     )
 
 
-def _listing_order(corrected: bool) -> list[Column]:
+def _numbered_listing(rows: DataFrame, group: str, corrected: bool) -> DataFrame:
+    """Number a spending list newest first; undated rows lead it."""
     if corrected:
-        return [F.col("_ts").desc_nulls_first(), F.col("id").desc()]
-    return [F.col("date").desc_nulls_first(), F.col("time").desc_nulls_first(), F.col("id").desc()]
+        order = [F.col("_ts").desc_nulls_first(), F.col("id").desc()]
+        return number_within(rows, group, time_cell("_ts"), order, descending=True)
+    order = [F.col("date").desc_nulls_first(), F.col("time").desc_nulls_first(), F.col("id").desc()]
+    undated = F.col("date").isNull()
+    cell = F.struct(
+        undated.alias("undated"),
+        F.coalesce("date", F.lit("")).alias("date"),
+        F.coalesce(F.substring("time", 1, 2), F.lit("")).alias("hour"),
+        F.when(undated, F.floor(F.col("id") / ID_BLOCK)).otherwise(F.lit(0)).alias("block"),
+    )
+    return number_within(rows, group, cell, order, descending=True)
 
 
 def budget_transactions(ledger: Ledger, corrected: bool = False, budget_ids: Ids = None) -> DataFrame:
@@ -208,7 +218,7 @@ def budget_transactions(ledger: Ledger, corrected: bool = False, budget_ids: Ids
     cats = categories.select(
         F.col("id").alias("category_id"), "budget_id", F.col("name").alias("category_name")
     )
-    rows = expenses.join(cats, "category_id", "inner").select(
+    rows = distinct_rows(expenses).join(cats, "category_id", "inner").select(
         "budget_id",
         "id",
         "amount",
@@ -218,9 +228,7 @@ def budget_transactions(ledger: Ledger, corrected: bool = False, budget_ids: Ids
         "category_name",
         F.col("date").alias("_ts"),
     )
-    # Expense rows that share an id are copies; they sort next to each other
-    # and are dropped while numbering instead of by a separate shuffle.
-    numbered = number_within(rows, "budget_id", _listing_order(corrected), repeat_key="id")
+    numbered = _numbered_listing(rows, "budget_id", corrected)
     return numbered.select(
         "budget_id", "id", "position", "amount", "description", "date", "time", "category_name"
     )
@@ -230,7 +238,7 @@ def category_transactions(ledger: Ledger, corrected: bool = False, category_ids:
     """Each category's own expenses, numbered newest first (see budget_transactions)."""
     categories = _restrict(ledger.categories, "id", category_ids)
     expenses = _restrict(ledger.expenses, "category_id", category_ids)
-    rows = expenses.join(
+    rows = distinct_rows(expenses).join(
         categories.select(F.col("id").alias("category_id")), "category_id", "left_semi"
     ).select(
         "id",
@@ -241,7 +249,7 @@ def category_transactions(ledger: Ledger, corrected: bool = False, category_ids:
         time_text("date").alias("time"),
         F.col("date").alias("_ts"),
     )
-    numbered = number_within(rows, "category_id", _listing_order(corrected), repeat_key="id")
+    numbered = _numbered_listing(rows, "category_id", corrected)
     return numbered.select("id", "category_id", "position", "description", "amount", "date", "time")
 
 
@@ -260,6 +268,66 @@ def deposit_history(ledger: Ledger, corrected: bool = False, budget_ids: Ids = N
     )
 
 
+def account_statement(ledger: Ledger, budget_ids: Ids = None) -> DataFrame:
+    """Every budget's deposits and expenses in one list, oldest first, with the funds after each.
+
+    Expenses count with the sign reversed.  Entries of the same time list
+    deposits first, then follow their ids; entries without a time come last.
+    """
+    budgets, categories, expenses = _scoped(ledger, budget_ids)
+    owners = budgets.select(F.col("id").alias("budget_id"))
+    paid_in = ledger.deposits.join(owners, "budget_id", "left_semi").select(
+        "budget_id", F.lit("deposit").alias("kind"), "id", "date_time", F.col("amount").alias("change"),
+        F.lit(None).cast("string").alias("category_name"), F.lit(None).cast("string").alias("description"))
+    owned = categories.join(owners, "budget_id", "left_semi").select(
+        F.col("id").alias("category_id"), "budget_id", F.col("name").alias("category_name"))
+    paid_out = distinct_rows(expenses).join(owned, "category_id").select(
+        "budget_id", F.lit("expense").alias("kind"), "id", F.col("date").alias("date_time"),
+        (-F.col("amount")).cast("decimal(12,2)").alias("change"), "category_name", "description")
+    cell = time_cell("date_time", (F.col("kind") == "expense").cast("int"))
+    order = [F.col("date_time").asc_nulls_last(), F.col("kind").asc(), F.col("id").asc()]
+    listed = number_within(paid_in.unionByName(paid_out), "budget_id", cell, order, amount="change", total="funds")
+    return listed.select("budget_id", "position", "kind", "id", "date_time", "change", "category_name",
+                         "description", _money_sum(F.col("funds")).alias("funds"))
+
+
+def monthly_budget_report(ledger: Ledger, budget_ids: Ids = None) -> DataFrame:
+    """Per budget and month with entries: money in and out, spending against plan, closing funds.
+
+    The plan is the sum of the budget's allocations, the same every month.
+    Undated expenses form one further row with a NULL month and no plan, whose
+    closing funds cover all entries.
+    """
+    budgets, categories, expenses = _scoped(ledger, budget_ids)
+    owners = budgets.select(F.col("id").alias("budget_id"))
+    amount = F.col("amount")
+
+    def month(time: str) -> Column:
+        return F.trunc(F.to_date(time), "month").alias("month")
+
+    paid_in = ledger.deposits.select("budget_id", month("date_time"), "amount").groupBy("budget_id", "month").agg(
+        F.sum(F.when(amount > 0, amount)).alias("deposited"), F.sum(F.when(amount < 0, amount)).alias("withdrawn"))
+    # Summed per category first, so that a hot category sends one row per month and task.
+    by_category = (distinct_rows(expenses.select("category_id", "id", "amount", "date"))
+                   .groupBy("category_id", month("date")).agg(F.sum("amount").alias("spent")))
+    paid_out = by_category.join(
+        categories.select(F.col("id").alias("category_id"), "budget_id"), "category_id"
+    ).select("budget_id", "month", "spent", F.lit(True).alias("has_expenses"))
+    sums = (paid_in.unionByName(paid_out, allowMissingColumns=True).groupBy("budget_id", "month")
+            .agg(*[F.coalesce(F.sum(c), _zero()).alias(c) for c in ("deposited", "withdrawn", "spent")],
+                 F.max("has_expenses").alias("has_expenses"))
+            .join(owners, "budget_id", "left_semi"))
+    so_far = (Window.partitionBy("budget_id").orderBy(F.col("month").asc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    closing = F.sum(F.col("deposited") + F.col("withdrawn") - F.col("spent")).over(so_far)
+    rows = sums.withColumn("closing_funds", closing).where("month is not null or has_expenses")
+    planned = F.when(F.col("month").isNotNull(), F.coalesce("allocated", _zero()))
+    return rows.join(budget_allocations(categories), "budget_id", "left").select(
+        "budget_id", "month", *[_money_sum(F.col(c)).alias(c) for c in ("deposited", "withdrawn", "spent")],
+        _money_sum(planned).alias("planned"), _money_sum(planned - F.col("spent")).alias("plan_left"),
+        _money_sum(F.col("closing_funds")).alias("closing_funds"))
+
+
 def deposit_summary(ledger: Ledger, budget_ids: Ids = None) -> DataFrame:
     """Per existing budget: how many deposits and withdrawals it has and their sums.
 

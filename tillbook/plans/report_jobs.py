@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import lenient_id
 from tillbook.operators import reports
-from tillbook.sources import read_ledger, read_requests
+from tillbook.session import scratch_folder
+from tillbook.sources import read_ledger, read_requests, table_path, write_table
 
 # Distinct expense rows, used by every statement below.
 _EXPENSES = "e AS (SELECT DISTINCT * FROM expenses)"
@@ -181,6 +182,50 @@ SELECT c.id, c.budget_id, c.name, c.amount FROM categories c WHERE c.id IN (SELE
 """
 
 
+# Deposits and distinct expenses of existing budgets; an expense's change is negative.
+_ENTRIES = f"""{_EXPENSES},
+entries AS (
+  SELECT budget_id, 'deposit' AS kind, id, date_time, amount AS change,
+         NULL AS category_name, NULL AS description FROM deposits
+  UNION ALL
+  SELECT c.budget_id, 'expense', e.id, e.date, -e.amount, c.name, e.description
+  FROM e JOIN categories c ON c.id = e.category_id),
+owned AS (SELECT * FROM entries WHERE budget_id IN (SELECT id FROM budgets))"""
+
+ACCOUNT_STATEMENT_SQL = f"""
+WITH {_ENTRIES}
+SELECT budget_id, ROW_NUMBER() OVER up_to AS position, kind, id, date_time,
+       CAST(change AS DECIMAL(12,2)) AS change, category_name, description,
+       CAST(COALESCE(SUM(change) OVER up_to, 0) AS DECIMAL(22,2)) AS funds
+FROM owned
+WINDOW up_to AS (PARTITION BY budget_id ORDER BY date_time NULLS LAST, kind, id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+MONTHLY_BUDGET_REPORT_SQL = f"""
+WITH {_ENTRIES},
+months AS (SELECT DISTINCT budget_id, CAST(date_trunc('month', date_time) AS DATE) AS month
+           FROM owned WHERE date_time IS NOT NULL OR kind = 'expense'),
+plans AS (SELECT budget_id, SUM(amount) AS planned FROM categories GROUP BY budget_id),
+sums AS (
+  SELECT m.budget_id, m.month,
+         COALESCE(SUM(change) FILTER (same AND kind = 'deposit' AND change > 0), 0) AS deposited,
+         COALESCE(SUM(change) FILTER (same AND kind = 'deposit' AND change < 0), 0) AS withdrawn,
+         COALESCE(-SUM(change) FILTER (same AND kind = 'expense'), 0) AS spent,
+         COALESCE(SUM(change), 0) AS closing_funds
+  FROM months m JOIN (SELECT *, CAST(date_trunc('month', date_time) AS DATE) AS own FROM owned) o
+    ON o.budget_id = m.budget_id AND (m.month IS NULL OR o.own <= m.month),
+  LATERAL (SELECT o.own IS NOT DISTINCT FROM m.month AS same)
+  GROUP BY m.budget_id, m.month)
+SELECT s.budget_id, month, CAST(deposited AS DECIMAL(22,2)) AS deposited,
+       CAST(withdrawn AS DECIMAL(22,2)) AS withdrawn, CAST(spent AS DECIMAL(22,2)) AS spent,
+       CAST(CASE WHEN month IS NOT NULL THEN COALESCE(planned, 0) END AS DECIMAL(22,2)) AS planned,
+       CAST(CASE WHEN month IS NOT NULL THEN COALESCE(planned, 0) - spent END AS DECIMAL(22,2)) AS plan_left,
+       CAST(closing_funds AS DECIMAL(22,2)) AS closing_funds
+FROM sums s LEFT JOIN plans p ON p.budget_id = s.budget_id
+"""
+
+
 def category_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Allocated, spent and left in each category of every budget (NULLs kept)."""
     return reports.category_overview(read_ledger(spark, folder))
@@ -274,6 +319,25 @@ def category_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return reports.category_lookup(ledger.categories, ids)
 
 
+def account_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Every budget's deposits and expenses, oldest first, with the funds after each."""
+    return reports.account_statement(read_ledger(spark, folder))
+
+
+def monthly_budget_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each budget month by month: money in and out, spending against plan, closing funds."""
+    return reports.monthly_budget_report(read_ledger(spark, folder))
+
+
 def home_page_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Home page header and plain estimate for every budget."""
-    return reports.home_page(read_ledger(spark, folder))
+    """Home page header and plain estimate for every budget; its lists are written beside it."""
+    return run_home_page_report(spark, folder, scratch_folder(spark, "home_page"))
+
+
+def run_home_page_report(spark: SparkSession, folder: str, out_folder: str) -> DataFrame:
+    """Write the home page header rows and its two lists for every budget."""
+    ledger = read_ledger(spark, folder)
+    write_table(reports.home_page(ledger), out_folder, "home_page")
+    write_table(reports.category_overview(ledger), out_folder, "category_overview")
+    write_table(reports.budget_transactions(ledger), out_folder, "budget_transactions")
+    return spark.read.parquet(table_path(out_folder, "home_page"))
