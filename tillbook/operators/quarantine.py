@@ -26,7 +26,8 @@ from tillbook.operators.quality import (
     table_counts,
 )
 from tillbook.schema import LEDGER_TABLES, PARENTS, UNIQUE, Ledger
-from tillbook.session import materialize
+from tillbook.session import materialize, scratch_folder
+from tillbook.sources.parquet import read_table, write_table
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,13 @@ def ingest(ledger: Ledger) -> Ingested:
     written once (checkpointed) and every later step reads it instead of
     repeating the parent's plan.
     """
-    distinct = {t: ledger.table(t).dropDuplicates() for t in LEDGER_TABLES}
+    spark = ledger.users.sparkSession
+    # Repeats are dropped once; all later steps read the written rows.
+    folder = scratch_folder(spark, "distinct")
+    distinct = {}
+    for table in LEDGER_TABLES:
+        write_table(ledger.table(table).dropDuplicates(), folder, table)
+        distinct[table] = read_table(spark, folder, table)
     reasons: list[DataFrame] = []
     bad_ids: dict[str, DataFrame] = {}
     kept: dict[str, DataFrame] = {}
@@ -91,7 +98,6 @@ def ingest(ledger: Ledger) -> Ingested:
         bad_ids[table] = table_reasons.select("id").distinct()
         kept[table] = rows.join(bad_ids[table], "id", "left_anti")
     quarantine = _union(reasons)
-    spark = ledger.users.sparkSession
     counts = table_counts(
         spark,
         {

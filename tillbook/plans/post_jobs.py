@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import posts
 from tillbook.plans.report_jobs import LENIENT_ID_SQL
+from tillbook.session import scratch_folder
 from tillbook.sources import high_water_mark, read_ledger, read_requests, write_table
 
 # Lenient amount reading of typed text, in DuckDB's dialect.
@@ -92,16 +93,17 @@ def parse_post_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every missing, oversized or unreadable field of the request rows."""
-    return posts.check_posts(
-        *[read_requests(spark, folder, name) for name in
-          ("signups", "budget_posts", "category_posts", "expense_posts", "deposit_posts")]
-    )
+    """Every missing, oversized or unreadable field of the request rows, written to a new folder."""
+    return spark.read.parquet(run_check_posts(spark, folder, scratch_folder(spark, "check_posts")))
 
 
 def run_check_posts(spark: SparkSession, folder: str, out_folder: str) -> str:
     """Write failing fields as ``post_quarantine.parquet`` in ``out_folder``."""
-    return write_table(check_posts(spark, folder), out_folder, "post_quarantine")
+    failing = posts.check_posts(
+        *[read_requests(spark, folder, name) for name in
+          ("signups", "budget_posts", "category_posts", "expense_posts", "deposit_posts")]
+    )
+    return write_table(failing, out_folder, "post_quarantine")
 
 
 def apply_defaults(spark: SparkSession, folder: str) -> DataFrame:

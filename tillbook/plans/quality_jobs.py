@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import quality
+from tillbook.operators.loading import renumber
 from tillbook.operators.quarantine import ingest
+from tillbook.session import scratch_folder
 from tillbook.sources import read_ledger, write_ledger, write_table
 
 CHECK_REQUIRED_SQL = """
@@ -127,8 +129,8 @@ def _first_holder(table: str, passing: str, column: str) -> str:
     )
 
 
-INGEST_LEDGER_SQL = f"""
-WITH
+# The rows of each table that pass every rule: uk, bk, ck, ek and dk.
+_CLEAN = f"""
 u0 AS (SELECT DISTINCT * FROM users),
 u_ok AS (SELECT * FROM u0 WHERE username IS NOT NULL AND password IS NOT NULL
          AND length(rtrim(username, ' ')) <= 24 AND length(rtrim(password, ' ')) <= 50),
@@ -154,7 +156,10 @@ ek AS (SELECT * FROM e0 WHERE category_id IS NOT NULL AND description IS NOT NUL
        AND category_id IN (SELECT id FROM ck)),
 d0 AS (SELECT DISTINCT * FROM deposits),
 dk AS (SELECT * FROM d0 WHERE budget_id IS NOT NULL AND amount IS NOT NULL AND date_time IS NOT NULL
-       AND budget_id IN (SELECT id FROM bk)),
+       AND budget_id IN (SELECT id FROM bk))"""
+
+INGEST_LEDGER_SQL = f"""
+WITH {_CLEAN},
 n AS (
   SELECT 'users' AS "table", (SELECT COUNT(*) FROM users) AS r, (SELECT COUNT(*) FROM u0) AS d, (SELECT COUNT(*) FROM uk) AS k
   UNION ALL SELECT 'budgets', (SELECT COUNT(*) FROM budgets), (SELECT COUNT(*) FROM b0), (SELECT COUNT(*) FROM bk)
@@ -165,6 +170,20 @@ n AS (
 SELECT "table", r AS rows_read, r - d AS repeats, d - k AS rows_quarantined, k AS rows_kept FROM n
 """
 
+LOAD_LEDGER_SQL = f"""
+WITH {_CLEAN},
+u AS (SELECT id, ROW_NUMBER() OVER (ORDER BY id) AS n FROM uk),
+b AS (SELECT id, user_id, ROW_NUMBER() OVER (ORDER BY id) AS n FROM bk),
+c AS (SELECT id, budget_id, ROW_NUMBER() OVER (ORDER BY id) AS n FROM ck),
+e AS (SELECT id, category_id, ROW_NUMBER() OVER (ORDER BY id) AS n FROM ek),
+d AS (SELECT id, budget_id, ROW_NUMBER() OVER (ORDER BY id) AS n FROM dk)
+SELECT 'users' AS "table", id AS source_id, n AS id, NULL::BIGINT AS parent_id FROM u
+UNION ALL SELECT 'budgets', b.id, b.n, u.n FROM b JOIN u ON u.id = b.user_id
+UNION ALL SELECT 'categories', c.id, c.n, b.n FROM c JOIN b ON b.id = c.budget_id
+UNION ALL SELECT 'expenses', e.id, e.n, c.n FROM e JOIN c ON c.id = e.category_id
+UNION ALL SELECT 'deposits', d.id, d.n, b.n FROM d JOIN b ON b.id = d.budget_id
+"""
+
 
 def check_required(spark: SparkSession, folder: str) -> DataFrame:
     """NULLs in the ledger's NOT NULL columns."""
@@ -187,13 +206,13 @@ def check_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """All constraint violations of the ledger in one list."""
-    return quality.ledger_audit(read_ledger(spark, folder))
+    """All constraint violations of the ledger in one list, written to a new folder."""
+    return spark.read.parquet(run_ledger_audit(spark, folder, scratch_folder(spark, "ledger_audit")))
 
 
 def run_ledger_audit(spark: SparkSession, folder: str, out_folder: str) -> str:
     """Write the violation list as ``violations.parquet`` in ``out_folder``."""
-    return write_table(ledger_audit(spark, folder), out_folder, "violations")
+    return write_table(quality.ledger_audit(read_ledger(spark, folder)), out_folder, "violations")
 
 
 def balance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,9 +226,8 @@ def users_without_budget(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enforce_cascades(spark: SparkSession, folder: str) -> DataFrame:
-    """Per table: rows in, kept and removed when orphans are cascaded away."""
-    ledger = read_ledger(spark, folder)
-    return quality.cascade_counts(ledger, quality.cascade(ledger))
+    """Cascade orphans away into a new ledger; per table the rows in, kept and removed."""
+    return run_enforce_cascades(spark, folder, scratch_folder(spark, "enforce_cascades"))
 
 
 def run_enforce_cascades(spark: SparkSession, folder: str, out_folder: str) -> DataFrame:
@@ -220,8 +238,8 @@ def run_enforce_cascades(spark: SparkSession, folder: str, out_folder: str) -> D
 
 
 def ingest_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Per table: rows read, exact repeats, quarantined and kept rows."""
-    return ingest(read_ledger(spark, folder)).counts
+    """Write a clean ledger and its quarantine; per table the rows read, repeated, quarantined and kept."""
+    return run_ingest_ledger(spark, folder, scratch_folder(spark, "ingest_ledger"))
 
 
 def run_ingest_ledger(spark: SparkSession, folder: str, out_folder: str) -> DataFrame:
@@ -234,3 +252,16 @@ def run_ingest_ledger(spark: SparkSession, folder: str, out_folder: str) -> Data
     write_ledger(result.clean, out_folder)
     write_table(result.quarantine, out_folder, "quarantine")
     return result.counts
+
+
+def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the rows that pass ingestion into an empty ledger: old id, new id and new parent of each."""
+    return run_load_ledger(spark, folder, scratch_folder(spark, "load_ledger"))
+
+
+def run_load_ledger(spark: SparkSession, folder: str, out_folder: str) -> DataFrame:
+    """Write the renumbered ledger, its id marks and ``new_ids.parquet`` into ``out_folder``."""
+    run_ingest_ledger(spark, folder, f"{out_folder}/clean")
+    loaded, new_ids = renumber(read_ledger(spark, f"{out_folder}/clean"))
+    write_ledger(loaded, out_folder)
+    return spark.read.parquet(write_table(new_ids, out_folder, "new_ids"))
