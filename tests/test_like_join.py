@@ -4,7 +4,7 @@ import itertools
 import random
 import re
 
-from tillbook.operators.like_join import first_match, like_matches
+from tillbook.operators.like_join import candidate_pairs, describe_patterns, first_match, like_matches
 
 
 def _regex(pattern):
@@ -67,3 +67,13 @@ def test_prebuilt_index_gives_the_same_matches(spark):
     direct = {tuple(r) for r in first_match(pats, "pattern", users, "name", "uid").collect()}
     probed = {tuple(r) for r in first_match(pats, "pattern", users, "name", "uid", index).collect()}
     assert probed == direct
+
+
+def test_candidates_grow_with_the_names(spark):
+    # Made-up names that all start alike and hold an underscore, so each is a pattern.
+    def candidates(n):
+        names = spark.range(n).selectExpr("format_string('ada_lum%05d', id) as name")
+        described = describe_patterns(names.withColumnRenamed("name", "pattern"), "pattern")
+        return candidate_pairs(described, {"gap"}, names, "name").count()
+
+    assert (candidates(200), candidates(2000)) == (200, 2000)

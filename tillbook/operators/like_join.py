@@ -10,6 +10,8 @@ it could meet:
 kind        pattern side                        name side
 ==========  ==================================  ===============================
 ``eq``      no wildcard: the text itself        the name
+``gap``     only ``_``: all literal characters  the name without the characters at
+            and the places of the wildcards     those places, if its length fits
 ``p1-p3``   literal prefix: its first k chars   first k chars of the name
 ``s1-s3``   literal suffix: its last k chars    last k chars of the name
 ``g1-g3``   a literal run inside: k chars of it every distinct k-gram of the name
@@ -19,7 +21,9 @@ kind        pattern side                        name side
 (k is the run length capped at 3.)  The equi-join on ``(kind, key)`` yields a
 superset of the matches, and the exact ``LIKE`` test then filters it, so the
 result is exact.  The name side only builds the index kinds some pattern
-needs.  Hot keys (many names starting with ``a``) are handled by adaptive
+needs.  User names often hold an underscore, which makes them patterns; under
+``gap`` each meets only the names that differ at that place, so the candidates
+grow with the names.  Hot keys (many names starting with ``a``) are handled by adaptive
 execution, which broadcasts a small pattern side at run time or splits skewed
 partitions.
 """
@@ -48,10 +52,19 @@ _KIND = "_like_kind"
 _KEY = "_like_key"
 _MIN = "_like_min_len"
 _ANY = "_like_open"  # pattern has a % so longer names can match
+_GAPS = "_like_gaps"  # places of the pattern's _ wildcards, from 1
+_DESCRIPTION = (_KIND, _KEY, _CANON, _MIN, _ANY, _GAPS)
 
 
-def describe_patterns(patterns: DataFrame, pattern_col: str) -> DataFrame:
-    """Add the canonical pattern and its candidate key; drop patterns matching nothing."""
+def _gap_key(gaps: Column, literals: Column) -> Column:
+    return F.concat(F.array_join(gaps.cast("array<string>"), ","), F.lit(":"), literals)
+
+
+def describe_patterns(patterns: DataFrame, pattern_col: str, gaps: bool = True) -> DataFrame:
+    """Add the canonical pattern and its candidate key; drop patterns matching nothing.
+
+    Without ``gaps``, patterns are keyed as a prebuilt :class:`NameIndex` holds the names.
+    """
     p = F.col(pattern_col)
     valid = patterns.where(p.isNotNull() & ~ends_in_lone_escape(p))
     d = valid.withColumn(_CANON, canonical_pattern(p))
@@ -76,13 +89,18 @@ def describe_patterns(patterns: DataFrame, pattern_col: str) -> DataFrame:
     pk, pkey = keyed(prefix, "p")
     sk, skey = keyed(suffix, "s", from_end=True)
     gk, gkey = keyed(longest, "g")
+    characters = F.regexp_extract_all(F.col(_CANON), F.lit(r"(?s)(\\.|.)"), 1)
+    places = F.filter(F.sequence(F.lit(1), F.greatest(F.size(characters), F.lit(1))),
+                      lambda i: F.get(characters, i - 1) == "_")
     no_wild = F.length(wild) == 0
     has_prefix = F.coalesce(F.char_length(prefix), F.lit(0)) > 0
     has_suffix = F.coalesce(F.char_length(suffix), F.lit(0)) > 0
     has_run = F.size(runs) > 0
+    has_gaps = F.lit(gaps) & has_run & (F.instr(wild, "%") == 0)
 
     kind = (
         F.when(no_wild, F.lit("eq"))
+        .when(has_gaps, F.lit("gap"))
         .when(has_prefix, pk)
         .when(has_suffix, sk)
         .when(has_run, gk)
@@ -90,6 +108,7 @@ def describe_patterns(patterns: DataFrame, pattern_col: str) -> DataFrame:
     )
     key = (
         F.when(no_wild, F.coalesce(F.try_element_at(runs, F.lit(1)), F.lit("")))
+        .when(has_gaps, _gap_key(places, F.array_join(runs, "")))
         .when(has_prefix, pkey)
         .when(has_suffix, skey)
         .when(has_run, gkey)
@@ -99,6 +118,7 @@ def describe_patterns(patterns: DataFrame, pattern_col: str) -> DataFrame:
         .withColumn(_KEY, key)
         .withColumn(_MIN, run_chars + n_under)
         .withColumn(_ANY, F.instr(wild, "%") > 0)
+        .withColumn(_GAPS, places)
     )
 
 
@@ -137,6 +157,18 @@ def _name_index(texts: DataFrame, text_col: str, kinds: set[str]) -> DataFrame:
     ).drop("_like_entry")
 
 
+def _gap_index(texts: DataFrame, text_col: str, described: DataFrame) -> DataFrame:
+    """Every name under each set of wildcard places that some pattern of its length has."""
+    t = F.col(text_col)
+    places = described.where(F.col(_KIND) == "gap").select(F.col(_MIN).alias("_length"), _GAPS).distinct()
+    met = texts.join(places, F.char_length(t) == F.col("_length"))
+    literals = F.transform(
+        F.sequence(F.lit(1), F.char_length(t)),
+        lambda i: F.when(F.array_contains(_GAPS, i), "").otherwise(F.substring(t, i, F.lit(1))))
+    return (met.withColumn(_KIND, F.lit("gap")).withColumn(_KEY, _gap_key(F.col(_GAPS), F.array_join(literals, "")))
+            .drop("_length", _GAPS))
+
+
 def _length_keys(described: DataFrame, max_len: int) -> DataFrame:
     """Wildcard-only patterns expanded to every name length they allow."""
     upper = F.when(F.col(_ANY), F.greatest(F.lit(max_len), F.col(_MIN))).otherwise(F.col(_MIN))
@@ -150,9 +182,9 @@ def _kinds(described: DataFrame) -> set[str]:
     return {r[0] for r in described.select(_KIND).distinct().collect()}
 
 
-def _pairs(described: DataFrame, kinds: set[str], texts: DataFrame, text_col: str,
-           index: "NameIndex | None" = None) -> DataFrame:
-    """Matching (pattern, text) rows for already described patterns."""
+def candidate_pairs(described: DataFrame, kinds: set[str], texts: DataFrame, text_col: str,
+                    index: "NameIndex | None" = None) -> DataFrame:
+    """Pairs of described patterns and texts that share a candidate key."""
     texts = texts.where(F.col(text_col).isNotNull())
     keyed = described
     if "len" in kinds:
@@ -162,10 +194,20 @@ def _pairs(described: DataFrame, kinds: set[str], texts: DataFrame, text_col: st
         )
     if index is not None:
         entries = index.entries.where(F.col(_KIND).isin(sorted(kinds)))
+    elif kinds == {"gap"}:
+        entries = _gap_index(texts, text_col, described)
     else:
-        entries = _name_index(texts, text_col, kinds)
-    pairs = keyed.join(entries, [_KIND, _KEY], "inner").where(like(text_col, _CANON))
-    return pairs.drop(_KIND, _KEY, _CANON, _MIN, _ANY)
+        entries = _name_index(texts, text_col, kinds - {"gap"})
+        if "gap" in kinds:
+            entries = entries.unionByName(_gap_index(texts, text_col, described))
+    return keyed.join(entries, [_KIND, _KEY], "inner")
+
+
+def _pairs(described: DataFrame, kinds: set[str], texts: DataFrame, text_col: str,
+           index: "NameIndex | None" = None) -> DataFrame:
+    """Matching (pattern, text) rows for already described patterns."""
+    pairs = candidate_pairs(described, kinds, texts, text_col, index)
+    return pairs.where(like(text_col, _CANON)).drop(*_DESCRIPTION)
 
 
 ALL_KINDS = frozenset({"eq", "p1", "p2", "p3", "s1", "s2", "s3", "g1", "g2", "g3", "len"})
@@ -221,7 +263,7 @@ def first_match(
     instead of indexing the names again.
     """
     distinct = patterns.select(pattern_col).where(F.col(pattern_col).isNotNull()).distinct()
-    described = describe_patterns(distinct, pattern_col)
+    described = describe_patterns(distinct, pattern_col, gaps=index is None)
     kinds = _kinds(described)
     spark = patterns.sparkSession
     result = spark.createDataFrame([], T.StructType([
