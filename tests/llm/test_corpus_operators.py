@@ -101,6 +101,17 @@ def test_repeated_passages_are_cut_from_later_documents(spark, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+def test_passages_of_short_clauses_are_found(spark):
+    shout = "! ".join(prose(5, 40).split()) + "!"
+    talk = "Yes. No, never. " + prose(6, 17) + ". Not now."
+    texts = [shout, shout, prose(7, 9) + ". " + talk + " " + prose(8, 9), prose(9, 9) + ". " + talk + " " + prose(10, 9),
+             "ha! " * 50]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in passages.repeated_passages(docs).collect()}
+    assert {i: (r.first_doc_id, r.n_words) for i, r in found.items()} == {1: (0, 40), 3: (2, 22), 4: (4, 46)}
+    assert texts[3][found[3].start:found[3].end].strip() == talk.rstrip(".")
+
+
 def test_fingerprints_tell_shared_text_and_find_the_next_document(docs, none):
     shown = docs.where("doc_id in (2, 3, 4, 9)").dropDuplicates(["doc_id"]).withColumn(
         "print", fingerprints.fingerprint(docs["text"]))

@@ -1,9 +1,11 @@
 """Passages repeated across documents, found by hashing clauses.
 
-Texts are cut at line ends and after punctuation.  The digest of each clause's
-normalised words is grouped over the whole corpus; the earliest occurrence, by
-key and position, stays.  Later ones form a repeated passage where enough of them
-follow each other, so a common short phrase alone removes nothing.
+Texts are cut at line ends and after punctuation.  A clause of few words is hashed
+together with the clauses after it, and with those before it, so that lists and
+dialogue are compared like any other text.  The digest of each unit's normalised
+words is grouped over the whole corpus; the earliest occurrence, by key and
+position, stays.  Later ones form a repeated passage where enough of them follow
+each other, so a common short phrase alone removes nothing.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,29 +23,49 @@ from pyspark.sql import functions as F
 from tillbook.llm.tables import stored
 
 CLAUSE = re.compile(r"[^\n.,;:!?]+(?:[.,;:!?]+(?!\s)[^\n.,;:!?]+)*")
-UNIT = "doc {kind}, at bigint, start bigint, stop bigint, words bigint, a bigint, b bigint"
+UNIT = ("doc {kind}, at bigint, until bigint, start bigint, stop bigint, "
+        "first_word bigint, end_word bigint, a bigint, b bigint")
 
 
-def clauses(docs: DataFrame, min_clause_words: int) -> DataFrame:
-    """One row per clause of at least ``min_clause_words`` words, numbered by ``at`` in its text."""
+def units_of(sizes: list[int], least: int) -> list[tuple[int, int]]:
+    """First and last clause of every unit of a text whose clauses have ``sizes`` words.
+
+    A clause of at least ``least`` words is a unit.  A shorter one starts a unit that
+    takes in following clauses until it has as many words, and ends one that takes in
+    those before it; what lies around a passage changes none of the units inside.
+    """
+    found = set()
+    for at, size in enumerate(sizes):
+        for step in (1, -1):
+            end, words = at, size
+            while words < least and 0 <= end + step < len(sizes):
+                end += step
+                words += sizes[end]
+            if words >= least:
+                found.add((min(at, end), max(at, end)))
+    return sorted(found)
+
+
+def clauses(docs: DataFrame, min_unit_words: int) -> DataFrame:
+    """One row per unit of at least ``min_unit_words`` words, from clause ``at`` to clause ``until`` of its text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, places, digests = [], [], []
             for row, value in enumerate(batch.column(1)):
-                at = 0
-                for clause in CLAUSE.finditer(value.as_py() or ""):
-                    words = clause[0].lower().split()
-                    if len(words) < min_clause_words:
-                        continue
+                found = [(c.start(), c.end(), c[0].lower().split()) for c in CLAUSE.finditer(value.as_py() or "")]
+                found = [c for c in found if c[2]]
+                sizes = [len(words) for _, _, words in found]
+                before = [0, *accumulate(sizes)]
+                for at, until in units_of(sizes, min_unit_words):
+                    words = [w for _, _, part in found[at:until + 1] for w in part]
                     rows.append(row)
-                    places.append((at, clause.start(), clause.end(), len(words)))
+                    places.append((at, until, found[at][0], found[until][1], before[at], before[until + 1]))
                     digests.append(hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest())
-                    at += 1
-            numbers = np.array(places, np.int64).reshape(-1, 4).T
+            numbers = np.array(places, np.int64).reshape(-1, 6).T
             halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(x) for x in [*numbers, *halves])],
-                names=["doc", "at", "start", "stop", "words", "a", "b"])
+                names=["doc", "at", "until", "start", "stop", "first_word", "end_word", "a", "b"])
 
     return docs.mapInArrow(run, UNIT.format(kind=docs.schema["doc"].dataType.simpleString()))
 
@@ -54,23 +77,29 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, min_clause_words: in
     Returns ``(key, start, end, n_words, first_doc_id)``: offsets in the original
     text in characters, end exclusive, and the document that keeps the passage's
     first clause.  A passage is a run of repeated clauses of together at least
-    ``min_words`` words; shorter clauses between them belong to it.  Null and
-    empty texts have none; of repeated rows with the same key one place counts;
+    ``min_words`` words, however short each is; clauses of fewer than
+    ``min_clause_words`` words count where their neighbours repeat with them.  Null
+    and empty texts have none; of repeated rows with the same key one place counts;
     rows without a key and other columns are ignored.
     """
     rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("doc is not null")
-    units = stored(clauses(rows, min_clause_words), "clauses")
-    first = (units.groupBy("a", "b").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("times"))
+    units = stored(clauses(rows, min(min_clause_words, min_words)), "clauses")
+    first = (units.groupBy("a", "b").agg(F.min(F.struct("doc", "at", "until")).alias("first"), F.count("*").alias("times"))
              .where("times > 1").select("a", "b", "first"))
     # Joined from a table of its own, the join can split a clause that very many documents hold.
     first = stored(first, "first-clauses")
-    again = units.join(first, ["a", "b"]).where(F.struct("doc", "at") > F.col("first"))
-    again = again.select("doc", "at", "start", "stop", "words", F.col("first.doc").alias("first_doc")).dropDuplicates(
-        ["doc", "at", "start"])
-    run = F.col("at") - F.row_number().over(Window.partitionBy("doc").orderBy("at", "start"))
-    passages = again.withColumn("run", run).groupBy("doc", "run").agg(
-        F.min("start").alias("start"), F.max("stop").alias("end"), F.sum("words").alias("n_words"),
-        F.min_by("first_doc", "at").alias("first_doc_id"))
+    # Within one text a repeat starts after the first occurrence, so that cutting it leaves that whole.
+    later = (F.col("doc") > F.col("first.doc")) | (F.col("doc") == F.col("first.doc")) & (F.col("at") > F.col("first.until"))
+    again = units.join(first, ["a", "b"]).where(later).select(
+        "doc", "at", "until", "start", "stop", "first_word", "end_word", F.col("first.doc").alias("first_doc"))
+    again = again.dropDuplicates(["doc", "at", "until", "start"])
+    order = Window.partitionBy("doc").orderBy("at", "until", "start")
+    reached = F.max("until").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    again = again.withColumn("opens", F.coalesce(F.col("at") > reached + 1, F.lit(True)).cast("int"))
+    passages = again.withColumn("run", F.sum("opens").over(order)).groupBy("doc", "run").agg(
+        F.min("start").alias("start"), F.max("stop").alias("end"),
+        (F.max("end_word") - F.min("first_word")).alias("n_words"),
+        F.min_by("first_doc", F.struct("at", "until")).alias("first_doc_id"))
     return (passages.where(F.col("n_words") >= min_words)
             .select(F.col("doc").alias(key), "start", "end", "n_words", "first_doc_id"))
 
