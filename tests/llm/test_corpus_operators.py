@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tillbook.llm import bpe, fingerprints, lines, mixing, near_text, passages, personal, sharding, toxicity, vectors
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -159,6 +160,16 @@ def test_near_copies_form_one_component(docs, none):
     assert near_text.near_duplicates(none).count() == 0
 
 
+def test_rows_without_an_id_and_repeated_rows_pass_dedup_and_mix(spark):
+    texts = [prose(i, 64) for i in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (3, texts[2]), (3, texts[2]), (4, texts[3]), (None, texts[3])]
+    docs = spark.createDataFrame([(*r, "a") for r in rows], "doc_id long, text string, source string")
+    unique = corpus_pipeline.drop_near_copies(spark, docs, "")
+    want = sorted([(texts[0], None), (texts[1], None), (texts[2], 3), (texts[3], 4)])
+    assert sorted((r.text, r.doc_id) for r in unique.collect()) == want
+    assert sorted((r.text, r.doc_id) for r in corpus_pipeline.draw_mix(spark, unique, "").collect()) == want
+
+
 def test_personal_data_and_the_words_that_disclose_it(spark, none):
     # Invented contact details.
     days = ["monday", "tuesday", "friday", "saturday", "sunday"]
