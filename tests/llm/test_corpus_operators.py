@@ -189,6 +189,17 @@ def test_personal_data_and_the_words_that_disclose_it(spark, none):
     assert personal.find_personal_data(none).count() == 0
 
 
+def test_disclosing_words_are_marked_wherever_they_stand(spark):
+    # Invented contact details.
+    far = " filler" * 40
+    texts = [f"zebrafan{far} {i} zed@mail.example.com" for i in "abcd"] + ["only zebrafan came"]
+    texts += [f"filler text {i}" for i in range(60)] + ["soloword sole@mail.example.com"] * 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.words]
+             for r in personal.find_personal_data(docs).collect()}
+    assert words == {i: ["zebrafan"] if i < 5 else [] for i in range(len(texts))}
+
+
 def test_hashes_do_not_depend_on_where_words_stand():
     words = near_text.word_hashes("Again, the SAME the same")
     assert words[1] == words[3] and words[2] == words[4] and len(near_text.shingles(words, 9)) == 1

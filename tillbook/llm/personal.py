@@ -1,20 +1,19 @@
 """Personal data, and the words around it that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  A word
-near such an entity discloses it if it tells which one follows: over all contexts
-in the corpus, the pointwise mutual information of word and entity is compared
-with the entity's own information.  Words above the threshold are marked too, and
-all marked spans are replaced by the name of their kind.
+discloses such an entity if it tells which one a text holds: over all texts of the
+corpus, the pointwise mutual information of word and entity is compared with the
+entity's own information.  Words above the threshold are marked wherever they stand,
+and all marked spans are replaced by the name of their kind.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.tables import stored
@@ -28,7 +27,7 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile("[0-9]+")
 WORD = re.compile(r"[^\W\d_]{3,}")
-CONTEXT_CHARS, CONTEXT_WORDS = 80, 4
+TERM = r"[\p{L}\p{Nl}\p{No}]{3,}"  # the same words for Spark's expressions
 
 
 def passes_luhn(digits: str) -> bool:
@@ -81,69 +80,101 @@ def find_base(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def contexts(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """The words just before and after each span, outside all spans."""
-    found = []
-    for kind, start, end in spans:
-        value = text[start:end].lower() if kind in ("email", "ip") else "".join(DIGITS.findall(text[start:end]))
-        before = [m for m in WORD.finditer(text, max(0, start - CONTEXT_CHARS), start)][-CONTEXT_WORDS:]
-        after = [m for m in WORD.finditer(text, end, end + CONTEXT_CHARS)][:CONTEXT_WORDS]
-        near = [m for m in [*before, *after] if not any(a < m.end() and m.start() < b for _, a, b in spans)]
-        window = hashlib.blake2b(" ".join(m[0].lower() for m in near).encode(), digest_size=8).hexdigest()
-        found += [{"entity": f"{kind}:{value}", "window": window, "word": m[0].lower(),
-                   "start": m.start(), "end": m.end()} for m in near]
-    return found
+def terms(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
 
 
 def found_entities(docs: DataFrame) -> DataFrame:
-    """``(doc, spans, near)`` for every row: base spans and the words around them."""
+    """``(doc, id, spans, entities)`` for every row of ``(doc, id, text)``: base spans and what they name."""
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-    word = pa.struct([("entity", pa.string()), ("window", pa.string()), ("word", pa.string()),
-                      ("start", pa.int64()), ("end", pa.int64())])
+
+    def named(text: str, kind: str, start: int, end: int) -> str:
+        value = text[start:end]
+        return f"{kind}:{value.lower() if kind in ('email', 'ip') else ''.join(DIGITS.findall(value))}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, near = [], []
-            for value in batch.column(1):
+            spans, entities = [], []
+            for value in batch.column(2):
                 text = value.as_py() or ""
                 base = find_base(text)
                 spans.append([dict(zip(("kind", "start", "end"), s)) for s in base])
-                near.append(contexts(text, base) if base else [])
+                entities.append(sorted({named(text, *s) for s in base}))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(spans, pa.list_(span)), pa.array(near, pa.list_(word))],
-                names=["doc", "spans", "near"])
+                [batch.column(0), batch.column(1), pa.array(spans, pa.list_(span)),
+                 pa.array(entities, pa.list_(pa.string()))], names=["doc", "id", "spans", "entities"])
+
+    return docs.mapInArrow(run, f"""doc {docs.schema["doc"].dataType.simpleString()}, id string,
+        spans array<struct<kind: string, start: bigint, end: bigint>>, entities array<string>""")
+
 
-    return docs.mapInArrow(run, f"""doc {docs.schema["doc"].dataType.simpleString()},
-        spans array<struct<kind: string, start: bigint, end: bigint>>,
-        near array<struct<entity: string, window: string, word: string, start: bigint, end: bigint>>""")
+def telling_words(docs: DataFrame, rows: DataFrame, threshold: float) -> DataFrame:
+    """Every ``word`` that gives away at least ``threshold`` of some entity's information.
 
+    Texts are counted, equal ones once.  How likely a word's text holds the entity is
+    estimated from the word's other texts, smoothed by one text of average chance: any
+    word stands beside the entities of its own text, which proves nothing.  So an entity
+    found in a single text has no telling words.
+    """
+    copies = stored(rows.groupBy("id").agg(F.count("*").alias("copies")), "copies")
+    held = rows.select("id", F.explode("entities").alias("entity")).distinct()
+    counts = held.groupBy("entity").agg(F.count("*").alias("entity_count")).where("entity_count > 1")
+    held = stored(held.join(counts, "entity"), "shared-entities")
+    beside = (docs.join(held.select("id").distinct(), "id", "left_semi")
+              .select("id", F.explode(terms(F.col("text"))).alias("word")).distinct())
+    pairs = stored(held.join(beside, "id").groupBy("entity", "entity_count", "word")
+                   .agg(F.count("*").alias("both")).where("both > 1"), "pairs")
+    # Each of n copies adds 1/n, so that no text has to move to be counted once.
+    repeated = stored(copies.where("copies > 1"), "repeated")
+    words = (docs.join(repeated, "id", "left")
+             .select(F.explode(terms(F.col("text"))).alias("word"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+             .groupBy("word").agg(F.round(F.sum("part")).alias("word_count")))
+    chance = F.col("entity_count") / F.lit(float(max(1, copies.count())))
+    told = (F.col("both") - 1 + chance) / F.col("word_count")
+    return (pairs.join(words, "word").where((chance < 1) & (F.log(told / chance) >= -threshold * F.log(chance)))
+            .select("word").distinct())
+
+
+def placed_words(texts: DataFrame) -> DataFrame:
+    """``(id, words)``: where the given ``words`` stand in each text, outside its base spans."""
+    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
-def find_personal_data(docs: DataFrame, threshold: float = 0.8, min_contexts: int = 3,
-                       key: str = "doc_id", text: str = "text") -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for value, words in zip(batch.column(1), batch.column(2)):
+                text, wanted = value.as_py(), set(words.as_py())
+                base = sorted((start, end) for _, start, end in find_base(text))
+                spans, at, covered = [], 0, 0
+                for m in WORD.finditer(text):
+                    while at < len(base) and base[at][0] < m.end():
+                        covered, at = max(covered, base[at][1]), at + 1
+                    if m.start() >= covered and m[0].lower() in wanted:
+                        spans.append({"kind": "word", "start": m.start(), "end": m.end()})
+                found.append(spans)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(span))], names=["id", "words"])
+
+    return texts.select("id", "text", "wanted").mapInArrow(
+        run, "id string, words array<struct<kind: string, start: bigint, end: bigint>>")
+
+
+def find_personal_data(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, spans, words)``: base spans, and spans of words that disclose an entity.
 
-    A word counts if it stands near the same entity in at least ``min_contexts``
-    different contexts, so copies of one text prove nothing, and gives away at
-    least ``threshold`` of the entity's information.  Null and empty texts have no
-    spans.  Repeated rows stay; rows sharing a key share their disclosing words;
-    other columns are ignored.
+    A word that gives away at least ``threshold`` of an entity's information is marked
+    in every text, also far from the entity or without it.  Null and empty texts have
+    no spans.  Repeated rows stay; other columns are ignored.
     """
-    rows = stored(found_entities(docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))), "entities")
-    near = rows.select("doc", F.explode("near").alias("near")).select("doc", "near.*")
-    seen = stored(near.select("entity", "window", "word").distinct(), "contexts")
-    pairs = (seen.groupBy("entity", "word").agg(F.count("*").alias("both")).where(F.col("both") >= min_contexts))
-    total = seen.select("entity", "window").distinct()
-    entities = total.groupBy("entity").agg(F.count("*").alias("entity_count"))
-    words = seen.groupBy("word").agg(F.count("*").alias("word_count"))
-    n = F.lit(float(max(2, total.count())))
-    shared = F.log(n * F.col("both") / (F.col("entity_count") * F.col("word_count")))
-    own = F.log(n / F.col("entity_count"))
-    telling = (pairs.join(entities, "entity").join(words, "word")
-               .where((own > 0) & (shared >= threshold * own)).select("entity", "word"))
-    spans = (near.join(telling, ["entity", "word"]).groupBy("doc")
-             .agg(F.sort_array(F.collect_set(F.struct(F.lit("word").alias("kind"), "start", "end"))).alias("words")))
-    return (rows.select("doc", "spans").join(spans, "doc", "left")
-            .select(F.col("doc").alias(key), "spans", F.coalesce("words", F.expr("slice(spans, 1, 0)")).alias("words")))
+    docs = docs.select(F.col(key).alias("doc"), F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("id"),
+                       F.col(text).alias("text"))
+    rows = stored(found_entities(docs), "entities")
+    telling = stored(telling_words(docs, rows, threshold), "telling-words")
+    wanted = stored(docs.select("id", F.explode(terms(F.col("text"))).alias("word")).join(telling, "word", "left_semi")
+                    .groupBy("id").agg(F.collect_set("word").alias("wanted")), "wanted-words")
+    words = stored(placed_words(docs.join(wanted, "id")).dropDuplicates(["id"]), "word-spans")
+    return rows.join(words, "id", "left").select(
+        F.col("doc").alias(key), "spans", F.coalesce("words", F.expr("slice(spans, 1, 0)")).alias("words"))
 
 
 def sanitised(docs: DataFrame, found: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
