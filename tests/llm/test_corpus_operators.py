@@ -124,6 +124,16 @@ def test_fingerprints_tell_shared_text_and_find_the_next_document(docs, none):
     assert fingerprints.with_next(none, "doc_id", ["text"]).count() == 0
 
 
+def test_fingerprints_of_long_texts_place_a_short_shared_passage(spark):
+    passage = prose(90, 60)
+    texts = [f"{prose(91, 5000)} {passage} {prose(92, 5000)}", f"{prose(93, 3000)} {passage} {prose(94, 4000)}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left, right = ({a["hash"]: a["at"] for a in r.print} for r in rows.select(
+        fingerprints.fingerprint(rows["text"]).alias("print")).collect())
+    shared = left.keys() & right.keys()
+    assert len(shared) > 10 and {left[h] - right[h] for h in shared} == {2000}
+
+
 def test_tokens_equal_those_of_the_tokenizers_library(docs, none):
     from tokenizers import Tokenizer
 

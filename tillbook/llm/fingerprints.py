@@ -3,8 +3,8 @@
 A text is a sequence of tokens: words, long ones cut every eight characters.  Of
 its runs of five tokens only those count whose lowest inner pair of tokens stands
 at either end.  That choice depends on the run alone, so the same passage gives
-the same anchors in any document, whatever surrounds it.  The fingerprint keeps
-the lowest hashes of the anchors and estimates how much two texts share.
+the same anchors in any document, whatever surrounds it.  The fingerprint holds
+every anchor with its position, so it tells how much two texts share, and where.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TOKEN = r"[^\x20\x09-\x0D]{1,8}"
-KEPT = 64
 ROWS_PER_CELL, MAX_CELLS = 500, 40_000
 
 
@@ -22,11 +21,11 @@ def bound(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def syncmers(text: Column) -> Column:
-    """Hashes of the closed syncmers of a text, in order.
+def fingerprint(text: Column) -> Column:
+    """All closed syncmers of a text in order: ``hash``, and ``at``, the number of the first token from 0.
 
-    Null and empty texts, and those of fewer than five tokens, have one hash: that
-    of the whole text.
+    Null and empty texts, and those of fewer than five tokens, have one: the hash of
+    the whole text at 0.
     """
     body = F.coalesce(text, F.lit(""))
     tokens = F.regexp_extract_all(body, F.lit(TOKEN), F.lit(0))
@@ -36,29 +35,29 @@ def syncmers(text: Column) -> Column:
         def chosen(first: Column, i: Column) -> Column:
             last = F.get(pair, i + 3)
             edge, inner = F.least(first, last), F.least(F.get(pair, i + 1), F.get(pair, i + 2))
-            return F.when(edge <= inner, F.xxhash64(first, F.get(pair, i + 2), last))
+            return F.when(edge <= inner, F.struct(
+                F.xxhash64(first, F.get(pair, i + 2), last).alias("hash"), i.cast("int").alias("at")))
 
         # The last pair of the text has no second token, so no run may reach it.
         return F.array_compact(F.transform(F.slice(pair, 1, F.greatest(F.size(pair) - 4, F.lit(0))), chosen))
 
-    return bound(bound(pairs, anchors), lambda a: F.when(F.size(a) > 0, a).otherwise(F.array(F.xxhash64(body))))
-
-
-def fingerprint(text: Column) -> Column:
-    """The lowest distinct syncmer hashes, at most :data:`KEPT`, in ascending order."""
-    short = F.transform(syncmers(text), lambda h: F.shiftrightunsigned(h, 32))
-    return F.slice(F.sort_array(F.array_distinct(short)), 1, KEPT)
+    whole = F.array(F.struct(F.xxhash64(body).alias("hash"), F.lit(0).alias("at")))
+    return bound(bound(pairs, anchors), lambda a: F.when(F.size(a) > 0, a).otherwise(whole))
 
 
 def as_text(prints: Column) -> Column:
-    """A fingerprint as a string of eight hexadecimal digits per hash."""
-    return F.array_join(F.transform(prints, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
+    """A fingerprint as a string of 16 hexadecimal digits per anchor: half its hash, then its position."""
+    def digits(anchor: Column) -> Column:
+        high = F.shiftleft(F.shiftrightunsigned(anchor["hash"], 32), 32)
+        return F.lpad(F.lower(F.hex(high.bitwiseOR(anchor["at"].cast("long")))), 16, "0")
+
+    return F.array_join(F.transform(prints, digits), "")
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Estimated share of anchors that two texts have in common, 0 to 1."""
-    lowest = F.slice(F.sort_array(F.array_union(left, right)), 1, KEPT)
-    return bound(lowest, lambda u: F.size(F.array_intersect(F.array_intersect(u, left), right)) / F.size(u))
+    """Share of distinct anchors that two texts have in common, 0 to 1."""
+    own, other = F.array_distinct(left["hash"]), F.array_distinct(right["hash"])
+    return bound(F.size(F.array_intersect(own, other)), lambda both: both / (F.size(own) + F.size(other) - both))
 
 
 def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:

@@ -98,12 +98,14 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     own last third.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    printed = docs.withColumn("print", fingerprints.fingerprint(F.col("text")))
-    rows = fingerprints.with_next(printed, "doc_id", ["text", "print"])
+    # Fingerprints outgrow their texts, so only the texts move.
+    rows = fingerprints.with_next(docs, "doc_id", ["text"])
     length = F.length("text")
     replaced = F.floor(length / 3).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), length - replaced), F.substr("next_text", F.lit(1), replaced))
-    rows = (rows.select("doc_id", "print", "next_print", length.cast("long").alias("n_chars"), edited.alias("edited"))
+    rows = (rows.select("doc_id", fingerprints.fingerprint(F.col("text")).alias("print"),
+                        fingerprints.fingerprint(F.col("next_text")).alias("next_print"),
+                        length.cast("long").alias("n_chars"), edited.alias("edited"))
             .withColumn("edited_print", fingerprints.fingerprint(F.col("edited"))))
     return rows.select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
