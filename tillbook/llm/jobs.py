@@ -1,7 +1,7 @@
 """Jobs ``(spark, folder)`` that apply each operator to its whole table.
 
-They read ``documents``, ``labels`` or ``embeddings`` from ``folder`` and return
-one row per document or vector: the decision and compact digests of what the
+They read ``documents``, ``labels``, ``pages`` or ``embeddings`` from ``folder`` and
+return one row per document, page or vector: the decision and compact digests of what the
 operator made, so that results can be stored and compared without the texts.
 """
 
@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import (
-    bpe, fingerprints, lines, mixing, near_text, passages, personal, sharding, toxicity, vectors,
+    alignment, bpe, fingerprints, lines, mixing, near_text, page_text, passages, personal, sharding, toxicity, vectors, whitening,
 )
-from tillbook.llm.tables import read_table
+from tillbook.llm.tables import read_table, stored
 from tillbook.llm.toxicity import ToxicityModel
 
 SHARDS = 40
@@ -127,3 +127,31 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, personal.KINDS), F.sha2(listed(F.col("spans")).cast("binary"), 256).alias("base_sha256"),
                         listed(F.concat("spans", "words")).alias("spans"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: how the tokens of two tokenizers group and link, and how usual its links are.
+
+    ``tokenizers`` is the folder of both tokenizer files, by default ``TOKENIZER_DIR``.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    letters = bpe.read_definition(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    rows = alignment.align_documents(read_table(spark, folder, "documents"), letters, pieces)
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    rows = stored(rows.withColumn("groups_sha256", digest).drop("groups")
+                  .withColumn("_row", F.monotonically_increasing_id()), "aligned")
+    return rows.join(alignment.scored_links(rows, "_row"), "_row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    rows = page_text.main_text(read_table(spark, folder, "pages"))
+    return rows.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    return whitening.whitened_components(read_table(spark, folder, "embeddings"))
