@@ -163,7 +163,7 @@ def test_interleaved_category_posts_follow_seq_order(spark):
         (3, P, "destroy", "1", None, None, None),       # Food goes, with expenses 1-3
         (4, P, "edit", "1", None, "Groceries", "9"),    # Food is gone by now
         (5, P, "destroy", "1", None, None, None),       # already gone
-        (6, P, "add", None, 1, "Food", "5"),            # the name was held before the batch
+        (6, P, "add", None, 1, "Food", "5"),            # the name is free since seq 3
         (7, P, "edit", "3", None, "Treats", "1"),       # taken by the edit at seq 2
         (8, P, "edit", "x3", None, "Inn", "1"),         # not an id
     ]
@@ -175,15 +175,15 @@ def test_interleaved_category_posts_follow_seq_order(spark):
         3: ("destroy", "deleted", None, 1),
         4: ("edit", "no_match", None, 1),
         5: ("destroy", "no_match", None, 1),
-        6: ("add", "rejected", "unique", None),
+        6: ("add", "added", None, 10),
         7: ("edit", "rejected", "unique", 3),
         8: ("edit", "rejected", "format", None),
     }
     categories = {r.id: (r.budget_id, r.name, r.amount) for r in result.ledger.categories.collect()}
     assert categories == {2: (1, "Unused", D("50.00")), 3: (2, "Hotel", D("80.00")),
-                          4: (4, "Fuel", D("40.00")), 5: (2, "Treats", D("15.00"))}
+                          4: (4, "Fuel", D("40.00")), 5: (2, "Treats", D("15.00")), 10: (1, "Food", D("5.00"))}
     assert sorted(r.id for r in result.ledger.expenses.collect()) == [4, 5]
-    assert {r.seq for r in result.rejects.collect()} == {6, 7, 8}
+    assert {r.seq for r in result.rejects.collect()} == {7, 8}
 
 
 def test_changes_that_share_a_request_table_each_apply_their_own_posts(spark):

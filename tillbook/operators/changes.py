@@ -3,8 +3,8 @@
 Form posts arrive one at a time and each used to become an INSERT, UPDATE or
 DELETE.  Here a batch of posts is a DataFrame, and a change returns a new
 :class:`~tillbook.schema.Ledger` plus, per post, whether it was accepted and
-which rule rejected it.  Nothing is updated in place; the caller writes the
-new tables to a fresh folder.
+which rule rejected it.  Nothing is updated in place; a change names the rows it adds
+and the keys whose rows go, and the caller writes just those to a fresh folder.
 
 Rules inside one batch (the database saw one row at a time, so these are
 explicit):
@@ -34,16 +34,28 @@ from tillbook.operators.posts import distinct_posts
 from tillbook.schema import MONEY, MONEY_LIMIT, REJECT_SCHEMA, TEXT_LIMITS, Ledger
 from tillbook.session import materialize
 from tillbook.sources.parquet import high_water_mark
+from tillbook.sources.versions import Edit
 
 
 @dataclass(frozen=True)
 class Change:
-    """Result of one batch: the new ledger, the rejects, and one outcome row per post."""
+    """Result of one batch: what it does to each table, the rejects, and one outcome row per post."""
 
-    ledger: Ledger
+    before: Ledger
+    edits: dict[str, Edit]
     rejects: DataFrame
     outcome: DataFrame
 
+    @property
+    def ledger(self) -> Ledger:
+        """The ledger after the change."""
+        return self.before.with_tables(**{name: edit.apply(self.before.table(name)) for name, edit in self.edits.items()})
+
+
+def replaced(rows: DataFrame, key: str = "id") -> Edit:
+    """Put ``rows`` in the place of those that share their ``key``."""
+    return Edit(added=rows, removed=rows.select(key))
+
 
 def _first_failure(checks: list[tuple[str, str, Column]]) -> tuple[Column, Column]:
     """``(rule, column)`` of the first failing check, NULL when all pass."""
@@ -188,17 +200,13 @@ def judge_signups(ledger: Ledger, signups: DataFrame, firsts: DataFrame) -> Data
 def register_signups(ledger: Ledger, outcome: DataFrame) -> Change:
     """Append the accepted signups of ``outcome`` as users with one empty budget each."""
     ok = outcome.where("accepted")
-    users = ledger.users.unionByName(
-        ok.select(F.col("user_id").alias("id"), "username", "password", F.col("posted_at").alias("date_time"))
-    )
-    budgets = ledger.budgets.unionByName(
-        ok.select(
-            F.col("budget_id").alias("id"), "user_id", F.col("budget_title").alias("title"),
-            F.lit(0).cast(MONEY).alias("balance"),
-        )
+    users = ok.select(F.col("user_id").alias("id"), "username", "password", F.col("posted_at").alias("date_time"))
+    budgets = ok.select(
+        F.col("budget_id").alias("id"), "user_id", F.col("budget_title").alias("title"),
+        F.lit(0).cast(MONEY).alias("balance"),
     )
     return Change(
-        ledger.with_tables(users=users, budgets=budgets), _rejects(outcome, "signups"),
+        ledger, {"users": Edit(users), "budgets": Edit(budgets)}, _rejects(outcome, "signups"),
         outcome.select("seq", "accepted", "rule", "column", "user_id", "budget_id"),
     )
 
@@ -235,13 +243,11 @@ def add_budgets(ledger: Ledger, budget_posts: DataFrame) -> Change:
         "seq", accepted.alias("accepted"), "rule", "column",
         F.when(accepted, _new_id(hw, first_seq)).alias("budget_id"), "user_id", "title",
     )
-    budgets = ledger.budgets.unionByName(
-        outcome.where("accepted").select(
-            F.col("budget_id").alias("id"), "user_id", "title", F.lit(0).cast(MONEY).alias("balance")
-        )
+    budgets = outcome.where("accepted").select(
+        F.col("budget_id").alias("id"), "user_id", "title", F.lit(0).cast(MONEY).alias("balance")
     )
     return Change(
-        ledger.with_tables(budgets=budgets), _rejects(outcome, "budget_posts"),
+        ledger, {"budgets": Edit(budgets)}, _rejects(outcome, "budget_posts"),
         outcome.select("seq", "accepted", "rule", "column", "budget_id"),
     )
 
@@ -278,13 +284,11 @@ def judge_category_adds(ledger: Ledger, adds: DataFrame, first_seq: int | None =
 def add_categories(ledger: Ledger, category_posts: DataFrame) -> Change:
     """Add each posted category to the budget it names; names unique across budgets."""
     outcome = judge_category_adds(ledger, category_posts.where(F.col("action") == "add"))
-    categories = ledger.categories.unionByName(
-        outcome.where("accepted").select(
-            F.col("category_id").alias("id"), "budget_id", F.col("category_name").alias("name"), "amount"
-        )
+    categories = outcome.where("accepted").select(
+        F.col("category_id").alias("id"), "budget_id", F.col("category_name").alias("name"), "amount"
     )
     return Change(
-        ledger.with_tables(categories=categories), _rejects(outcome, "category_posts"),
+        ledger, {"categories": Edit(categories)}, _rejects(outcome, "category_posts"),
         outcome.select("seq", "accepted", "rule", "column", "category_id", "amount"),
     )
 
@@ -351,29 +355,21 @@ def judge_category_edits(categories: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def apply_category_edits(categories: DataFrame, outcome: DataFrame) -> DataFrame:
-    """Categories with the applied edits' names and amounts."""
+def edited_categories(categories: DataFrame, outcome: DataFrame) -> DataFrame:
+    """The categories that applied edits change, with their new names and amounts."""
     applied = outcome.where(F.col("outcome") == "applied").select(
-        F.col("category_id").alias("id"), F.col("category_name").alias("_new_name"),
-        F.col("amount").alias("_new_amount"),
-    )
-    joined = categories.join(applied, "id", "left")
-    return joined.select(
-        "id", "budget_id",
-        F.coalesce(F.col("_new_name"), F.col("name")).alias("name"),
-        F.when(F.col("_new_name").isNotNull(), F.col("_new_amount")).otherwise(F.col("amount")).alias("amount"),
-    )
+        F.col("category_id").alias("id"), F.col("category_name").alias("name"), "amount")
+    return categories.select("id", "budget_id").join(applied, "id").select("id", "budget_id", "name", "amount")
 
 
 def edit_categories(ledger: Ledger, category_posts: DataFrame) -> Change:
     """Replace name and allocation of existing categories; the last valid edit wins."""
-    outcome = judge_category_edits(ledger.categories, category_posts.where(F.col("action") == "edit"))
-    categories = apply_category_edits(ledger.categories, outcome)
+    outcome = materialize(judge_category_edits(ledger.categories, category_posts.where(F.col("action") == "edit")))
     rejects = outcome.where(F.col("outcome") == "rejected").select(
         "seq", F.lit("category_posts").alias("table"), "rule", "column"
     )
     return Change(
-        ledger.with_tables(categories=categories), rejects,
+        ledger, {"categories": replaced(edited_categories(ledger.categories, outcome))}, rejects,
         outcome.select("seq", "category_id", "outcome", "rule"),
     )
 
@@ -400,18 +396,15 @@ def judge_expense_posts(categories: DataFrame, expense_posts: DataFrame) -> Data
 
 def add_transactions(ledger: Ledger, expense_posts: DataFrame) -> Change:
     """Record each posted expense with the post time; balances are untouched."""
-    judged = judge_expense_posts(ledger.categories, expense_posts)
+    judged = materialize(judge_expense_posts(ledger.categories, expense_posts))
     first_seq = lowest_seq(judged)
     hw = high_water_mark(ledger, "expenses")
     outcome = judged.withColumn("expense_id", F.when(F.col("accepted"), _new_id(hw, first_seq)))
-    expenses = ledger.expenses.unionByName(
-        outcome.where("accepted").select(
-            F.col("expense_id").alias("id"), "category_id", "description", "amount",
-            F.col("posted_at").alias("date"),
-        )
+    expenses = outcome.where("accepted").select(
+        F.col("expense_id").alias("id"), "category_id", "description", "amount", F.col("posted_at").alias("date"),
     )
     return Change(
-        ledger.with_tables(expenses=expenses), _rejects(outcome, "expense_posts"),
+        ledger, {"expenses": Edit(expenses)}, _rejects(outcome, "expense_posts"),
         outcome.select("seq", "accepted", "rule", "column", "category_id", "amount", "expense_id"),
     )
 
@@ -451,7 +444,7 @@ def post_deposits(ledger: Ledger, deposit_posts: DataFrame) -> Change:
     """Append signed deposits and add them to balances; zero is refused, overdraft allowed."""
     judged = judge_deposit_adds(ledger.budgets, deposit_posts.where(F.col("action") == "add"))
     base = ledger.budgets.select(F.col("id").alias("budget_id"), F.col("balance").alias("_base"))
-    judged = limit_balances(judged, base)
+    judged = materialize(limit_balances(judged, base))
     first_seq = lowest_seq(judged)
     hw = high_water_mark(ledger, "deposits")
     outcome = judged.select(
@@ -459,18 +452,12 @@ def post_deposits(ledger: Ledger, deposit_posts: DataFrame) -> Change:
         "posted_at",
     ).withColumn("deposit_id", F.when(F.col("accepted"), _new_id(hw, first_seq)))
     ok = outcome.where("accepted")
-    deposits = ledger.deposits.unionByName(
-        ok.select(F.col("deposit_id").alias("id"), "budget_id", "amount", F.col("posted_at").alias("date_time"))
-    )
-    added = ok.groupBy("budget_id").agg(F.sum("amount").alias("_added"))
-    budgets = ledger.budgets.join(added, ledger.budgets["id"] == added["budget_id"], "left").select(
-        "id", "user_id", "title",
-        F.when(
-            F.col("_added").isNotNull(), (F.coalesce(F.col("balance"), F.lit(0)) + F.col("_added")).cast(MONEY)
-        ).otherwise(F.col("balance")).alias("balance"),
-    )
+    deposits = ok.select(F.col("deposit_id").alias("id"), "budget_id", "amount", F.col("posted_at").alias("date_time"))
+    added = ok.groupBy(F.col("budget_id").alias("id")).agg(F.sum("amount").alias("_added"))
+    budgets = ledger.budgets.join(added, "id").withColumn(
+        "balance", (F.coalesce(F.col("balance"), F.lit(0)) + F.col("_added")).cast(MONEY)).drop("_added")
     return Change(
-        ledger.with_tables(deposits=deposits, budgets=budgets), _rejects(outcome, "deposit_posts"),
+        ledger, {"deposits": Edit(deposits), "budgets": replaced(budgets)}, _rejects(outcome, "deposit_posts"),
         outcome.select("seq", "accepted", "rule", "column", "budget_id", "amount"),
     )
 
@@ -478,23 +465,21 @@ def post_deposits(ledger: Ledger, deposit_posts: DataFrame) -> Change:
 def clear_deposits(ledger: Ledger, deposit_posts: DataFrame) -> Change:
     """Delete the deposit history of each cleared budget and zero its balance."""
     asked = distinct_posts(deposit_posts.where(F.col("action") == "clear")).select("budget_id").distinct()
-    hit = ledger.budgets.select(F.col("id").alias("budget_id"), F.col("balance").alias("old_balance")).join(
-        asked, "budget_id", "left_semi"
-    )
-    counts = ledger.deposits.join(hit.select("budget_id"), "budget_id", "left_semi").groupBy("budget_id").agg(
+    hit = materialize(ledger.budgets.join(asked.withColumnRenamed("budget_id", "id"), "id", "left_semi"))
+    named = hit.select(F.col("id").alias("budget_id"), F.col("balance").alias("old_balance"))
+    counts = ledger.deposits.join(named, "budget_id", "left_semi").groupBy("budget_id").agg(
         F.count(F.lit(1)).alias("deposits_removed")
     )
-    outcome = hit.join(counts, "budget_id", "left").select(
+    outcome = named.join(counts, "budget_id", "left").select(
         "budget_id", F.coalesce(F.col("deposits_removed"), F.lit(0)).alias("deposits_removed"), "old_balance"
     )
-    deposits = ledger.deposits.join(hit.select("budget_id"), "budget_id", "left_anti")
-    cleared = hit.select(F.col("budget_id").alias("id"), F.lit(True).alias("_cleared"))
-    budgets = ledger.budgets.join(cleared, "id", "left").select(
-        "id", "user_id", "title",
-        F.when(F.col("_cleared"), F.lit(0).cast(MONEY)).otherwise(F.col("balance")).alias("balance"),
-    )
-    empty = ledger.users.sparkSession.createDataFrame([], REJECT_SCHEMA)
-    return Change(ledger.with_tables(deposits=deposits, budgets=budgets), empty, outcome)
+    edits = {"deposits": Edit(removed=named.select("budget_id")),
+             "budgets": replaced(hit.withColumn("balance", F.lit(0).cast(MONEY)))}
+    return Change(ledger, edits, no_rejects(ledger), outcome)
+
+
+def no_rejects(ledger: Ledger) -> DataFrame:
+    return ledger.users.sparkSession.createDataFrame([], REJECT_SCHEMA)
 
 
 def _count_distinct_ids(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -502,17 +487,17 @@ def _count_distinct_ids(rows: DataFrame, key: str, name: str) -> DataFrame:
     return rows.select(key, "id").distinct().groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
-def remove_budgets(ledger: Ledger, budget_ids: DataFrame) -> tuple[Ledger, DataFrame]:
+def remove_budgets(ledger: Ledger, budget_ids: DataFrame) -> tuple[dict[str, Edit], DataFrame]:
     """Delete budgets (a ``budget_id`` column) with their deposits, categories and expenses.
 
-    Returns the new ledger and ``(budget_id, categories_removed,
+    Returns what this does to each table and ``(budget_id, categories_removed,
     expenses_removed, deposits_removed)`` for the budgets that existed.
     """
-    hit = ledger.budgets.select(F.col("id").alias("budget_id")).join(
+    hit = materialize(ledger.budgets.select(F.col("id").alias("budget_id")).join(
         budget_ids.select("budget_id").distinct(), "budget_id", "left_semi"
-    ).distinct()
+    ).distinct())
     cats = ledger.categories.join(hit, "budget_id", "left_semi")
-    cat_keys = cats.select(F.col("id").alias("category_id"), "budget_id").distinct()
+    cat_keys = materialize(cats.select(F.col("id").alias("category_id"), "budget_id").distinct())
     exps = ledger.expenses.join(cat_keys, "category_id", "inner")
     deps = ledger.deposits.join(hit, "budget_id", "left_semi")
     counts = (
@@ -521,13 +506,13 @@ def remove_budgets(ledger: Ledger, budget_ids: DataFrame) -> tuple[Ledger, DataF
         .join(_count_distinct_ids(deps, "budget_id", "deposits_removed"), "budget_id", "left")
         .fillna(0, ["categories_removed", "expenses_removed", "deposits_removed"])
     )
-    new = ledger.with_tables(
-        budgets=ledger.budgets.join(hit.select(F.col("budget_id").alias("id")), "id", "left_anti"),
-        categories=ledger.categories.join(hit, "budget_id", "left_anti"),
-        expenses=ledger.expenses.join(cat_keys.select("category_id"), "category_id", "left_anti"),
-        deposits=ledger.deposits.join(hit, "budget_id", "left_anti"),
-    )
-    return new, counts
+    edits = {
+        "budgets": Edit(removed=hit.select(F.col("budget_id").alias("id"))),
+        "categories": Edit(removed=hit),
+        "expenses": Edit(removed=cat_keys.select("category_id")),
+        "deposits": Edit(removed=hit),
+    }
+    return edits, counts
 
 
 def delete_categories(ledger: Ledger, category_posts: DataFrame) -> Change:
@@ -535,33 +520,29 @@ def delete_categories(ledger: Ledger, category_posts: DataFrame) -> Change:
     named = distinct_posts(category_posts.where(F.col("action") == "destroy")).select(
         strict_id("category_id").alias("category_id")
     ).where(F.col("category_id").isNotNull()).distinct()
-    hit = ledger.categories.select(F.col("id").alias("category_id")).join(named, "category_id", "left_semi").distinct()
+    hit = materialize(
+        ledger.categories.select(F.col("id").alias("category_id")).join(named, "category_id", "left_semi").distinct())
     exps = ledger.expenses.join(hit, "category_id", "left_semi")
     outcome = hit.join(_count_distinct_ids(exps, "category_id", "expenses_removed"), "category_id", "left").fillna(
         0, ["expenses_removed"]
     )
-    new = ledger.with_tables(
-        categories=ledger.categories.join(hit.select(F.col("category_id").alias("id")), "id", "left_anti"),
-        expenses=ledger.expenses.join(hit, "category_id", "left_anti"),
-    )
-    empty = ledger.users.sparkSession.createDataFrame([], REJECT_SCHEMA)
-    return Change(new, empty, outcome)
+    edits = {"categories": Edit(removed=hit.select(F.col("category_id").alias("id"))), "expenses": Edit(removed=hit)}
+    return Change(ledger, edits, no_rejects(ledger), outcome)
 
 
 def delete_budgets(ledger: Ledger, removals: DataFrame) -> Change:
     """Delete budgets named by removal posts with everything they hold; users stay."""
     asked = distinct_posts(removals).where(F.col("budget_id").isNotNull()).select("budget_id")
-    new, counts = remove_budgets(ledger, asked)
-    empty = ledger.users.sparkSession.createDataFrame([], REJECT_SCHEMA)
-    return Change(new, empty, counts)
+    edits, counts = remove_budgets(ledger, asked)
+    return Change(ledger, edits, no_rejects(ledger), counts)
 
 
 def delete_users(ledger: Ledger, removals: DataFrame) -> Change:
     """Delete users named by removal posts and everything they own."""
     asked = distinct_posts(removals).where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    hit = ledger.users.select(F.col("id").alias("user_id")).join(asked, "user_id", "left_semi").distinct()
+    hit = materialize(ledger.users.select(F.col("id").alias("user_id")).join(asked, "user_id", "left_semi").distinct())
     owned = ledger.budgets.join(hit, "user_id", "left_semi").select(F.col("id").alias("budget_id"), "user_id")
-    removed_budgets, per_budget = remove_budgets(ledger, owned.select("budget_id"))
+    edits, per_budget = remove_budgets(ledger, owned.select("budget_id"))
     per_user = owned.join(per_budget, "budget_id", "inner").groupBy("user_id").agg(
         F.countDistinct("budget_id").alias("budgets_removed"),
         F.sum("categories_removed").alias("categories_removed"),
@@ -575,8 +556,5 @@ def delete_users(ledger: Ledger, removals: DataFrame) -> Change:
         *[F.col(c).cast("bigint").alias(c) for c in
           ("budgets_removed", "categories_removed", "expenses_removed", "deposits_removed")],
     )
-    new = removed_budgets.with_tables(
-        users=ledger.users.join(hit.select(F.col("user_id").alias("id")), "id", "left_anti")
-    )
-    empty = ledger.users.sparkSession.createDataFrame([], REJECT_SCHEMA)
-    return Change(new, empty, outcome)
+    edits["users"] = Edit(removed=hit.select(F.col("user_id").alias("id")))
+    return Change(ledger, edits, no_rejects(ledger), outcome)

@@ -3,9 +3,8 @@
 A week of deposit posts mixes adds and history clears; a week of category
 posts mixes adds, edits and destroys.  Their order matters (a clear wipes the
 adds before it, not those after), yet none of it needs a row-by-row loop: per
-key, the last clear's ``seq`` splits the adds, and each category's birth and
-death seqs decide which edits find it alive.  Everything stays grouped
-aggregates and joins on the key.
+budget, the last clear's ``seq`` splits the adds, and category posts are decided all at
+once until no decision changes (:mod:`tillbook.operators.timeline`).
 """
 
 from __future__ import annotations
@@ -13,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import strict_id
-from tillbook.operators import changes
+from tillbook.functions import lenient_amount, strict_id
+from tillbook.operators import changes, timeline
 from tillbook.operators.posts import distinct_posts
 from tillbook.operators.quality import table_counts
 from tillbook.schema import MONEY, MONEY_LIMIT, LEDGER_TABLES, REJECT_SCHEMA, Ledger
 from tillbook.session import materialize
 from tillbook.sources.parquet import high_water_mark
+from tillbook.sources.versions import Edit
 
 
 def apply_deposit_posts(ledger: Ledger, deposit_posts: DataFrame) -> changes.Change:
@@ -89,91 +89,108 @@ def apply_deposit_posts(ledger: Ledger, deposit_posts: DataFrame) -> changes.Cha
             "budget_id", "amount", F.col("posted_at").alias("date_time"),
         )
     )
-    deposits = ledger.deposits.join(last_clear.select("budget_id"), "budget_id", "left_anti").unionByName(appended)
-    new_balance = outcome.select(F.col("budget_id").alias("id"), F.col("balance").alias("_new"))
-    budgets = ledger.budgets.join(new_balance, "id", "left").select(
-        "id", "user_id", "title", F.coalesce(F.col("_new"), F.col("balance")).alias("balance")
-    )
-    return changes.Change(ledger.with_tables(deposits=deposits, budgets=budgets), rejects, outcome)
-
+    new_balance = outcome.select(F.col("budget_id").alias("id"), F.col("balance"))
+    budgets = ledger.budgets.drop("balance").join(new_balance, "id")
+    edits = {"deposits": Edit(appended, last_clear.select("budget_id")), "budgets": changes.replaced(budgets)}
+    return changes.Change(ledger, edits, rejects, outcome)
 
-def apply_category_posts(ledger: Ledger, category_posts: DataFrame) -> changes.Change:
-    """Adds, edits and destroys in seq order; outcome per post.
 
-    * adds are checked as in :func:`changes.add_categories` against the stored
-      ledger and get new ids;
-    * a category is alive from its add (stored ones always) until its first
-      destroy; an edit or destroy finds only a category alive at its seq;
-    * edits then follow :func:`changes.judge_category_edits`, with names of
-      accepted adds counting as held;
-    * destroyed categories leave with all their expenses.
+def settle_category_posts(ledger: Ledger, category_posts: DataFrame, budgets: DataFrame | None = None) -> DataFrame:
+    """Decide category posts one after the other, as the ledger changes under them.
 
-    Outcome columns: ``seq, action, outcome, rule, category_id``.
+    ``budgets (thing, began, ended)`` tells which budgets came or went meanwhile, see
+    :func:`timeline.lifetimes`; a budget that goes takes its categories with it.  Returns
+    per post ``(seq, action, outcome, rule, column, category_id, budget_id, name, amount)``;
+    the outcomes are ``added``, ``applied`` and ``superseded`` (the last edit of a category
+    counts), ``deleted``, ``no_match`` (no such category at that time) and ``rejected``.
     """
-    posts = materialize(distinct_posts(category_posts))
-    first_seq = changes.lowest_seq(posts)
-    adds = materialize(changes.judge_category_adds(ledger, posts.where(F.col("action") == "add"), first_seq))
-    added = adds.where("accepted").select(
-        F.col("category_id").alias("id"), "budget_id", F.col("category_name").alias("name"), "amount",
-        F.col("seq").alias("_born"),
-    )
-    everyone = ledger.categories.withColumn("_born", F.lit(None).cast("bigint")).unionByName(added)
-
-    destroys = posts.where(F.col("action") == "destroy").withColumn("_cid", strict_id("category_id"))
-    alive_at = everyone.select(F.col("id").alias("_cid"), "_born")
-    first_kill = materialize(
-        destroys.where(F.col("_cid").isNotNull())
-        .join(alive_at, "_cid", "inner")
-        .where(F.col("_born").isNull() | (F.col("_born") < F.col("seq")))
-        .groupBy("_cid")
-        .agg(F.min("seq").alias("_died"))
-    )
-    lifetimes = alive_at.withColumn("_exists", F.lit(True)).join(first_kill, "_cid", "left")
-
-    edits = posts.where(F.col("action") == "edit").withColumn("_cid", strict_id("category_id"))
-    edits = edits.join(lifetimes, "_cid", "left").withColumn(
-        "_alive",
-        F.coalesce(F.col("_exists"), F.lit(False))
-        & (F.col("_born").isNull() | (F.col("_born") < F.col("seq")))
-        & (F.col("_died").isNull() | (F.col("_died") > F.col("seq"))),
-    ).drop("_cid", "_born", "_died", "_exists")
-    judged_edits = materialize(changes.judge_category_edits(everyone.drop("_born"), edits))
-
-    destroy_outcome = destroys.join(first_kill.select("_cid", "_died"), "_cid", "left").select(
-        "seq",
-        F.lit("destroy").alias("action"),
-        F.when(F.col("_cid").isNull(), F.lit("rejected"))
-        .when(F.col("_died") == F.col("seq"), F.lit("deleted"))
-        .otherwise(F.lit("no_match"))
-        .alias("outcome"),
-        F.when(F.col("_cid").isNull(), F.lit("format")).alias("rule"),
-        F.col("_cid").alias("category_id"),
-    )
-    outcome = (
-        adds.select(
-            "seq", F.lit("add").alias("action"),
-            F.when(F.col("accepted"), F.lit("added")).otherwise(F.lit("rejected")).alias("outcome"),
-            "rule", "category_id",
-        )
-        .unionByName(judged_edits.select("seq", F.lit("edit").alias("action"), "outcome", "rule", "category_id"))
-        .unionByName(destroy_outcome)
-    )
+    spark = ledger.users.sparkSession
+    budgets = spark.createDataFrame([], "thing string, began long, ended long") if budgets is None else budgets
+    posts = distinct_posts(category_posts)
+    posts = changes._flag_in(posts, F.col("budget_id"), ledger.budgets, "id", "_budget_stored")
+    posts = posts.withColumn("thing", timeline.thing("budget", F.col("budget_id"))).join(budgets, "thing", "left")
+    budget_exists = ((F.col("_budget_stored") | F.col("began").isNotNull()) & F.coalesce(F.col("began") < F.col("seq"), F.lit(True))
+                     & F.coalesce(F.col("seq") < F.col("ended"), F.lit(True)))
+    add, edit = F.col("action") == "add", F.col("action") == "edit"
+    target = F.when(~add, strict_id("category_id"))
+    rule, column = changes._first_failure([
+        ("format", "category_id", ~add & target.isNull()),
+        ("required", "category_name", (add | edit) & F.col("category_name").isNull()),
+        ("required", "budget_id", add & F.col("budget_id").isNull()),
+        ("bounds", "category_amount", (add | edit) & F.col("amount").isNull()),
+        ("reference", "budget_id", add & ~budget_exists),
+    ])
+    posts = posts.withColumn("amount", lenient_amount("category_amount")).select(
+        "seq", "action", target.alias("target"), F.when(add, F.col("budget_id")).alias("budget_id"),
+        F.col("category_name").alias("name"), "amount", rule.alias("rule"), column.alias("column"))
+    posts = materialize(changes._flag_in(posts, F.col("target"), ledger.categories, "id", "stored"))
+    first = changes.lowest_seq(posts.where(add & F.col("rule").isNull()))
+    new_id = changes._new_id(high_water_mark(ledger, "categories"), first)
+    posts = posts.withColumn("id", F.when(add, F.when(F.col("rule").isNull(), new_id)).otherwise(F.col("target")))
+
+    name_set = F.struct(timeline.thing("category", F.col("id")).alias("holder"), F.lit("category_name").alias("column"),
+                        F.col("name").alias("value"))
+    nothing = F.array().cast("array<string>")
+    decided = timeline.settle(
+        posts.select("seq", F.col("rule").isNull().alias("ok"), timeline.thing("category", F.col("target")).alias("needs"), "stored",
+                     F.when(add & F.col("id").isNotNull(), F.array(timeline.thing("category", F.col("id")))).otherwise(nothing).alias("makes"),
+                     F.when(F.col("action") != "destroy", F.array(name_set))
+                     .otherwise(F.array().cast("array<struct<holder:string,column:string,value:string>>")).alias("sets")),
+        ledger.categories.join(posts.where(add | edit).select("name").distinct(), "name", "left_semi").select(
+            timeline.thing("category", F.col("id")).alias("holder"), F.lit("category_name").alias("column"), F.col("name").alias("value")),
+        posts.where((F.col("action") == "destroy") & F.col("target").isNotNull())
+        .select(timeline.thing("category", F.col("target")).alias("thing"), "seq")
+        .unionByName(_ends_with_budgets(ledger.categories.select("id", "budget_id"), budgets))
+        .unionByName(_ends_with_budgets(posts.where(add & F.col("id").isNotNull()).select("id", "budget_id"), budgets)))
+    posts = materialize(posts.join(decided, "seq"))
+    last = posts.where(edit & F.col("accepted")).groupBy("id").agg(F.max("seq").alias("last"))
+    # A post with an unreadable field fails by that only if its category exists.
+    misses = (F.col("target").isNotNull()) & ~F.col("exists")
+    failed = ~misses & (F.col("rule").isNotNull() | F.col("clash").isNotNull())
+    outcome = (F.when(misses, "no_match").when(failed, "rejected").when(add, "added").when(~edit, "deleted")
+               .when(F.col("seq") == F.col("last"), "applied").otherwise("superseded"))
+    return posts.join(last, "id", "left").select(
+        "seq", "action", outcome.alias("outcome"),
+        F.when(failed, F.coalesce("rule", F.lit("unique"))).alias("rule"),
+        F.when(failed, F.coalesce("column", "clash")).alias("column"),
+        F.when(~add | ~failed, F.col("id")).alias("category_id"), "budget_id", "name", "amount")
+
+
+def _ends_with_budgets(categories: DataFrame, budgets: DataFrame) -> DataFrame:
+    """When ``categories (id, budget_id)`` end because their budget does."""
+    return categories.withColumn("thing", timeline.thing("budget", F.col("budget_id"))).join(
+        budgets.where("ended is not null"), "thing").select(
+        timeline.thing("category", F.col("id")).alias("thing"), F.col("ended").alias("seq"))
+
+
+def category_edits(ledger: Ledger, decided: DataFrame) -> dict[str, Edit]:
+    """What the accepted posts of :func:`settle_category_posts` do to categories and expenses."""
+    added = decided.where("outcome = 'added'").select(F.col("category_id").alias("id"), "budget_id", "name", "amount")
+    latest = decided.where("outcome = 'applied'").select(
+        F.col("category_id").alias("id"), F.col("name").alias("_name"), F.col("amount").alias("_amount"))
+    gone = decided.where("outcome = 'deleted'").select(F.col("category_id").alias("id"))
+    named = latest.select("id").unionByName(gone).distinct()
+    edited = ledger.categories.join(latest.select("id"), "id", "left_semi").unionByName(added).join(latest, "id", "left").select(
+        "id", "budget_id", F.coalesce("_name", "name").alias("name"),
+        F.when(F.col("_name").isNotNull(), F.col("_amount")).otherwise(F.col("amount")).alias("amount"))
+    return {"categories": Edit(edited.join(gone, "id", "left_anti"), named),
+            "expenses": Edit(removed=gone.select(F.col("id").alias("category_id")))}
 
-    edited = changes.apply_category_edits(everyone.drop("_born"), judged_edits)
-    dead = first_kill.select(F.col("_cid").alias("id"))
-    categories = edited.join(dead, "id", "left_anti")
-    expenses = ledger.expenses.join(dead.select(F.col("id").alias("category_id")), "category_id", "left_anti")
-    rejects = outcome.where(F.col("outcome") == "rejected").join(
-        adds.select("seq", F.col("column").alias("_add_col")), "seq", "left"
-    ).join(judged_edits.select("seq", F.col("column").alias("_edit_col")), "seq", "left").select(
-        "seq", F.lit("category_posts").alias("table"), "rule",
-        F.coalesce(F.col("_add_col"), F.col("_edit_col"), F.lit("category_id")).alias("column"),
-    )
-    return changes.Change(ledger.with_tables(categories=categories, expenses=expenses), rejects, outcome)
+
+def apply_category_posts(ledger: Ledger, category_posts: DataFrame) -> changes.Change:
+    """Adds, edits and destroys in arrival order; outcome ``(seq, action, outcome, rule, category_id)`` per post.
+
+    A name that an earlier post gave up is free again, see :func:`settle_category_posts`.
+    Destroyed categories leave with all their expenses.
+    """
+    decided = materialize(settle_category_posts(ledger, category_posts))
+    rejects = decided.where("outcome = 'rejected'").select("seq", F.lit("category_posts").alias("table"), "rule", "column")
+    return changes.Change(ledger, category_edits(ledger, decided), rejects,
+                          decided.select("seq", "action", "outcome", "rule", "category_id"))
 
 
-def apply_removals(ledger: Ledger, removals: DataFrame) -> tuple[Ledger, DataFrame]:
-    """Budget and user removals against the stored ledger; rows removed per table.
+def apply_removals(ledger: Ledger, removals: DataFrame) -> changes.Change:
+    """Budget and user removals against the stored ledger; the outcome counts the rows removed per table.
 
     A row deleted by several requests counts once, and the result does not
     depend on seq order.
@@ -200,12 +217,9 @@ def apply_removals(ledger: Ledger, removals: DataFrame) -> tuple[Ledger, DataFra
     hits = {"users": users_hit, "budgets": budgets_hit, "categories": cats_hit,
             "expenses": exps_hit, "deposits": deps_hit}
     counts = table_counts(ledger.users.sparkSession, {"rows_removed": hits})
-    new = ledger.with_tables(**{t: ledger.table(t).join(hits[t], "id", "left_anti") for t in LEDGER_TABLES})
-    return new, counts
-
-
-def removal_change(ledger: Ledger, removals: DataFrame) -> changes.Change:
-    """:func:`apply_removals` as a change: new ledger, no rejects, rows removed per table."""
-    new, counts = apply_removals(ledger, removals)
-    empty = ledger.users.sparkSession.createDataFrame([], REJECT_SCHEMA)
-    return changes.Change(new, empty, counts)
+    budget_keys = budgets_hit.select(F.col("id").alias("budget_id"))
+    edits = {
+        "users": Edit(removed=users_hit), "budgets": Edit(removed=budgets_hit), "categories": Edit(removed=budget_keys),
+        "expenses": Edit(removed=cats_hit.select(F.col("id").alias("category_id"))), "deposits": Edit(removed=budget_keys),
+    }
+    return changes.Change(ledger, edits, changes.no_rejects(ledger), counts)

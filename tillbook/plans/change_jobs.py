@@ -6,9 +6,9 @@ changed ledger lies beside the outcome, in a new folder below the checkpoint roo
 
 :func:`run_change` does the work for folders of your choice.  It reads a ledger folder and a
 request folder, skips posts already applied to that ledger (their ``seq`` is
-recorded next to the tables), computes the new ledger, and writes the tables,
-the rejects ``(seq, table, rule, column)`` and the updated applied-seq list
-into a fresh folder, marking it complete last.  A restart after a stop
+recorded next to the tables), and writes what changes, the rejects
+``(seq, table, rule, column)`` and the seqs now applied into a fresh folder, marking it
+complete last.  Unchanged tables are referred to, not copied.  A restart after a stop
 recomputes the same result into the same folder, and replaying the requests
 against the new ledger applies no seq twice.
 
@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import changes, sequenced
 from tillbook.plans.post_jobs import LENIENT_AMOUNT_SQL, STRICT_ID_SQL
 from tillbook.plans.report_jobs import LENIENT_ID_SQL
-from tillbook.schema import LEDGER_TABLES, REQUEST_SCHEMAS, Ledger
+from tillbook.schema import SEQ_SCHEMA, Ledger
 from tillbook.session import scratch_folder
-from tillbook.sources import read_ledger, read_requests, table_exists, table_path, write_ledger, write_table
-from tillbook.sources.parquet import high_water_mark
+from tillbook.sources import Edit, read_ledger, read_requests, table_exists, table_path, write_table, write_version
+from tillbook.sources.parquet import table_layers
+from tillbook.sources.versions import read_layered
 
 APPLIED_PREFIX = "_applied_"
 COMMIT_MARKER = "_COMMITTED"
@@ -74,7 +75,7 @@ CHANGES: dict[str, Callable[[Ledger, DataFrame], changes.Change]] = {
     "delete_users": changes.delete_users,
     "apply_deposit_posts": sequenced.apply_deposit_posts,
     "apply_category_posts": sequenced.apply_category_posts,
-    "apply_removals": sequenced.removal_change,
+    "apply_removals": sequenced.apply_removals,
 }
 
 
@@ -144,10 +145,7 @@ def _mark_committed(spark: SparkSession, folder: str, job: str) -> None:
 
 def applied_seqs(spark: SparkSession, ledger_folder: str, source: str) -> DataFrame:
     """Seqs of ``source`` already applied to the ledger in ``ledger_folder``."""
-    path = table_path(ledger_folder, APPLIED_PREFIX + source)
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], "seq bigint")
-    return spark.read.schema("seq bigint").parquet(path)
+    return read_layered(spark, SEQ_SCHEMA, table_layers(spark, ledger_folder).get(APPLIED_PREFIX + source, []))
 
 
 def run_change(
@@ -155,29 +153,22 @@ def run_change(
 ) -> DataFrame:
     """Apply one request table to a ledger and write the result to ``out_folder``.
 
-    Only the posts that the change applies are recorded as done, so changes that
-    share a request table can follow each other in any order.  Returns the outcome
-    read back from ``out_folder``.  If ``out_folder`` is already complete, nothing
-    is recomputed.
+    The result is a version of the ledger: only rows that change are written, next to
+    a list of the files that stay in use.  Only the posts that the change applies are
+    recorded as done, so changes that share a request table can follow each other in any
+    order.  Returns the outcome read back from ``out_folder``.  If ``out_folder`` is
+    already complete, nothing is recomputed.
     """
     source = SOURCES[name]
     outcome_path = table_path(out_folder, f"outcome_{name}")
     if not _committed(spark, out_folder):
-        ledger = read_ledger(spark, ledger_folder)
         done = applied_seqs(spark, ledger_folder, source)
         requests = read_requests(spark, request_folder, source).join(done, "seq", "left_anti")
-        result = CHANGES[name](ledger, requests)
-        # Marks taken before the change also cover ids that it deletes.
-        marks = {table: high_water_mark(ledger, table) for table in LEDGER_TABLES}
-        write_ledger(result.ledger, out_folder, marks)
+        result = CHANGES[name](read_ledger(spark, ledger_folder), requests)
         write_table(result.rejects, out_folder, "rejects")
         write_table(result.outcome, out_folder, f"outcome_{name}")
-        applied = requests.where(APPLIES.get(name, "true")).select("seq")
-        write_table(done.unionByName(applied).distinct(), out_folder, APPLIED_PREFIX + source)
-        for other in REQUEST_SCHEMAS:
-            if other != source:
-                prior = applied_seqs(spark, ledger_folder, other)
-                write_table(prior, out_folder, APPLIED_PREFIX + other)
+        applied = Edit(requests.where(APPLIES.get(name, "true")).select("seq").distinct())
+        write_version(spark, ledger_folder, out_folder, {**result.edits, APPLIED_PREFIX + source: applied})
         _mark_committed(spark, out_folder, name)
     return spark.read.parquet(outcome_path)
 

@@ -99,6 +99,8 @@ REQUEST_SCHEMAS: dict[str, T.StructType] = {
     "removals": _schema(*_POST, ("budget_id", T.LongType()), ("user_id", T.LongType())),
 }
 
+SEQ_SCHEMA = _schema(("seq", T.LongType()))
+
 REQUEST_TABLES: tuple[str, ...] = tuple(REQUEST_SCHEMAS)
 
 # Columns declared NOT NULL, per table (the id is always present).

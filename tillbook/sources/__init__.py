@@ -11,9 +11,12 @@ from tillbook.sources.parquet import (
     table_path,
     write_ledger,
     write_table,
+    write_version,
 )
+from tillbook.sources.versions import Edit
 
 __all__ = [
+    "Edit",
     "empty_ledger",
     "high_water_mark",
     "ledger_from_rows",
@@ -24,4 +27,5 @@ __all__ = [
     "table_path",
     "write_ledger",
     "write_table",
+    "write_version",
 ]

@@ -16,7 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.schema import LEDGER_SCHEMAS, LEDGER_TABLES, REQUEST_SCHEMAS, Ledger
+from tillbook.schema import LEDGER_SCHEMAS, LEDGER_TABLES, REQUEST_SCHEMAS, SEQ_SCHEMA, Ledger
+from tillbook.sources.versions import LAYERS_SCHEMA, Edit, Layer, add_layer, layers_path, list_layers, read_layered, write_layers
 
 # Per-table id high-water marks stored next to a written ledger.
 HIGH_WATER_TABLE = "_high_water"
@@ -43,11 +44,43 @@ def read_requests(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, folder: str) -> Ledger:
-    """Scan the five ledger tables and any stored id high-water marks."""
-    tables = {name: read_table(spark, folder, name) for name in LEDGER_TABLES}
+    """Scan the five ledger tables of a folder, or of a version that lists files of other folders."""
+    layers = table_layers(spark, folder)
+    tables = {name: read_layered(spark, LEDGER_SCHEMAS[name], layers[name]) for name in LEDGER_TABLES}
     return Ledger(**tables, folder=folder)
 
 
+def table_layers(spark: SparkSession, folder: str) -> dict[str, list[Layer]]:
+    """The files that make up each ledger table, and the lists of applied seqs if there are any."""
+    if not table_exists(spark, layers_path(folder)):
+        return {name: [Layer(table_path(folder, name))] for name in LEDGER_TABLES}
+    return list_layers(map(tuple, spark.read.schema(LAYERS_SCHEMA).parquet(layers_path(folder)).collect()))
+
+
+def write_version(spark: SparkSession, base: str, folder: str, edits: dict[str, Edit]) -> str:
+    """Write ``edits`` of the ledger in ``base`` as a new version in ``folder``.
+
+    Only added rows and removed keys are written; everything else stays in the files
+    that ``base`` lists.  Names that are no ledger tables are lists of ``seq``.
+    Id marks cover the ids of removed rows as well.
+    """
+    layers, marks = table_layers(spark, base), _read_high_water(spark, base)
+    for name, edit in edits.items():
+        schema = LEDGER_SCHEMAS.get(name, SEQ_SCHEMA)
+        if name in LEDGER_TABLES and name not in marks:
+            marks[name] = _top_id(read_layered(spark, schema, layers[name]))
+        layers[name] = add_layer(spark, folder, name, schema, layers.get(name, []), edit)
+        if name in LEDGER_TABLES and edit.added is not None:
+            marks[name] = max(marks[name], _top_id(spark.read.schema(schema).parquet(layers[name][-1].rows)))
+    _write_high_water(spark, folder, marks)
+    write_layers(spark, folder, layers)
+    return folder
+
+
+def _top_id(rows: DataFrame) -> int:
+    return int(rows.agg(F.max("id")).first()[0] or 0)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table exists at ``path`` (works on any Hadoop filesystem)."""
     try:
@@ -64,6 +97,10 @@ def _read_high_water(spark: SparkSession, folder: str) -> dict[str, int]:
     return {r["table"]: int(r["high_water"]) for r in spark.read.parquet(path).collect()}
 
 
+def _write_high_water(spark: SparkSession, folder: str, marks: dict[str, int]) -> None:
+    write_table(spark.createDataFrame(list(marks.items()), "table string, high_water bigint").coalesce(1), folder, HIGH_WATER_TABLE)
+
+
 def write_table(df: DataFrame, folder: str, name: str) -> str:
     """Write one table; ``overwrite`` keeps a rerun of the same job idempotent."""
     path = table_path(folder, name)
@@ -85,12 +122,11 @@ def write_ledger(ledger: Ledger, folder: str, high_water: dict[str, int] | None
     for name in LEDGER_TABLES:
         df = ledger.table(name).select(*LEDGER_SCHEMAS[name].fieldNames())
         write_table(df.sortWithinPartitions(cluster[name], "id"), folder, name)
-    spark, rows = ledger.users.sparkSession, []
+    spark, marks = ledger.users.sparkSession, {}
     for name in LEDGER_TABLES:
-        written = read_table(spark, folder, name).agg(F.max("id")).first()[0]
-        known = (ledger.high_water.get(name), (high_water or {}).get(name), written)
-        rows.append((name, max(int(mark or 0) for mark in known)))
-    write_table(spark.createDataFrame(rows, "table string, high_water bigint").coalesce(1), folder, HIGH_WATER_TABLE)
+        known = (ledger.high_water.get(name), (high_water or {}).get(name), _top_id(read_table(spark, folder, name)))
+        marks[name] = max(int(mark or 0) for mark in known)
+    _write_high_water(spark, folder, marks)
     return folder
 
 
@@ -116,11 +152,10 @@ def ledger_from_rows(spark: SparkSession, **rows: list[tuple]) -> Ledger:
 def high_water_mark(ledger: Ledger, name: str) -> int:
     """Largest id handed out so far in a table; new ids start above it.
 
-    Taken from the ledger's marks, else from marks stored with the folder it
-    was read from, else from ``max(id)`` of the table.
+    Taken from the ledger's marks, else from marks stored with the folder it was
+    read from, which cover every id written there, else from ``max(id)`` of the table.
     """
     if name in ledger.high_water:
         return int(ledger.high_water[name])
     stored = _read_high_water(ledger.users.sparkSession, ledger.folder) if ledger.folder else {}
-    top = ledger.table(name).agg(F.max("id")).first()[0]
-    return max(int(stored.get(name, 0)), int(top or 0))
+    return stored[name] if name in stored else _top_id(ledger.table(name))
