@@ -9,14 +9,16 @@ once until no decision changes (:mod:`tillbook.operators.timeline`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import lenient_amount, strict_id
+from tillbook.functions import lenient_amount, stored_length, strict_id
 from tillbook.operators import changes, timeline
 from tillbook.operators.posts import distinct_posts
 from tillbook.operators.quality import table_counts
-from tillbook.schema import MONEY, MONEY_LIMIT, LEDGER_TABLES, REJECT_SCHEMA, Ledger
+from tillbook.schema import MONEY, MONEY_LIMIT, TEXT_LIMITS, Ledger
 from tillbook.session import materialize
 from tillbook.sources.parquet import high_water_mark
 from tillbook.sources.versions import Edit
@@ -95,7 +97,84 @@ def apply_deposit_posts(ledger: Ledger, deposit_posts: DataFrame) -> changes.Cha
     return changes.Change(ledger, edits, rejects, outcome)
 
 
-def settle_category_posts(ledger: Ledger, category_posts: DataFrame, budgets: DataFrame | None = None) -> DataFrame:
+def settle_owners(ledger: Ledger, signups: DataFrame, budget_posts: DataFrame,
+                  removals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decide signups, new budgets and removals one after the other.
+
+    A removal frees the names, passwords and titles of what it deletes.  Returns per
+    signup and budget post ``(seq, table, accepted, rule, column, user_id, budget_id,
+    username, password, title, posted_at)``, and the lifetimes of the users and budgets
+    that came or went.
+    """
+    blank = F.lit(None).cast("string")
+    new = distinct_posts(signups).select(
+        "seq", "posted_at", F.lit("signups").alias("table"), F.lit(None).cast("long").alias("owner"),
+        "username", "password", F.col("budget_title").alias("title"))
+    new = new.unionByName(distinct_posts(budget_posts).select(
+        "seq", "posted_at", F.lit("budget_posts").alias("table"), F.col("user_id").alias("owner"),
+        blank.alias("username"), blank.alias("password"), "title"))
+    signup = F.col("table") == "signups"
+    limits = TEXT_LIMITS["users"]
+    rule, column = changes._first_failure([
+        ("required", "username", signup & F.col("username").isNull()),
+        ("required", "password", signup & F.col("password").isNull()),
+        ("required", "title", F.col("title").isNull()),
+        ("bounds", "username", stored_length("username") > limits["username"]),
+        ("bounds", "password", stored_length("password") > limits["password"]),
+        ("reference", "user_id", ~signup & F.col("owner").isNull()),
+    ])
+    new = materialize(changes._flag_in(new, F.col("owner"), ledger.users, "id", "stored")
+                      .withColumn("rule", rule).withColumn("column", column))
+    fine = F.col("rule").isNull()
+
+    def new_id(table: str, posts: DataFrame) -> Column:
+        return changes._new_id(high_water_mark(ledger, table), changes.lowest_seq(posts.where(fine)))
+
+    new = materialize(new.withColumn("user_id", F.when(signup, new_id("users", new.where(signup))).otherwise(F.col("owner")))
+                      .withColumn("budget_id", new_id("budgets", new)))
+    user, budget = timeline.thing("user", F.col("user_id")), timeline.thing("budget", F.col("budget_id"))
+
+    def claim(holder: Column, name: str, value: Column) -> Column:
+        return F.struct(holder.alias("holder"), F.lit(name).alias("column"), value.alias("value"))
+
+    of_budget = [claim(budget, "user_id", F.col("user_id").cast("string")), claim(budget, "title", F.col("title"))]
+    of_user = [claim(user, c, F.col(c)) for c in ("username", "password")]
+    held = [ledger.users.join(new.select(c), c, "left_semi").select(claim(timeline.thing("user", F.col("id")), c, F.col(c)).alias("c"))
+            for c in ("username", "password")]
+    held += [ledger.budgets.join(new.select(c), c, "left_semi")
+             .select(claim(timeline.thing("budget", F.col("id")), c, F.col(c).cast("string")).alias("c")) for c in ("user_id", "title")]
+
+    asked = distinct_posts(removals)
+    owned = ledger.budgets.select("user_id", F.col("id").alias("budget_id")).unionByName(new.select("user_id", "budget_id"))
+    users_gone = asked.where(F.col("user_id").isNotNull()).select("user_id", "seq")
+    ends = materialize(
+        users_gone.select(user.alias("thing"), "seq")
+        .unionByName(asked.where(F.col("budget_id").isNotNull()).select(budget.alias("thing"), "seq"))
+        .unionByName(owned.join(users_gone, "user_id").select(budget.alias("thing"), "seq")))
+    makes = F.when(signup, F.array(user, budget)).otherwise(F.array(budget))
+    decided = timeline.settle(
+        new.select("seq", fine.alias("ok"), F.when(~signup, user).alias("needs"), "stored", makes.alias("makes"),
+                   F.when(signup, F.array(*of_user, *of_budget)).otherwise(F.array(*of_budget)).alias("sets")),
+        reduce(DataFrame.unionByName, held).select("c.*"), ends)
+    new = materialize(new.drop("stored").join(decided, "seq"))
+    reason = F.when(fine & ~F.col("exists"), "reference").when(fine & F.col("clash").isNotNull(), "unique").otherwise(F.col("rule"))
+    failed = F.when(fine & ~F.col("exists"), "user_id").otherwise(F.coalesce("column", "clash"))
+    failed = F.when(signup & (failed == "title"), "budget_title").otherwise(failed)
+    lives = timeline.lifetimes(new.where("accepted").select("seq", makes.alias("makes")), ends)
+    return new.select("seq", "table", "accepted", reason.alias("rule"), failed.alias("column"), "user_id", "budget_id",
+                      "username", "password", "title", "posted_at"), lives
+
+
+def posts_in_time(posts: DataFrame, kind: str, key: Column, lives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``posts`` into those whose ``key`` didn't exist elsewhen, and those too early or too late for it."""
+    life = lives.select(F.col("thing").alias("_thing"), "began", "ended")
+    posts = posts.withColumn("_thing", timeline.thing(kind, key)).join(life, "_thing", "left")
+    missed = F.coalesce(F.col("began") > F.col("seq"), F.lit(False)) | F.coalesce(F.col("ended") < F.col("seq"), F.lit(False))
+    posts = materialize(posts.withColumn("_missed", missed).drop("_thing", "began", "ended"))
+    return posts.where("not _missed").drop("_missed"), posts.where("_missed").drop("_missed")
+
+
+def settle_category_posts(ledger: Ledger, category_posts: DataFrame, budgets: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Decide category posts one after the other, as the ledger changes under them.
 
     ``budgets (thing, began, ended)`` tells which budgets came or went meanwhile, see
@@ -103,6 +182,7 @@ def settle_category_posts(ledger: Ledger, category_posts: DataFrame, budgets: Da
     per post ``(seq, action, outcome, rule, column, category_id, budget_id, name, amount)``;
     the outcomes are ``added``, ``applied`` and ``superseded`` (the last edit of a category
     counts), ``deleted``, ``no_match`` (no such category at that time) and ``rejected``.
+    The second table holds the lifetimes of the categories that came or went.
     """
     spark = ledger.users.sparkSession
     budgets = spark.createDataFrame([], "thing string, began long, ended long") if budgets is None else budgets
@@ -131,17 +211,20 @@ def settle_category_posts(ledger: Ledger, category_posts: DataFrame, budgets: Da
     name_set = F.struct(timeline.thing("category", F.col("id")).alias("holder"), F.lit("category_name").alias("column"),
                         F.col("name").alias("value"))
     nothing = F.array().cast("array<string>")
+    makes = F.when(add & F.col("id").isNotNull(), F.array(timeline.thing("category", F.col("id")))).otherwise(nothing)
+    ends = materialize(
+        posts.where((F.col("action") == "destroy") & F.col("target").isNotNull())
+        .select(timeline.thing("category", F.col("target")).alias("thing"), "seq")
+        .unionByName(_ends_with_budgets(ledger.categories.select("id", "budget_id"), budgets))
+        .unionByName(_ends_with_budgets(posts.where(add & F.col("id").isNotNull()).select("id", "budget_id"), budgets)))
     decided = timeline.settle(
         posts.select("seq", F.col("rule").isNull().alias("ok"), timeline.thing("category", F.col("target")).alias("needs"), "stored",
-                     F.when(add & F.col("id").isNotNull(), F.array(timeline.thing("category", F.col("id")))).otherwise(nothing).alias("makes"),
+                     makes.alias("makes"),
                      F.when(F.col("action") != "destroy", F.array(name_set))
                      .otherwise(F.array().cast("array<struct<holder:string,column:string,value:string>>")).alias("sets")),
         ledger.categories.join(posts.where(add | edit).select("name").distinct(), "name", "left_semi").select(
             timeline.thing("category", F.col("id")).alias("holder"), F.lit("category_name").alias("column"), F.col("name").alias("value")),
-        posts.where((F.col("action") == "destroy") & F.col("target").isNotNull())
-        .select(timeline.thing("category", F.col("target")).alias("thing"), "seq")
-        .unionByName(_ends_with_budgets(ledger.categories.select("id", "budget_id"), budgets))
-        .unionByName(_ends_with_budgets(posts.where(add & F.col("id").isNotNull()).select("id", "budget_id"), budgets)))
+        ends)
     posts = materialize(posts.join(decided, "seq"))
     last = posts.where(edit & F.col("accepted")).groupBy("id").agg(F.max("seq").alias("last"))
     # A post with an unreadable field fails by that only if its category exists.
@@ -149,11 +232,12 @@ def settle_category_posts(ledger: Ledger, category_posts: DataFrame, budgets: Da
     failed = ~misses & (F.col("rule").isNotNull() | F.col("clash").isNotNull())
     outcome = (F.when(misses, "no_match").when(failed, "rejected").when(add, "added").when(~edit, "deleted")
                .when(F.col("seq") == F.col("last"), "applied").otherwise("superseded"))
+    lives = timeline.lifetimes(posts.where(F.col("accepted")).select("seq", makes.alias("makes")), ends)
     return posts.join(last, "id", "left").select(
         "seq", "action", outcome.alias("outcome"),
         F.when(failed, F.coalesce("rule", F.lit("unique"))).alias("rule"),
         F.when(failed, F.coalesce("column", "clash")).alias("column"),
-        F.when(~add | ~failed, F.col("id")).alias("category_id"), "budget_id", "name", "amount")
+        F.when(~add | ~failed, F.col("id")).alias("category_id"), "budget_id", "name", "amount"), lives
 
 
 def _ends_with_budgets(categories: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -183,7 +267,7 @@ def apply_category_posts(ledger: Ledger, category_posts: DataFrame) -> changes.C
     A name that an earlier post gave up is free again, see :func:`settle_category_posts`.
     Destroyed categories leave with all their expenses.
     """
-    decided = materialize(settle_category_posts(ledger, category_posts))
+    decided = materialize(settle_category_posts(ledger, category_posts)[0])
     rejects = decided.where("outcome = 'rejected'").select("seq", F.lit("category_posts").alias("table"), "rule", "column")
     return changes.Change(ledger, category_edits(ledger, decided), rejects,
                           decided.select("seq", "action", "outcome", "rule", "category_id"))
