@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from support import rows_of
 from tillbook.operators import changes, sequenced
+from tillbook.plans import change_jobs
 from tillbook.sources import read_ledger, read_requests
 from tillbook.streaming import jobs
 
@@ -124,3 +125,41 @@ def test_category_post_stream_equals_batch(spark, base):
     batch = sequenced.apply_category_posts(ledger, read_requests(spark, base, "category_posts"))
     assert rows_of(got.outcome) == rows_of(batch.outcome)
     assert rows_of(got.ledger.categories) == rows_of(batch.ledger.categories)
+
+
+def test_streamed_posts_reach_the_ledger_and_late_ones_correct_it(spark, base):
+    """Two stops with a stored ledger each: the second one equals the batch jobs over all posts."""
+    streams = {
+        "add_users": ("signups", jobs.start_signups),
+        "apply_deposit_posts": ("deposit_posts", jobs.start_deposit_balances),
+        "apply_category_posts": ("category_posts", lambda *args: [jobs.start_category_posts(*args)]),
+    }
+    for name, (source, start) in streams.items():
+        ledger, posts = read_ledger(spark, base), read_requests(spark, base, source)
+        arrived, work = tempfile.mkdtemp(prefix="tillbook-stream-"), tempfile.mkdtemp(prefix="tillbook-work-")
+        middle = posts.approxQuantile("seq", [0.5], 0)[0]
+        # The later half arrives first.
+        for step, part in enumerate([F.col("seq") > middle, F.col("seq") <= middle]):
+            posts.where(part).coalesce(1).write.parquet(f"{arrived}/{source}.parquet/part-{step}")
+            for query in start(spark, ledger, stream(spark, arrived, source), work):
+                jobs._finish(query)
+            jobs.store_streamed(spark, name, base, work, f"{work}/ledger-{step}")
+        expected = change_jobs.CHANGES[name](ledger, posts)
+        found = read_ledger(spark, f"{work}/ledger-1")
+        assert all(rows_of(found.table(t)) == rows_of(expected.ledger.table(t)) for t in expected.edits), name
+        assert rows_of(spark.read.parquet(f"{work}/ledger-1/rejects.parquet")) == rows_of(expected.rejects), name
+
+
+def test_sign_ins_are_tagged_as_they_arrive(spark, base):
+    ledger = read_ledger(spark, base)
+    src, work = split_table(spark, base, "sign_ins"), tempfile.mkdtemp(prefix="tillbook-work-")
+    jobs._finish(jobs.start_sign_in_budgets(spark, ledger, stream(spark, src, "sign_ins"), work))
+    jobs._finish(jobs.start_sign_in_budgets(spark, ledger, stream(spark, src, "sign_ins"), work))
+    names = {r.id: r.username for r in ledger.users.collect()}
+    budgets = {r.user_id: r.id for r in ledger.budgets.orderBy(F.desc("id")).collect()}
+    exact = {name: user for user, name in sorted(names.items(), reverse=True) if user in budgets}
+    posts = {r.seq: r.username for r in read_requests(spark, base, "sign_ins").collect()}
+    found = {r.seq: r.budget_id for r in jobs.sign_in_budgets_result(spark, work).collect()}
+    plain = {seq for seq, typed in posts.items() if not set(typed) & set("%_\\")}
+    assert len(plain) > 10 and set(found) <= set(posts)
+    assert all(found.get(seq) == budgets.get(exact.get(posts[seq])) for seq in plain)

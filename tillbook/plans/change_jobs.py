@@ -164,15 +164,23 @@ def run_change(
     if not _committed(spark, out_folder):
         done = applied_seqs(spark, ledger_folder, source)
         requests = read_requests(spark, request_folder, source).join(done, "seq", "left_anti")
-        result = CHANGES[name](read_ledger(spark, ledger_folder), requests)
-        write_table(result.rejects, out_folder, "rejects")
-        write_table(result.outcome, out_folder, f"outcome_{name}")
-        applied = Edit(requests.where(APPLIES.get(name, "true")).select("seq").distinct())
-        write_version(spark, ledger_folder, out_folder, {**result.edits, APPLIED_PREFIX + source: applied})
-        _mark_committed(spark, out_folder, name)
+        store_change(CHANGES[name](read_ledger(spark, ledger_folder), requests), name, requests, ledger_folder, out_folder)
     return spark.read.parquet(outcome_path)
 
 
+def store_change(change: changes.Change, name: str, requests: DataFrame, ledger_folder: str, out_folder: str) -> None:
+    """Write a change of the ledger in ``ledger_folder`` as a version of it, with its rejects and outcome.
+
+    ``requests`` are the posts behind it; those that ``name`` applies are recorded as done.
+    """
+    spark = requests.sparkSession
+    write_table(change.rejects, out_folder, "rejects")
+    write_table(change.outcome, out_folder, f"outcome_{name}")
+    applied = Edit(requests.where(APPLIES.get(name, "true")).select("seq").distinct())
+    write_version(spark, ledger_folder, out_folder, {**change.edits, APPLIED_PREFIX + SOURCES[name]: applied})
+    _mark_committed(spark, out_folder, name)
+
+
 def _new_id(table: str, posts: str) -> str:
     return f"(SELECT COALESCE(MAX(id), 0) FROM {table}) + seq - (SELECT MIN(seq) FROM {posts}) + 1"
 

@@ -10,18 +10,15 @@ stop applies each ``seq`` exactly once:
   state is checkpointed (no watermark: late rows must still be applied);
 * order-independent results (spend per category, appended expenses, resolved
   sign-ins) are native streaming aggregations or stateless maps;
-* deposit balances depend on order (a clear wipes earlier adds), so each
-  budget keeps its last clear seq and the adds after it as state in
-  ``applyInPandasWithState``; a late add below the last clear is wiped on
-  arrival, exactly as in seq order.  The state is salted: adds spread over
-  sub-states by a hash of their seq and clears go to every sub-state, so a
-  hot budget is not one task;
+* deposit and category posts depend on order (a clear wipes earlier adds, a rename frees
+  a name), so they are appended exactly-once and applied by the batch operators when
+  results are read; each micro-batch costs only its own rows;
 * signups keep the first claimant of every username, password and title as
   keyed streaming state (``min(seq)`` per value); decisions join the appended
-  signups with that state, so a late lower seq overturns later claims;
-* category posts (adds, edits and destroys interleaved) are appended
-  exactly-once, and their outcomes are computed from the appended posts with
-  the batch operator when read, so each micro-batch costs only its rows.
+  signups with that state, so a late lower seq overturns later claims.
+
+:func:`store_streamed` writes the ledger that results from signups, deposit posts or
+category posts so far.
 
 Side outputs (rejects, appended rows) are written per micro-batch under a
 ``batch_id=<n>`` folder in overwrite mode: a replayed micro-batch rewrites the
@@ -30,20 +27,17 @@ same files instead of adding copies.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators import changes, lookups, reports, sequenced
 from tillbook.operators.posts import distinct_posts
-from tillbook.schema import MONEY, MONEY_LIMIT, MONEY_SUM, REQUEST_SCHEMAS, Ledger
+from tillbook.plans import change_jobs
+from tillbook.schema import MONEY_SUM, REQUEST_SCHEMAS, Ledger
 from tillbook.operators.like_join import build_name_index
 from tillbook.session import materialize, scratch_folder
-from tillbook.sources import high_water_mark, read_ledger, table_exists
+from tillbook.sources import high_water_mark, read_ledger, table_exists, table_path
 from tillbook.streaming.sources import read_post_stream
 
 
@@ -183,6 +177,11 @@ def stream_sign_in_budgets(spark: SparkSession, folder: str) -> DataFrame:
     """Sign-ins tagged with the budget their typed names resolve to."""
     work = scratch_folder(spark, "stream-sign-ins")
     _finish(start_sign_in_budgets(spark, read_ledger(spark, folder), read_post_stream(spark, folder, "sign_ins"), work))
+    return sign_in_budgets_result(spark, work)
+
+
+def sign_in_budgets_result(spark: SparkSession, work: str) -> DataFrame:
+    """The sign-ins tagged so far."""
     return _read_batches(
         spark, work, "tagged", "seq bigint, posted_at timestamp_ntz, username string, budget_id bigint"
     ).select("seq", "posted_at", "username", "budget_id")
@@ -190,114 +189,25 @@ def stream_sign_in_budgets(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- deposit balances ----------------------------------------------------------
 
-_DEPOSIT_STATE = T.StructType([
-    T.StructField("cleared", T.BooleanType()),
-    T.StructField("last_clear", T.LongType()),
-    T.StructField("had_add", T.BooleanType()),
-    T.StructField("seqs", T.ArrayType(T.LongType())),
-    T.StructField("cents", T.ArrayType(T.LongType())),
-])
-_DEPOSIT_OUT = T.StructType([
-    T.StructField("budget_id", T.LongType()),
-    T.StructField("salt", T.IntegerType()),
-    T.StructField("cleared", T.BooleanType()),
-    T.StructField("had_add", T.BooleanType()),
-    T.StructField("added_cents", T.LongType()),
-    T.StructField("n_added", T.LongType()),
-])
-
-
-# Sub-states per budget.  Adds are spread over them by a hash of their seq and
-# every clear is sent to all of them, so a budget receiving a third of all
-# posts is handled by this many tasks instead of one.
-DEPOSIT_SALTS = 16
-
-
-def _deposit_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per (budget, salt): last clear seq and the adds after it, keyed by seq (repeats apply once)."""
-    cleared, last_clear, had_add, adds = False, -1, False, {}
-    if state.exists:
-        cleared, last_clear, had_add, seqs, cents = state.get
-        adds = dict(zip(seqs, cents))
-    for pdf in batches:
-        clears = pdf.loc[pdf["kind"] == "clear", "seq"]
-        if len(clears):
-            cleared, last_clear = True, max(last_clear, int(clears.max()))
-        new = pdf.loc[pdf["kind"] == "add"]
-        if len(new):
-            had_add = True
-            adds.update(zip(new["seq"].astype("int64").tolist(), new["cents"].astype("int64").tolist()))
-    adds = {s: c for s, c in adds.items() if not cleared or s > last_clear}
-    state.update((cleared, int(last_clear), had_add, list(adds), list(adds.values())))
-    yield pd.DataFrame({
-        "budget_id": [int(key[0])], "salt": [int(key[1])], "cleared": [cleared], "had_add": [had_add],
-        "added_cents": [int(sum(adds.values()))], "n_added": [len(adds)],
-    })
-
-
 def start_deposit_balances(spark: SparkSession, ledger: Ledger, posts: DataFrame, work: str,
                            once: bool = True) -> list[StreamingQuery]:
-    """Per-budget deposit state from a stream of deposit posts, plus a reject stream."""
-    judged = changes.judge_deposit_adds(ledger.budgets, posts.where(F.col("action") == "add"))
-    adds = judged.where(F.col("rule").isNull()).select(
-        "budget_id",
-        F.pmod(F.xxhash64("seq"), F.lit(DEPOSIT_SALTS)).cast("int").alias("salt"),
-        "seq", F.lit("add").alias("kind"), (F.col("amount") * 100).cast("bigint").alias("cents"),
-    )
-    clears = posts.where(F.col("action") == "clear").join(
-        ledger.budgets.select(F.col("id").alias("budget_id")), "budget_id", "left_semi"
-    ).select(
-        "budget_id",
-        F.explode(F.sequence(F.lit(0), F.lit(DEPOSIT_SALTS - 1))).alias("salt"),
-        "seq", F.lit("clear").alias("kind"), F.lit(None).cast("bigint").alias("cents"),
-    )
-    events = adds.unionByName(clears)
-    state = events.groupBy("budget_id", "salt").applyInPandasWithState(
-        _deposit_state, _DEPOSIT_OUT, _DEPOSIT_STATE, "update", "NoTimeout"
-    )
+    """Append deduplicated deposit posts to ``deposit_posts`` (exactly-once file sink).
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(work, "deposit_state", batch_id))
+    A late clear wipes adds that came before it, and a late add may fall to an earlier
+    clear, so balances are summed from the appended posts when they are read.  A busy
+    budget is then a partially aggregated sum, not a growing state.
+    """
+    return [_start(distinct_posts(posts), work, "deposit_posts", sink_path=f"{work}/deposit_posts", once=once)]
 
-    rejects = judged.where(F.col("rule").isNotNull()).select(
-        "seq", F.lit("deposit_posts").alias("table"), "rule", "column"
-    )
-    return [
-        _start(state, work, "deposit_state", publish, mode="update", once=once),
-        _start(rejects, work, "deposit_rejects", sink_path=f"{work}/rejects", once=once),
-    ]
 
+def deposit_posts_result(spark: SparkSession, ledger: Ledger, work: str) -> changes.Change:
+    """What the deposit posts streamed so far do to the ledger, with every reject."""
+    return sequenced.apply_deposit_posts(ledger, posts_so_far(spark, work, "deposit_posts"))
 
-def deposit_balances_result(spark: SparkSession, ledger: Ledger, work: str) -> DataFrame:
-    """``(budget_id, balance, deposit_count)`` from the latest state of each budget.
 
-    The balance limit is applied here, on the final state: if a budget's
-    balance would reach 10^10 in magnitude, its adds count nowhere.
-    """
-    updates = _read_batches(
-        spark, work, "deposit_state",
-        "budget_id bigint, salt int, cleared boolean, had_add boolean, added_cents bigint, n_added bigint",
-    )
-    per_salt = updates.groupBy("budget_id", "salt").agg(
-        F.max_by(F.struct("cleared", "had_add", "added_cents", "n_added"), F.col("batch_id")).alias("s")
-    ).select("budget_id", "s.*")
-    latest = per_salt.groupBy("budget_id").agg(
-        F.max("cleared").alias("cleared"), F.max("had_add").alias("had_add"),
-        F.sum("added_cents").alias("added_cents"), F.sum("n_added").alias("n_added"),
-    )
-    stored = ledger.budgets.select(F.col("id").alias("budget_id"), F.col("balance").alias("_stored"))
-    counts = ledger.deposits.groupBy("budget_id").agg(F.count(F.lit(1)).alias("_stored_n"))
-    j = latest.join(stored, "budget_id", "inner").join(counts, "budget_id", "left")
-    start = F.when(F.col("cleared"), F.lit(0)).otherwise(F.coalesce(F.col("_stored"), F.lit(0)))
-    start_n = F.when(F.col("cleared"), F.lit(0)).otherwise(F.coalesce(F.col("_stored_n"), F.lit(0)))
-    added = (F.col("added_cents").cast("decimal(22,0)") / 100).cast(MONEY_SUM)
-    final = start + added
-    overflow = F.col("had_add") & (F.abs(final) >= MONEY_LIMIT)
-    return j.where(F.col("cleared") | (F.col("had_add") & ~overflow)).select(
-        "budget_id",
-        F.when(overflow, start).otherwise(final).cast(MONEY).alias("balance"),
-        F.when(overflow, start_n).otherwise(start_n + F.col("n_added")).cast("bigint").alias("deposit_count"),
-    )
+def deposit_balances_result(spark: SparkSession, ledger: Ledger, work: str) -> DataFrame:
+    """``(budget_id, balance, deposit_count)`` of each budget that the posts so far touched."""
+    return deposit_posts_result(spark, ledger, work).outcome
 
 
 def stream_deposit_balances(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,7 +216,7 @@ def stream_deposit_balances(spark: SparkSession, folder: str) -> DataFrame:
     ledger = read_ledger(spark, folder)
     for q in start_deposit_balances(spark, ledger, read_post_stream(spark, folder, "deposit_posts"), work):
         _finish(q)
-    return deposit_balances_result(spark, ledger, work)
+    return store_streamed(spark, "apply_deposit_posts", folder, work, f"{work}/ledger")
 
 
 # -- budget balances from both streams ----------------------------------------
@@ -370,14 +280,9 @@ def start_signups(spark: SparkSession, ledger: Ledger, signups: DataFrame, work:
 
 def signups_result(spark: SparkSession, ledger: Ledger, work: str) -> changes.Change:
     """Decisions for every signup streamed so far, with the users and budgets they add."""
-    schema = REQUEST_SCHEMAS["signups"]
-    if table_exists(spark, f"{work}/signup_rows"):
-        rows = spark.read.schema(schema).parquet(f"{work}/signup_rows")
-    else:
-        rows = spark.createDataFrame([], schema)
     claims = _read_batches(spark, work, "first_claims", "column string, value string, first_seq bigint")
     firsts = claims.groupBy("column", "value").agg(F.min("first_seq").alias("first_seq"))
-    return changes.register_signups(ledger, changes.judge_signups(ledger, rows, firsts))
+    return changes.register_signups(ledger, changes.judge_signups(ledger, posts_so_far(spark, work, "signup_rows"), firsts))
 
 
 def stream_signups(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,7 +291,7 @@ def stream_signups(spark: SparkSession, folder: str) -> DataFrame:
     ledger = read_ledger(spark, folder)
     for q in start_signups(spark, ledger, read_post_stream(spark, folder, "signups"), work):
         _finish(q)
-    return signups_result(spark, ledger, work).outcome.select("seq", "accepted", "rule", "column")
+    return store_streamed(spark, "add_users", folder, work, f"{work}/ledger").select("seq", "accepted", "rule", "column")
 
 
 def start_category_posts(spark: SparkSession, ledger: Ledger, posts: DataFrame, work: str,
@@ -404,12 +309,7 @@ def start_category_posts(spark: SparkSession, ledger: Ledger, posts: DataFrame,
 
 def category_posts_result(spark: SparkSession, ledger: Ledger, work: str) -> changes.Change:
     """Outcome of every category post streamed so far, applied in seq order."""
-    schema = REQUEST_SCHEMAS["category_posts"]
-    if table_exists(spark, f"{work}/category_posts"):
-        rows = spark.read.schema(schema).parquet(f"{work}/category_posts")
-    else:
-        rows = spark.createDataFrame([], schema)
-    return sequenced.apply_category_posts(ledger, rows)
+    return sequenced.apply_category_posts(ledger, posts_so_far(spark, work, "category_posts"))
 
 
 def stream_category_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,4 +317,36 @@ def stream_category_posts(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_folder(spark, "stream-category-posts")
     ledger = read_ledger(spark, folder)
     _finish(start_category_posts(spark, ledger, read_post_stream(spark, folder, "category_posts"), work))
-    return category_posts_result(spark, ledger, work).outcome
+    return store_streamed(spark, "apply_category_posts", folder, work, f"{work}/ledger")
+
+
+# -- ledgers that hold what was streamed ------------------------------------------
+
+# Per change: the folder of the appended posts, and what they do to the ledger.
+STREAMED = {
+    "add_users": ("signup_rows", signups_result),
+    "apply_deposit_posts": ("deposit_posts", deposit_posts_result),
+    "apply_category_posts": ("category_posts", category_posts_result),
+}
+
+
+def posts_so_far(spark: SparkSession, work: str, name: str) -> DataFrame:
+    """The posts that a stream appended below ``work``; none before its first micro-batch."""
+    schema = REQUEST_SCHEMAS[{"signup_rows": "signups"}.get(name, name)]
+    if table_exists(spark, f"{work}/{name}"):
+        return spark.read.schema(schema).parquet(f"{work}/{name}")
+    return spark.createDataFrame([], schema)
+
+
+def store_streamed(spark: SparkSession, name: str, ledger_folder: str, work: str, out_folder: str) -> DataFrame:
+    """Store the ledger with everything that was streamed so far; return the outcome written there.
+
+    Writes a version of the ledger in ``ledger_folder`` to the new ``out_folder``, with the
+    rejects, as the batch job over the same posts would.  Each call starts from the same
+    ledger, so a late post also corrects what an earlier version had accepted: a signup
+    that loses its name to one with a lower ``seq`` is gone from the next version.
+    """
+    appended, result = STREAMED[name]
+    change_jobs.store_change(result(spark, read_ledger(spark, ledger_folder), work), name,
+                             posts_so_far(spark, work, appended), ledger_folder, out_folder)
+    return spark.read.parquet(table_path(out_folder, f"outcome_{name}"))
