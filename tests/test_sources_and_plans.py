@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 from support import rows_of
 from tillbook.operators import reports
 from tillbook.plans import batch_jobs
@@ -68,3 +69,22 @@ def test_jdbc_reads_back_all_five_tables(spark, sf0001):
     for name in ("users", "budgets", "categories", "expenses", "deposits"):
         assert back.table(name).schema == ledger.table(name).schema, name
         assert rows_of(back.table(name)) == rows_of(ledger.table(name)), name
+
+
+def test_jdbc_ranges_hold_equally_many_rows(spark):
+    import uuid
+    from decimal import Decimal
+
+    from tillbook.sources import ledger_from_rows
+    from tillbook.sources.jdbc import read_jdbc, write_jdbc
+
+    # Two clusters of ids that lie far apart.
+    ids = [*range(1, 401), *range(10**12, 10**12 + 100)]
+    ledger = ledger_from_rows(spark, categories=[(i, 1, f"name {i}", Decimal(1)) for i in ids])
+    url = f"jdbc:derby:memory:ledger_test_{uuid.uuid4().hex[:8]};create=true"
+    write_jdbc(ledger, url)
+    back = read_jdbc(spark, url, "categories", num_partitions=5)
+    parts = [r["count"] for r in back.groupBy(F.spark_partition_id().alias("part")).count().collect()]
+    assert sum(parts) == len(ids) and max(parts) <= 2 * len(ids) / 5
+    assert rows_of(back) == rows_of(ledger.categories)
+    assert read_jdbc(spark, url, "categories", num_partitions=1).count() == len(ids)
