@@ -4,7 +4,8 @@ Each tree splits recursively at the median projection on a random direction.  A
 vector close to a split goes to both sides, so near neighbours are separated only
 if they lie far apart along the direction; several trees make a miss in all of
 them negligible.  Vectors are compared exactly within leaves, and a pair that
-meets in several leaves counts in the first one only.
+meets in several leaves counts in the first one only.  Equal vectors enter as one with
+their number, so a vector that a third of all rows hold costs no more than any other.
 """
 
 from __future__ import annotations
@@ -93,8 +94,8 @@ def fit_forest(vectors: DataFrame, column: str, rows: int, seed: int = 0) -> For
 def compare_block(block: pd.DataFrame, leaf: int, crossing: bool, cosine: float) -> pd.DataFrame:
     """Links per vector within one leaf, or between its two blocks if ``crossing``.
 
-    Returns each linked vector's number of links that count here and the smallest
-    id it reaches here.
+    Returns each linked vector's number of links that count here, each with as many as
+    the ``copies`` of the other vector, and the smallest id it reaches here.
     """
     block = block.sort_values("id")
     ids = block["id"].to_numpy()
@@ -113,7 +114,7 @@ def compare_block(block: pd.DataFrame, leaf: int, crossing: bool, cosine: float)
     member = np.zeros((len(near), len(columns)), np.float32)
     for row, leaves in enumerate(earlier):
         member[row, [columns[x] for x in leaves]] = 1
-    links = (close & (member @ member.T == 0)).sum(axis=1)
+    links = (close & (member @ member.T == 0)).astype(np.int64) @ block["copies"].to_numpy()[near]
     low = np.arange(len(near))
     while True:  # spread the smallest position over the links
         now = np.minimum(low, np.where(close, low[None, :], len(near)).min(axis=1))
@@ -130,12 +131,22 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, key: str = "vec_id",
     Vectors link if their labels are equal and not null and their cosine, in
     double precision, is at least ``cosine``.  ``component_id`` is the smallest
     key reachable over links.  Vectors that are null, zero or not finite link with
-    nothing.  Repeated rows of a key do not link with each other; other columns
-    are ignored; an empty table gives no rows.
+    nothing, nor do those of another length than most have (of equally frequent lengths,
+    the larger counts).  Repeated rows count once, and vectors of one key do not link with
+    each other; other columns are ignored; an empty table gives no rows.
     """
     all_rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
-    labelled = all_rows.where("label is not null and vector is not null")
-    forest = fit_forest(labelled, "vector", labelled.count())
+    # A zero vector has no direction.
+    usable = F.exists("vector", lambda x: x != 0) & F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    labelled = all_rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & usable)
+    usual = labelled.groupBy(F.size("vector").alias("entries")).count().orderBy(F.desc("count"), F.desc("entries")).first()
+    labelled = labelled.where(F.size("vector") == (usual.entries if usual else 0))
+    digest = [F.xxhash64("vector", "label").alias("a"), F.xxhash64(F.lit(1), "vector", "label").alias("b")]
+    members = stored(labelled.select("id", *digest).distinct(), "equal-vectors")
+    groups = stored(members.groupBy("a", "b").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vector-groups")
+    different = stored(labelled.select("*", *digest).join(groups, ["id", "a", "b"]).dropDuplicates(["id", "a", "b"])
+                       .select("id", "vector", "label", "copies"), "different-vectors")
+    forest = fit_forest(different, "vector", different.count())
     plain = all_rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"),
                             F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     if forest is None:
@@ -149,11 +160,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, key: str = "vec_id",
             leaves = shared.value.leaves(units) if fits else []
             rows = batch.filter(pa.array(good & fits, pa.bool_()))
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(leaves, pa.list_(pa.int64()))],
-                                             names=["id", "vector", "label", "leaves"])
+                                             names=["id", "vector", "label", "copies", "leaves"])
 
-    kinds = dict(labelled.dtypes)
-    schema = f"id {kinds['id']}, vector {kinds['vector']}, label {kinds['label']}, leaves array<bigint>"
-    placed = stored(labelled.mapInArrow(place, schema), "leaves").withColumn("leaf", F.explode("leaves"))
+    kinds = dict(different.dtypes)
+    schema = f"id {kinds['id']}, vector {kinds['vector']}, label {kinds['label']}, copies bigint, leaves array<bigint>"
+    placed = stored(different.mapInArrow(place, schema), "leaves").withColumn("leaf", F.explode("leaves"))
     # A leaf that is too large is cut into parts, and every pair of parts is compared in a task of its own.
     sizes = placed.groupBy("leaf", "label").agg(F.ceil(F.count("*") / LEAF_ROWS).alias("parts"))
     part = F.pmod(F.xxhash64("id"), F.col("parts"))
@@ -168,8 +179,12 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, key: str = "vec_id",
                    .applyInPandas(compare, f"id {kinds['id']}, links bigint, low {kinds['id']}"), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
+    linked = (groups.withColumnRenamed("id", "first").join(counts.withColumnRenamed("id", "first"), "first", "left")
+              .join(components.withColumnRenamed("node", "first"), "first", "left")
+              .select("a", "b", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+                      F.coalesce("component", "first").alias("component")))
+    results = members.join(linked, ["a", "b"]).groupBy("id").agg(F.sum("links").alias("links"), F.min("component").alias("component"))
     component = F.coalesce("component", "id")
-    return (all_rows.select("id").join(counts, "id", "left")
-            .join(components.withColumnRenamed("node", "id"), "id", "left")
-            .select(F.col("id").alias(key), F.coalesce("links", F.lit(0)).alias("n_links"),
-                    component.alias("component_id"), (F.col("id") == component).alias("kept")))
+    return all_rows.select("id").join(results, "id", "left").select(
+        F.col("id").alias(key), F.coalesce("links", F.lit(0)).alias("n_links"),
+        component.alias("component_id"), (F.col("id") == component).alias("kept"))
