@@ -1,9 +1,10 @@
 """Personal data, and the words around it that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  A word
-discloses such an entity if it tells which one a text holds: over all texts of the
-corpus, the pointwise mutual information of word and entity is compared with the
-entity's own information.  Words above the threshold are marked wherever they stand,
+discloses such an entity, or the mail domain, network or number range that it shares
+with others, if it tells which one a text holds: over all documents of the corpus,
+the pointwise mutual information of word and entity is compared with the entity's own
+information.  Words above the threshold are marked wherever they stand,
 and all marked spans are replaced by the name of their kind.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.tables import stored
 
 KINDS = ("email", "ip", "card", "phone")
+SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 NOT_MAILBOX = re.compile(r"[^A-Za-z0-9._%+-]")
 # A number never starts inside a run of digits, and runs are never given back.
@@ -85,66 +88,76 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
 
 
-def found_entities(docs: DataFrame) -> DataFrame:
-    """``(doc, id, spans, entities)`` for every row of ``(doc, id, text)``: base spans and what they name."""
-    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+def named(kind: str, value: str) -> tuple[str, str]:
+    """The entity that a span names, and what it shares with others: mail domain, network, number range or issuer."""
+    if kind == "email":
+        return f"email:{value.lower()}", f"domain:{value.lower().rpartition('@')[2]}"
+    if kind == "ip":
+        return f"ip:{value}", f"network:{value.rpartition('.')[0]}"
+    digits = "".join(DIGITS.findall(value))
+    return f"{kind}:{digits}", f"issuer:{digits[:6]}" if kind == "card" else f"range:{digits[:-7]}"
+
 
-    def named(text: str, kind: str, start: int, end: int) -> str:
-        value = text[start:end]
-        return f"{kind}:{value.lower() if kind in ('email', 'ip') else ''.join(DIGITS.findall(value))}"
+def found_entities(docs: DataFrame) -> DataFrame:
+    """``(doc, id, spans, entities, words)`` for every row of ``(doc, id, text)``.
 
+    ``spans`` are the base spans, ``entities`` what they name, and ``words`` the distinct
+    words of a text with entities; other texts list none.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, entities = [], []
+            spans, entities, words = [], [], []
             for value in batch.column(2):
                 text = value.as_py() or ""
                 base = find_base(text)
                 spans.append([dict(zip(("kind", "start", "end"), s)) for s in base])
-                entities.append(sorted({named(text, *s) for s in base}))
+                entities.append(sorted({name for kind, start, end in base for name in named(kind, text[start:end])}))
+                words.append(sorted({w.lower() for w in set(WORD.findall(text))}) if base else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(spans, pa.list_(span)),
-                 pa.array(entities, pa.list_(pa.string()))], names=["doc", "id", "spans", "entities"])
+                [batch.column(0), batch.column(1), pa.array(spans, pa.list_(SPAN)),
+                 pa.array(entities, pa.list_(pa.string())), pa.array(words, pa.list_(pa.string()))],
+                names=["doc", "id", "spans", "entities", "words"])
 
     return docs.mapInArrow(run, f"""doc {docs.schema["doc"].dataType.simpleString()}, id string,
-        spans array<struct<kind: string, start: bigint, end: bigint>>, entities array<string>""")
+        spans array<struct<kind: string, start: bigint, end: bigint>>, entities array<string>, words array<string>""")
 
 
 def telling_words(docs: DataFrame, rows: DataFrame, threshold: float) -> DataFrame:
     """Every ``word`` that gives away at least ``threshold`` of some entity's information.
 
-    Texts are counted, equal ones once.  How likely a word's text holds the entity is
-    estimated from the word's other texts, smoothed by one text of average chance: any
-    word stands beside the entities of its own text, which proves nothing.  So an entity
-    found in a single text has no telling words.
+    How likely a document with the word holds the entity is estimated from the word's
+    other documents: the text that holds both most often is left out with all its copies,
+    as any word stands beside the entities of its own text.  One document of average
+    chance smooths the estimate.  So an entity found in a single text has no telling words,
+    and neither has one that half of all documents hold, as it singles out nobody.
     """
-    copies = stored(rows.groupBy("id").agg(F.count("*").alias("copies")), "copies")
-    held = rows.select("id", F.explode("entities").alias("entity")).distinct()
-    counts = held.groupBy("entity").agg(F.count("*").alias("entity_count")).where("entity_count > 1")
-    held = stored(held.join(counts, "entity"), "shared-entities")
-    beside = (docs.join(held.select("id").distinct(), "id", "left_semi")
-              .select("id", F.explode(terms(F.col("text"))).alias("word")).distinct())
-    pairs = stored(held.join(beside, "id").groupBy("entity", "entity_count", "word")
-                   .agg(F.count("*").alias("both")).where("both > 1"), "pairs")
-    # Each of n copies adds 1/n, so that no text has to move to be counted once.
-    repeated = stored(copies.where("copies > 1"), "repeated")
-    words = (docs.join(repeated, "id", "left")
-             .select(F.explode(terms(F.col("text"))).alias("word"), (1 / F.coalesce("copies", F.lit(1))).alias("part"))
-             .groupBy("word").agg(F.round(F.sum("part")).alias("word_count")))
-    chance = F.col("entity_count") / F.lit(float(max(1, copies.count())))
-    told = (F.col("both") - 1 + chance) / F.col("word_count")
-    return (pairs.join(words, "word").where((chance < 1) & (F.log(told / chance) >= -threshold * F.log(chance)))
+    texts = (rows.where(F.size("entities") > 0).groupBy("id")
+             .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("words").alias("words")))
+    texts = stored(texts, "texts-with-entities")
+    held = texts.select("id", "copies", F.explode("entities").alias("entity"))
+    counts = stored(held.groupBy("entity").agg(F.count("*").alias("texts"), F.sum("copies").alias("entity_count"))
+                    .where("texts > 1").drop("texts"), "shared-entities")
+    beside = texts.join(held.join(counts, "entity").select("id", "entity", "entity_count"), "id")
+    pairs = stored(beside.select("entity", "entity_count", "copies", F.explode("words").alias("word"))
+                   .groupBy("entity", "entity_count", "word")
+                   .agg(F.count("*").alias("texts"), (F.sum("copies") - F.max("copies")).alias("both"),
+                        F.max("copies").alias("left_out")).where("texts > 1"), "pairs")
+    words = docs.select(F.explode(terms(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("word_count"))
+    chance = F.col("entity_count") / F.lit(float(max(1, rows.count())))
+    told = (F.col("both") + chance) / (F.col("word_count") - F.col("left_out") + 1)
+    return (pairs.join(words, "word").where((chance < 0.5) & (F.log(told / chance) >= -threshold * F.log(chance)))
             .select("word").distinct())
 
 
-def placed_words(texts: DataFrame) -> DataFrame:
-    """``(id, words)``: where the given ``words`` stand in each text, outside its base spans."""
-    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-
+def placed_words(docs: DataFrame, wanted: frozenset[str]) -> DataFrame:
+    """``(id, words)``: where ``wanted`` words stand outside the base spans, for texts that hold any."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for value, words in zip(batch.column(1), batch.column(2)):
-                text, wanted = value.as_py(), set(words.as_py())
+            ids, found = [], []
+            for name, value in zip(batch.column(0), batch.column(1)):
+                text = value.as_py() or ""
+                if wanted.isdisjoint(map(str.lower, WORD.findall(text))):
+                    continue
                 base = sorted((start, end) for _, start, end in find_base(text))
                 spans, at, covered = [], 0, 0
                 for m in WORD.finditer(text):
@@ -152,28 +165,47 @@ def placed_words(texts: DataFrame) -> DataFrame:
                         covered, at = max(covered, base[at][1]), at + 1
                     if m.start() >= covered and m[0].lower() in wanted:
                         spans.append({"kind": "word", "start": m.start(), "end": m.end()})
+                ids.append(name.as_py())
                 found.append(spans)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(span))], names=["id", "words"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.string()), pa.array(found, pa.list_(SPAN))],
+                                             names=["id", "words"])
 
-    return texts.select("id", "text", "wanted").mapInArrow(
+    return docs.select("id", "text").mapInArrow(
         run, "id string, words array<struct<kind: string, start: bigint, end: bigint>>")
 
 
-def find_personal_data(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
+def marked_words(docs: DataFrame, telling: DataFrame, words_at_once: int) -> DataFrame:
+    """``(id, words)``: the spans of all ``telling`` words, one row per text that holds any.
+
+    Texts never move: each scan looks for up to about ``words_at_once`` words, and there
+    are as many scans as that takes.
+    """
+    scans = max(1, -(-telling.count() // words_at_once))
+    share = F.pmod(F.xxhash64("word"), F.lit(scans))
+    found = [stored(placed_words(docs, frozenset(r.word for r in telling.where(share == i).toLocalIterator()))
+                    .dropDuplicates(["id"]), "word-spans") for i in range(scans)]
+    if scans == 1:
+        return found[0]
+    return reduce(DataFrame.unionByName, found).groupBy("id").agg(
+        F.sort_array(F.flatten(F.collect_list("words")), asc=True).alias("words"))
+
+
+def find_personal_data(docs: DataFrame, threshold: float = 0.8, key: str = "doc_id", text: str = "text",
+                       words_at_once: int = 200_000) -> DataFrame:
     """``(key, spans, words)``: base spans, and spans of words that disclose an entity.
 
-    A word that gives away at least ``threshold`` of an entity's information is marked
-    in every text, also far from the entity or without it.  Null and empty texts have
-    no spans.  Repeated rows stay; other columns are ignored.
+    Entities are the addresses and numbers themselves and what several of them share,
+    such as a mail domain or a network.  A word that gives away at least ``threshold``
+    of an entity's information is marked in every text, also far from the entity or
+    without it.  Null and empty texts have no spans.  Repeated rows stay; other columns
+    are ignored.
     """
     docs = docs.select(F.col(key).alias("doc"), F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("id"),
                        F.col(text).alias("text"))
     rows = stored(found_entities(docs), "entities")
     telling = stored(telling_words(docs, rows, threshold), "telling-words")
-    wanted = stored(docs.select("id", F.explode(terms(F.col("text"))).alias("word")).join(telling, "word", "left_semi")
-                    .groupBy("id").agg(F.collect_set("word").alias("wanted")), "wanted-words")
-    words = stored(placed_words(docs.join(wanted, "id")).dropDuplicates(["id"]), "word-spans")
-    return rows.join(words, "id", "left").select(
+    words = marked_words(docs, telling, words_at_once)
+    return rows.select("doc", "id", "spans").join(words, "id", "left").select(
         F.col("doc").alias(key), "spans", F.coalesce("words", F.expr("slice(spans, 1, 0)")).alias("words"))
 
 
