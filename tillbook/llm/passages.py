@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.tables import stored
 
 CLAUSE = re.compile(r"[^\n.,;:!?]+(?:[.,;:!?]+(?!\s)[^\n.,;:!?]+)*")
-UNIT = ("doc {kind}, at bigint, until bigint, start bigint, stop bigint, "
-        "first_word bigint, end_word bigint, a bigint, b bigint")
+UNIT = "doc {kind}, start bigint, stop bigint, first_word bigint, end_word bigint, digest bigint"
 
 
 def units_of(sizes: list[int], least: int) -> list[tuple[int, int]]:
@@ -47,7 +46,7 @@ def units_of(sizes: list[int], least: int) -> list[tuple[int, int]]:
 
 
 def clauses(docs: DataFrame, min_unit_words: int) -> DataFrame:
-    """One row per unit of at least ``min_unit_words`` words, from clause ``at`` to clause ``until`` of its text."""
+    """One row per unit of at least ``min_unit_words`` words: its characters and words in the text, and its digest."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, places, digests = [], [], []
@@ -56,16 +55,17 @@ def clauses(docs: DataFrame, min_unit_words: int) -> DataFrame:
                 found = [c for c in found if c[2]]
                 sizes = [len(words) for _, _, words in found]
                 before = [0, *accumulate(sizes)]
+                parts = [" ".join(words) for _, _, words in found]
                 for at, until in units_of(sizes, min_unit_words):
-                    words = [w for _, _, part in found[at:until + 1] for w in part]
                     rows.append(row)
-                    places.append((at, until, found[at][0], found[until][1], before[at], before[until + 1]))
-                    digests.append(hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest())
-            numbers = np.array(places, np.int64).reshape(-1, 6).T
-            halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+                    places.append((found[at][0], found[until][1], before[at], before[until + 1]))
+                    unit = parts[at] if at == until else " ".join(parts[at:until + 1])
+                    digests.append(hashlib.blake2b(unit.encode(), digest_size=8).digest())
+            numbers = np.array(places, np.int64).reshape(-1, 4).T
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(x) for x in [*numbers, *halves])],
-                names=["doc", "at", "until", "start", "stop", "first_word", "end_word", "a", "b"])
+                [batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(x) for x in numbers),
+                 pa.array(np.frombuffer(b"".join(digests), np.int64))],
+                names=["doc", "start", "stop", "first_word", "end_word", "digest"])
 
     return docs.mapInArrow(run, UNIT.format(kind=docs.schema["doc"].dataType.simpleString()))
 
@@ -81,25 +81,29 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, min_clause_words: in
     ``min_clause_words`` words count where their neighbours repeat with them.  Null
     and empty texts have none; of repeated rows with the same key one place counts;
     rows without a key and other columns are ignored.
+
+    Digests have 64 bits: among 10^12 units about one in 10^7 meets a false partner.
     """
     rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("doc is not null")
-    units = stored(clauses(rows, min(min_clause_words, min_words)), "clauses")
-    first = (units.groupBy("a", "b").agg(F.min(F.struct("doc", "at", "until")).alias("first"), F.count("*").alias("times"))
-             .where("times > 1").select("a", "b", "first"))
+    # Cutting the texts twice costs less than storing all units, which take more room than the texts.
+    units = clauses(rows, min(min_clause_words, min_words))
+    first = (units.groupBy("digest").agg(F.min(F.struct("doc", "first_word", "end_word")).alias("first"),
+                                         F.count("*").alias("times"))
+             .where("times > 1").select("digest", "first"))
     # Joined from a table of its own, the join can split a clause that very many documents hold.
     first = stored(first, "first-clauses")
     # Within one text a repeat starts after the first occurrence, so that cutting it leaves that whole.
-    later = (F.col("doc") > F.col("first.doc")) | (F.col("doc") == F.col("first.doc")) & (F.col("at") > F.col("first.until"))
-    again = units.join(first, ["a", "b"]).where(later).select(
-        "doc", "at", "until", "start", "stop", "first_word", "end_word", F.col("first.doc").alias("first_doc"))
-    again = again.dropDuplicates(["doc", "at", "until", "start"])
-    order = Window.partitionBy("doc").orderBy("at", "until", "start")
-    reached = F.max("until").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    again = again.withColumn("opens", F.coalesce(F.col("at") > reached + 1, F.lit(True)).cast("int"))
+    later = (F.col("doc") > F.col("first.doc")) | (
+        (F.col("doc") == F.col("first.doc")) & (F.col("first_word") >= F.col("first.end_word")))
+    again = units.join(first, "digest").where(later).select(
+        "doc", "start", "stop", "first_word", "end_word", F.col("first.doc").alias("first_doc"))
+    order = Window.partitionBy("doc").orderBy("first_word", "end_word", "start")
+    reached = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    again = again.withColumn("opens", F.coalesce(F.col("first_word") > reached, F.lit(True)).cast("int"))
     passages = again.withColumn("run", F.sum("opens").over(order)).groupBy("doc", "run").agg(
         F.min("start").alias("start"), F.max("stop").alias("end"),
         (F.max("end_word") - F.min("first_word")).alias("n_words"),
-        F.min_by("first_doc", F.struct("at", "until")).alias("first_doc_id"))
+        F.min_by("first_doc", F.struct("first_word", "end_word")).alias("first_doc_id"))
     return (passages.where(F.col("n_words") >= min_words)
             .select(F.col("doc").alias(key), "start", "end", "n_words", "first_doc_id"))
 
