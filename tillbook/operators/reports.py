@@ -328,6 +328,27 @@ def monthly_budget_report(ledger: Ledger, budget_ids: Ids = None) -> DataFrame:
         _money_sum(F.col("closing_funds")).alias("closing_funds"))
 
 
+def recurring_expenses(ledger: Ledger, min_months: int = 3) -> DataFrame:
+    """Expenses that come back month after month: one row per unbroken run of ``min_months`` or more.
+
+    Expenses of one category with the same description, exactly as stored, belong together.
+    Undated expenses and those without a description, or with only spaces, are left out.
+    """
+    categories = ledger.categories.select(F.col("id").alias("category_id"))
+    rows = distinct_rows(ledger.expenses.where("date is not null and trim(description) != ''"))
+    # Summed by month first, so a run's window holds one row per month.
+    keys = ["category_id", "description"]
+    monthly = (rows.groupBy(*keys, F.trunc(F.to_date("date"), "month").alias("month"))
+               .agg(F.count("*").alias("entries"), F.sum("amount").alias("spent"))
+               .join(categories, "category_id", "left_semi"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("month"))
+    runs = monthly.withColumn("run", F.year("month") * 12 + F.month("month") - place).groupBy(*keys, "run").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count("*").alias("months"),
+        F.sum("entries").alias("entries"), F.coalesce(F.sum("spent"), _zero()).alias("total_spent"))
+    return runs.where(F.col("months") >= min_months).select(
+        *keys, "first_month", "last_month", "months", "entries", _money_sum(F.col("total_spent")).alias("total_spent"))
+
+
 def deposit_summary(ledger: Ledger, budget_ids: Ids = None) -> DataFrame:
     """Per existing budget: how many deposits and withdrawals it has and their sums.
 

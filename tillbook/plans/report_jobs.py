@@ -226,6 +226,23 @@ FROM sums s LEFT JOIN plans p ON p.budget_id = s.budget_id
 """
 
 
+# A month belongs to a run's later part if the month before it is there too.
+RECURRING_EXPENSES_SQL = f"""
+WITH {_EXPENSES},
+monthly AS (
+  SELECT category_id, description, CAST(date_trunc('month', date) AS DATE) AS month, COUNT(*) AS entries, SUM(amount) AS spent
+  FROM e WHERE date IS NOT NULL AND trim(description, ' ') <> '' AND category_id IN (SELECT id FROM categories)
+  GROUP BY ALL),
+marked AS (
+  SELECT *, CASE WHEN lag(month) OVER w + INTERVAL 1 MONTH = month THEN 0 ELSE 1 END AS opens
+  FROM monthly WINDOW w AS (PARTITION BY category_id, description ORDER BY month)),
+runs AS (SELECT *, SUM(opens) OVER (PARTITION BY category_id, description ORDER BY month) AS run FROM marked)
+SELECT category_id, description, MIN(month) AS first_month, MAX(month) AS last_month, COUNT(*) AS months,
+       CAST(SUM(entries) AS BIGINT) AS entries, CAST(COALESCE(SUM(spent), 0) AS DECIMAL(22,2)) AS total_spent
+FROM runs GROUP BY category_id, description, run HAVING COUNT(*) >= 3
+"""
+
+
 def category_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Allocated, spent and left in each category of every budget (NULLs kept)."""
     return reports.category_overview(read_ledger(spark, folder))
@@ -329,6 +346,11 @@ def monthly_budget_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_budget_report(read_ledger(spark, folder))
 
 
+def recurring_expenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Bills and subscriptions: expenses that come back for three or more months in a row."""
+    return reports.recurring_expenses(read_ledger(spark, folder))
+
+
 def home_page_report(spark: SparkSession, folder: str) -> DataFrame:
     """Home page header and plain estimate for every budget; its lists are written beside it."""
     return run_home_page_report(spark, folder, scratch_folder(spark, "home_page"))

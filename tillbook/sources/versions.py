@@ -27,11 +27,13 @@ class Edit:
 
     ``removed`` has one column, named like the column of the table that it matches: all
     rows present before the change that hold one of its values go.  ``added`` rows
-    come afterwards, so a changed row is both removed and added.
+    come afterwards, so a changed row is both removed and added.  A change that removes
+    a large part of a table asks for it to be written ``whole``.
     """
 
     added: DataFrame | None = None
     removed: DataFrame | None = None
+    whole: bool = False
 
     def apply(self, rows: DataFrame) -> DataFrame:
         columns = rows.columns
@@ -78,7 +80,7 @@ def read_layered(spark: SparkSession, schema: T.StructType, layers: list[Layer])
 
 def add_layer(spark: SparkSession, folder: str, table: str, schema: T.StructType, layers: list[Layer], edit: Edit) -> list[Layer]:
     """Write ``edit`` of ``table`` below ``folder``; return the table's layers with it."""
-    if len(layers) >= MOST_LAYERS:
+    if edit.whole or len(layers) >= MOST_LAYERS:
         path = f"{folder.rstrip('/')}/{table}.parquet"
         edit.apply(read_layered(spark, schema, layers)).write.mode("overwrite").parquet(path)
         return [Layer(path)]
