@@ -22,7 +22,9 @@ def told(texts, threshold):
     for (entity, word), counts in both.items():
         chance = entity_count[entity] / len(texts)
         share = (sum(counts) - max(counts) + chance) / (word_count[word] - max(counts) + 1)
-        if len(counts) > 1 and chance < 0.5 and math.log(share / chance) >= -threshold * math.log(chance):
+        gain, pairs = math.log(share / chance), sum(len(c) > 1 for c in both.values())
+        proven = (sum(counts) - max(counts)) * gain >= math.log(pairs)
+        if len(counts) > 1 and chance < 0.5 and gain >= -threshold * math.log(chance) and proven:
             found.add(word)
     return found
 

@@ -10,6 +10,7 @@ and all marked spans are replaced by the name of their kind.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import reduce
@@ -145,7 +146,10 @@ def telling_words(docs: DataFrame, rows: DataFrame, threshold: float) -> DataFra
     words = docs.select(F.explode(terms(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("word_count"))
     chance = F.col("entity_count") / F.lit(float(max(1, rows.count())))
     told = (F.col("both") + chance) / (F.col("word_count") - F.col("left_out") + 1)
-    return (pairs.join(words, "word").where((chance < 0.5) & (F.log(told / chance) >= -threshold * F.log(chance)))
+    gain = F.log(told / chance)
+    # Among many pairs some meet by chance, so the evidence has to outweigh their number.
+    proven = F.col("both") * gain >= F.lit(math.log(max(1, pairs.count())))
+    return (pairs.join(words, "word").where((chance < 0.5) & (gain >= -threshold * F.log(chance)) & proven)
             .select("word").distinct())
 
 
