@@ -233,3 +233,22 @@ def test_near_copies_of_one_text_equal_brute_force(spark):
     found = near_text.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=4)
     assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(low))
     assert 1 < len(set(low)) < len(low)
+
+
+def test_only_texts_that_share_a_band_are_moved_for_comparison(spark, monkeypatch):
+    texts = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(300)]
+    texts.append(texts[7] + " end")
+    moved, similar = [], near_text.similar
+    monkeypatch.setattr(near_text, "similar", lambda pairs, docs, *more: moved.append(docs) or similar(pairs, docs, *more))
+    found = near_text.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id for r in found.where("not kept").collect()} == {300}
+    assert sorted((r.doc, r.text) for r in moved[0].collect()) == [(7, texts[7]), (300, texts[300])]
+
+
+def test_texts_of_marked_ids_are_all_found(spark):
+    docs = spark.range(-20000, 20000).selectExpr("id AS doc", "concat('text ', id) AS text")
+    ids = docs.where("doc % 40 = 0").select("doc")
+    found = near_text.texts_of(docs.union(docs.where("doc = 80")), ids)
+    assert found.join(ids, "doc", "leftsemi").count() == 1001 and found.count() < 1100
+    names = docs.selectExpr("text AS doc", "text")
+    assert near_text.texts_of(names, names.where("doc = 'text 5'").select("doc")).where("doc = 'text 5'").count() == 1

@@ -31,6 +31,8 @@ BANDS, ROWS = 24, 4
 BINS = BANDS * ROWS
 BLOCK = 1 << 14  # shingles on each side of a block comparison
 COLUMNS = 1 << 12  # shingles of a block that are compared at a time
+MARKS = 1 << 26  # bits that mark the documents whose texts are compared, 8 MB for any number of documents
+MARKS_A_ROW = 1 << 15  # what one bitmap of Spark's bitmap functions holds
 GOLDEN = 0x9E3779B97F4A7C15  # 2^64 divided by the golden ratio
 BASE = 0x100000001B3
 
@@ -149,6 +151,25 @@ def similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
     return joined.select("a", "b", "left", "right").mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(doc, text)`` of all documents in ``ids (doc)``, and of a few others.
+
+    Most documents share no band with another, and their texts should not be
+    shuffled to find that out.  Every id sets one of :data:`MARKS` bits, and a text is
+    taken where it is read if its bit is set.  Others that hit a set bit by chance only
+    cost their transport, as the joins that follow are on the ids themselves.
+    """
+    def placed(rows: DataFrame) -> DataFrame:
+        mark = F.pmod(F.xxhash64("doc"), F.lit(MARKS))
+        return (rows.withColumn("mark_row", F.floor(mark / MARKS_A_ROW).cast("int"))
+                .withColumn("mark", (mark % MARKS_A_ROW).cast("int")))
+
+    marks = placed(ids).groupBy("mark_row").agg(F.bitmap_construct_agg(F.col("mark").cast("long")).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.shiftright("mark", 3) + 1, F.lit(1))), 16, 10).cast("int")
+    found = placed(docs.select("doc", "text")).join(F.broadcast(marks), "mark_row")
+    return stored(found.where(F.getbit(byte, F.col("mark") % 8) == 1).select("doc", "text"), "compared-texts")
+
+
 def groups_of(members: DataFrame) -> DataFrame:
     """``(leader, doc, size, lead_size)``: two documents that share a band share a group.
 
@@ -240,6 +261,7 @@ def compared(groups: DataFrame, components: DataFrame, docs: DataFrame, words: i
 def linked(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Components ``(node, component)`` of all representatives that share a band and are similar."""
     groups = groups_of(members)
+    docs = texts_of(docs, groups.select("doc").union(groups.select("leader")))
     # Sets of too different sizes cannot be similar enough.
     near_size = 100 * F.least("size", "lead_size") >= percent * F.greatest("size", "lead_size")
     pairs = groups.where(near_size).select(F.col("leader").alias("a"), F.col("doc").alias("b"))
